@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import finance
+from premia.plans import customers, finance
 from premia.session import ensure_utc
 from premia.sources import readers
 
@@ -60,3 +60,29 @@ def monthly_premiums(spark: SparkSession, data_dir: str, cfg: ReportingConfig =
 def premium_reconciliation(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     monthly = finance.monthly_premiums(transactions(spark, data_dir, cfg), sort=False)
     return finance.premium_reconciliation(monthly, raw_close(spark, data_dir), cfg)
+
+
+# ---------------------------------------------------------------- customer tables
+
+def contract_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_contracts(spark, data_dir)
+
+
+def staged_contracts(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return customers.stage_contracts(raw_contracts(spark, data_dir), cfg)
+
+
+def product_groups(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return customers.product_group_dimension(staged_contracts(spark, data_dir, cfg), cfg)
+
+
+def daily_fact(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg)
+
+
+def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return customers.customer_kpis(daily_fact(spark, data_dir, cfg), cfg)
+
+
+def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return customers.contract_exposure_by_group_month(daily_fact(spark, data_dir, cfg))

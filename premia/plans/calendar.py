@@ -9,22 +9,22 @@ from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import dates as D
 
 
-def calendar_columns(day):
-    """Calendar attributes of a date column, in the dimension's column order."""
-    return [
-        D.date_key(day).alias("date_key"),
-        day.alias("calendar_date"),
-        F.year(day).cast("bigint").alias("year"),
-        F.quarter(day).cast("bigint").alias("quarter"),
-        F.month(day).cast("bigint").alias("month"),
-        F.date_format(day, "MMM").alias("month_short"),
-        D.year_month(day).alias("year_month"),
-        D.month_start(day).alias("month_start_date"),
-        F.last_day(day).alias("month_end_date"),
-        D.sunday_week_number(day).alias("week_number"),
-        D.sunday_week_start(day).alias("week_start_date"),
-        D.is_weekend(day).alias("is_weekend"),
-    ]
+def calendar_attributes(day) -> dict:
+    """Calendar attributes of a date column, by name, in the dimension's column order."""
+    return {
+        "date_key": D.date_key(day),
+        "calendar_date": day,
+        "year": F.year(day).cast("bigint"),
+        "quarter": F.quarter(day).cast("bigint"),
+        "month": F.month(day).cast("bigint"),
+        "month_short": F.date_format(day, "MMM"),
+        "year_month": D.year_month(day),
+        "month_start_date": D.month_start(day),
+        "month_end_date": F.last_day(day),
+        "week_number": D.sunday_week_number(day),
+        "week_start_date": D.sunday_week_start(day),
+        "is_weekend": D.is_weekend(day),
+    }
 
 
 def date_dimension(spark: SparkSession, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -36,7 +36,7 @@ def date_dimension(spark: SparkSession, cfg: ReportingConfig = DEFAULT_CONFIG) -
     days = spark.range(n_days).select(
         F.date_add(F.lit(cfg.calendar_start), F.col("id").cast("int")).alias("calendar_date")
     )
-    return days.select(*calendar_columns(F.col("calendar_date")))
+    return days.select(*[c.alias(n) for n, c in calendar_attributes(F.col("calendar_date")).items()])
 
 
 def time_spine(dates: DataFrame) -> DataFrame:

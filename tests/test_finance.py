@@ -32,7 +32,9 @@ def con(sf001):
     ("premium_reconciliation", jobs.premium_reconciliation, False),
 ])
 def test_matches_reference_sql(spark, sf001, con, name, build, ordered):
-    assert_matches_reference(without_load_time(build(spark, sf001)), con, name, ordered=ordered)
+    order_columns = ["month", "party_name"] if ordered else None
+    assert_matches_reference(without_load_time(build(spark, sf001)), con, name, ordered=ordered,
+                             order_columns=order_columns)
 
 
 def ts(text):
