@@ -9,9 +9,10 @@ may be any path Spark can read (local, HDFS, object store).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import customers, finance
+from premia.plans import customers, finance, metrics
 from premia.session import ensure_utc
 from premia.sources import readers
 
@@ -86,3 +87,110 @@ def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONF
 
 def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     return customers.contract_exposure_by_group_month(daily_fact(spark, data_dir, cfg))
+
+
+# ---------------------------------------------------------------- metric layer
+
+def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> metrics.StarSchema:
+    return metrics.StarSchema(transactions=transactions(spark, data_dir, cfg),
+                              customers_daily=daily_fact(spark, data_dir, cfg))
+
+
+def _metric_query(metric_names, group_by=(), grain=None):
+    def run(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+        return metrics.query_metrics(star_schema(spark, data_dir, cfg), metric_names, group_by, grain, cfg)
+    return run
+
+
+CUSTOMER_METRICS = ["active_customers", "active_contracts", "total_daily_premium", "total_acquired_premium"]
+FINANCE_METRICS = ["total_gross_premium", "total_net_premium", "refund_impact", "transaction_count"]
+
+
+def customer_metrics_by_category(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Customer metrics per product category."""
+    return _metric_query(CUSTOMER_METRICS, ["product_group__product_category"])(spark, data_dir, cfg) \
+        .withColumnRenamed("product_group__product_category", "product_category")
+
+
+def customer_metrics_by_product_group(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Customer metrics per product group display name."""
+    return _metric_query(CUSTOMER_METRICS, ["product_group__product_group_name"])(spark, data_dir, cfg) \
+        .withColumnRenamed("product_group__product_group_name", "product_group_name")
+
+
+def customer_metrics_by_day(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Customer metrics per calendar day."""
+    return _metric_query(CUSTOMER_METRICS, grain="day")(spark, data_dir, cfg) \
+        .withColumnRenamed("metric_time", "calendar_date")
+
+
+def customer_metrics_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Customer metrics per month (distinct customers recounted per month)."""
+    return _metric_query(CUSTOMER_METRICS, grain="month")(spark, data_dir, cfg)
+
+
+def customer_metrics_by_active_flag(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Customer metrics split by the contract's active flag at export."""
+    return _metric_query(CUSTOMER_METRICS, ["is_active"])(spark, data_dir, cfg)
+
+
+def cumulative_acquired_premium_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """All-time acquired premium, as of each month's first covered day."""
+    return _metric_query(["cumulative_acquired_premium"], grain="month")(spark, data_dir, cfg)
+
+
+def cumulative_acquired_premium_by_category_day(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Daily all-time acquired premium per product category, quiet days carried."""
+    df = _metric_query(["cumulative_acquired_premium"], ["product_group__product_category"], "day")(
+        spark, data_dir, cfg)
+    return df.select(F.col("product_group__product_category").alias("product_category"),
+                     "metric_time", "cumulative_acquired_premium")
+
+
+def metrics_across_facts_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Monthly gross premium next to cumulative acquired premium."""
+    return _metric_query(["total_gross_premium", "cumulative_acquired_premium"], grain="month")(
+        spark, data_dir, cfg)
+
+
+def premium_metrics_by_party_type(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per partner type."""
+    return _metric_query(FINANCE_METRICS, ["party__party_type"])(spark, data_dir, cfg) \
+        .withColumnRenamed("party__party_type", "party_type")
+
+
+def premium_metrics_by_party_name(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per partner display name."""
+    return _metric_query(FINANCE_METRICS, ["party__party_name"])(spark, data_dir, cfg) \
+        .withColumnRenamed("party__party_name", "party_name")
+
+
+def premium_metrics_by_status_currency(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per status and currency (amounts never converted)."""
+    return _metric_query(FINANCE_METRICS, ["status_key", "premium_currency"])(spark, data_dir, cfg)
+
+
+def premium_metrics_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per UTC month."""
+    return _metric_query(FINANCE_METRICS, grain="month")(spark, data_dir, cfg)
+
+
+def premium_metrics_by_week(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per Monday-started week."""
+    return _metric_query(FINANCE_METRICS, grain="week")(spark, data_dir, cfg)
+
+
+def premium_metrics_by_quarter(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Finance metrics per calendar quarter."""
+    return _metric_query(FINANCE_METRICS, grain="quarter")(spark, data_dir, cfg)
+
+
+def premium_metrics_by_weekend(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Gross premium and count by the calendar's weekend flag."""
+    return _metric_query(["total_gross_premium", "transaction_count"], ["date__is_weekend"])(
+        spark, data_dir, cfg).withColumnRenamed("date__is_weekend", "is_weekend")
+
+
+def metric_query_service(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Every metric of both facts by month: a full request through the metric layer."""
+    return _metric_query(list(metrics.METRICS), grain="month")(spark, data_dir, cfg)

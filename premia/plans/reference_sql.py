@@ -50,4 +50,9 @@ def statement(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_read(d)[1]}\n)" for d in deps)
+    lines = body.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    code = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
+    if code[:4].upper() == "WITH" and code[4:5].isspace():
+        return "\n".join(comments) + f"\nWITH {ctes},\n{code[5:]}"
     return f"WITH {ctes}\n{body}"
