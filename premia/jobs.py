@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import customers, finance, metrics
-from premia.session import ensure_utc
+from premia.plans import builds, calendar, customers, finance, metrics, quality
+from premia.session import checkpoint_root, ensure_utc
 from premia.sources import readers
+from premia.sources.sinks import TableStore
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -194,3 +195,123 @@ def premium_metrics_by_weekend(spark, data_dir, cfg=DEFAULT_CONFIG):
 def metric_query_service(spark, data_dir, cfg=DEFAULT_CONFIG):
     """Every metric of both facts by month: a full request through the metric layer."""
     return _metric_query(list(metrics.METRICS), grain="month")(spark, data_dir, cfg)
+
+
+# ---------------------------------------------------------------- built tables and checks
+
+def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Every reporting table of one run over ``data_dir``, without publishing them.
+
+    Tables read by several later steps are checkpointed (written once to the shared
+    checkpoint folder) so each is computed once and later plans start from it.
+    """
+    checkpoint_root(spark)
+    charges = raw_charges(spark, data_dir)
+    close = raw_close(spark, data_dir)
+    staged = finance.stage_charges(charges, cfg).checkpoint()
+    ledger_df = finance.premium_ledger(staged)
+    fact = finance.transaction_fact(ledger_df, cfg).checkpoint()
+    monthly = finance.monthly_premiums(fact).checkpoint()
+    contracts_staged = customers.stage_contracts(raw_contracts(spark, data_dir), cfg).checkpoint()
+    daily = customers.customer_daily_fact(contracts_staged, cfg).checkpoint()
+    dates = calendar.date_dimension(spark, cfg)
+    return {
+        "premium_charges": charges,
+        "accounting_close": close,
+        "stage_charges": staged,
+        "premium_ledger": ledger_df,
+        "party_dimension": finance.party_dimension(staged, cfg),
+        "transaction_fact": fact,
+        "monthly_premiums": monthly,
+        "premium_reconciliation": finance.premium_reconciliation(monthly, close, cfg),
+        "stage_contracts": contracts_staged,
+        "product_group_dimension": customers.product_group_dimension(contracts_staged, cfg),
+        "date_dimension": dates,
+        "time_spine": calendar.time_spine(dates),
+        "customer_daily_fact": daily,
+        "customer_kpis": customers.customer_kpis(daily, cfg),
+    }
+
+
+def check_not_null(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """NULL rows found by each of the 24 declared not-null checks."""
+    return quality.check_not_null(reporting_tables(spark, data_dir, cfg))
+
+
+def check_unique(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Values repeated in a column declared unique."""
+    return quality.check_unique(reporting_tables(spark, data_dir, cfg))
+
+
+def check_accepted_values(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Values outside their declared lists."""
+    return quality.check_accepted_values(reporting_tables(spark, data_dir, cfg))
+
+
+def check_relationships(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Fact keys missing from their dimension."""
+    return quality.check_relationships(reporting_tables(spark, data_dir, cfg))
+
+
+def check_daily_grain(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_daily_grain(daily_fact(spark, data_dir, cfg))
+
+
+def check_gross_non_negative(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_gross_non_negative(transactions(spark, data_dir, cfg))
+
+
+def check_net_within_gross(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_net_within_gross(transactions(spark, data_dir, cfg))
+
+
+def check_monthly_grain(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_monthly_grain(monthly_premiums(spark, data_dir, cfg))
+
+
+def check_negative_processed(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_negative_processed(staged_charges(spark, data_dir, cfg))
+
+
+def check_single_currency(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return quality.check_single_currency(transactions(spark, data_dir, cfg))
+
+
+def quality_report(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """All 44 checks with failure count and pass, warn or error."""
+    return quality.quality_report(reporting_tables(spark, data_dir, cfg))
+
+
+# ---------------------------------------------------------------- whole runs
+
+def build_finance_reporting(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+    """Write the finance tables as one published run; returns the reconciliation."""
+    store = store or TableStore(spark)
+    built = builds.build_finance_reporting(raw_charges(spark, data_dir), raw_close(spark, data_dir), store, cfg)
+    return built["premium_reconciliation"].orderBy("party_name", "month")
+
+
+def build_customer_reporting(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+    """Write the customer tables as one published run; returns the daily fact."""
+    store = store or TableStore(spark)
+    built = builds.build_customer_reporting(spark, raw_contracts(spark, data_dir), store, cfg)
+    return built["customer_daily_fact"]
+
+
+def load_accounting_close(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+    """Store the close as keyed in (NULL counts are checked); returns its rows."""
+    store = store or TableStore(spark)
+    return builds.load_accounting_close(raw_close(spark, data_dir), store).table
+
+
+def write_daily_fact_partitioned(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+    """Store the daily fact by month of calendar_date; returns the table as read back."""
+    store = store or TableStore(spark)
+    return builds.write_daily_fact_partitioned(daily_fact(spark, data_dir, cfg), store)
+
+
+def nightly_build(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None, fail_on_error=False):
+    """Load the close, build both paths, check every declaration; returns the report."""
+    store = store or TableStore(spark)
+    return builds.nightly_build(spark, raw_charges(spark, data_dir), raw_contracts(spark, data_dir),
+                                raw_close(spark, data_dir), store, cfg, fail_on_error=fail_on_error).report
