@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import builds, calendar, customers, finance, metrics, quality
+from premia.plans import builds, calendar, customers, finance, metrics, quality, reports
 from premia.session import checkpoint_root, ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore
@@ -315,3 +315,77 @@ def nightly_build(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None
     store = store or TableStore(spark)
     return builds.nightly_build(spark, raw_charges(spark, data_dir), raw_contracts(spark, data_dir),
                                 raw_close(spark, data_dir), store, cfg, fail_on_error=fail_on_error).report
+
+
+# ---------------------------------------------------------------- reports
+
+def party_summary(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.party_summary(transactions(spark, data_dir, cfg))
+
+
+def refund_rate_by_party(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.refund_rate_by_party(transactions(spark, data_dir, cfg))
+
+
+def refund_rate_by_party_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.refund_rate_by_party_month(ledger(spark, data_dir, cfg))
+
+
+def party_monthly_trend(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.party_monthly_trend(finance.monthly_premiums(transactions(spark, data_dir, cfg), sort=False))
+
+
+def reconciliation_summary(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.reconciliation_summary(premium_reconciliation(spark, data_dir, cfg))
+
+
+def reconciliation_exceptions(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.reconciliation_exceptions(premium_reconciliation(spark, data_dir, cfg))
+
+
+def reconciliation_sensitivity(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.reconciliation_sensitivity(staged_charges(spark, data_dir, cfg), raw_close(spark, data_dir), cfg)
+
+
+def charge_quality_profile(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.charge_quality_profile(raw_charges(spark, data_dir), staged_charges(spark, data_dir, cfg))
+
+
+def duplicate_charge_ids(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.duplicate_charge_ids(raw_charges(spark, data_dir))
+
+
+def berlin_month_shift(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.berlin_month_shift(staged_charges(spark, data_dir, cfg))
+
+
+def late_arriving_charges(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.late_arriving_charges(raw_charges(spark, data_dir))
+
+
+def status_value_counts(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.status_value_counts(staged_charges(spark, data_dir, cfg))
+
+
+def portfolio_snapshot(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.portfolio_snapshot(staged_contracts(spark, data_dir, cfg))
+
+
+def churn_by_product(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.churn_by_product(staged_contracts(spark, data_dir, cfg))
+
+
+def acquisition_cohort_churn(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.acquisition_cohort_churn(staged_contracts(spark, data_dir, cfg))
+
+
+def contract_anomalies(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.contract_anomalies(staged_contracts(spark, data_dir, cfg))
+
+
+def contract_days_outside_calendar(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.contract_days_outside_calendar(daily_fact(spark, data_dir, cfg))
+
+
+def overlapping_contracts(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return reports.overlapping_contracts(staged_contracts(spark, data_dir, cfg), cfg)

@@ -37,3 +37,9 @@ def sf0001(data_root):
 def scratch():
     """A fresh folder for tables written by one test."""
     return tempfile.mkdtemp(prefix="premia-test-run-")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
