@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import builds, calendar, customers, finance, metrics, quality, reports
+from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports
 from premia.session import checkpoint_root, ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore
@@ -389,3 +389,22 @@ def contract_days_outside_calendar(spark, data_dir, cfg=DEFAULT_CONFIG):
 
 def overlapping_contracts(spark, data_dir, cfg=DEFAULT_CONFIG):
     return reports.overlapping_contracts(staged_contracts(spark, data_dir, cfg), cfg)
+
+
+# ---------------------------------------------------------------- estimates and scoring
+
+def approx_active_customers_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return estimates.approx_active_customers_by_month(daily_fact(spark, data_dir, cfg))
+
+
+def approx_charge_amount_quantiles_by_party(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return estimates.approx_charge_amount_quantiles_by_party(ledger(spark, data_dir, cfg))
+
+
+def approx_premium_quantiles_by_group(spark, data_dir, cfg=DEFAULT_CONFIG):
+    return estimates.approx_premium_quantiles_by_group(staged_contracts(spark, data_dir, cfg))
+
+
+def churn_risk_scores(spark, data_dir, cfg=DEFAULT_CONFIG):
+    """Churn probability of every active contract, from a model fit on all contracts."""
+    return churn.churn_risk_scores(staged_contracts(spark, data_dir, cfg))
