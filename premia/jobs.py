@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.config import DEFAULT_CONFIG, ReportingConfig
+from premia.config import ReportingConfig
 from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports
 from premia.session import checkpoint_root, ensure_utc
 from premia.sources import readers
@@ -39,27 +39,33 @@ def raw_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- finance tables
 
-def staged_charges(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def staged_charges(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return finance.stage_charges(raw_charges(spark, data_dir), cfg)
 
 
-def ledger(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def ledger(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return finance.premium_ledger(staged_charges(spark, data_dir, cfg))
 
 
-def parties(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def parties(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return finance.party_dimension(staged_charges(spark, data_dir, cfg), cfg)
 
 
-def transactions(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def transactions(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return finance.transaction_fact(ledger(spark, data_dir, cfg), cfg)
 
 
-def monthly_premiums(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def monthly_premiums(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return finance.monthly_premiums(transactions(spark, data_dir, cfg))
 
 
-def premium_reconciliation(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def premium_reconciliation(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     monthly = finance.monthly_premiums(transactions(spark, data_dir, cfg), sort=False)
     return finance.premium_reconciliation(monthly, raw_close(spark, data_dir), cfg)
 
@@ -70,35 +76,42 @@ def contract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_contracts(spark, data_dir)
 
 
-def staged_contracts(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def staged_contracts(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return customers.stage_contracts(raw_contracts(spark, data_dir), cfg)
 
 
-def product_groups(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def product_groups(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return customers.product_group_dimension(staged_contracts(spark, data_dir, cfg), cfg)
 
 
-def daily_fact(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_fact(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg)
 
 
-def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return customers.customer_kpis(daily_fact(spark, data_dir, cfg), cfg)
 
 
-def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    cfg = cfg or ReportingConfig()
     return customers.contract_exposure_by_group_month(daily_fact(spark, data_dir, cfg))
 
 
 # ---------------------------------------------------------------- metric layer
 
-def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> metrics.StarSchema:
+def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> metrics.StarSchema:
+    cfg = cfg or ReportingConfig()
     return metrics.StarSchema(transactions=transactions(spark, data_dir, cfg),
                               customers_daily=daily_fact(spark, data_dir, cfg))
 
 
 def _metric_query(metric_names, group_by=(), grain=None):
-    def run(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    def run(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+        cfg = cfg or ReportingConfig()
         return metrics.query_metrics(star_schema(spark, data_dir, cfg), metric_names, group_by, grain, cfg)
     return run
 
@@ -107,104 +120,121 @@ CUSTOMER_METRICS = ["active_customers", "active_contracts", "total_daily_premium
 FINANCE_METRICS = ["total_gross_premium", "total_net_premium", "refund_impact", "transaction_count"]
 
 
-def customer_metrics_by_category(spark, data_dir, cfg=DEFAULT_CONFIG):
+def customer_metrics_by_category(spark, data_dir, cfg=None):
     """Customer metrics per product category."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(CUSTOMER_METRICS, ["product_group__product_category"])(spark, data_dir, cfg) \
         .withColumnRenamed("product_group__product_category", "product_category")
 
 
-def customer_metrics_by_product_group(spark, data_dir, cfg=DEFAULT_CONFIG):
+def customer_metrics_by_product_group(spark, data_dir, cfg=None):
     """Customer metrics per product group display name."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(CUSTOMER_METRICS, ["product_group__product_group_name"])(spark, data_dir, cfg) \
         .withColumnRenamed("product_group__product_group_name", "product_group_name")
 
 
-def customer_metrics_by_day(spark, data_dir, cfg=DEFAULT_CONFIG):
+def customer_metrics_by_day(spark, data_dir, cfg=None):
     """Customer metrics per calendar day."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(CUSTOMER_METRICS, grain="day")(spark, data_dir, cfg) \
         .withColumnRenamed("metric_time", "calendar_date")
 
 
-def customer_metrics_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def customer_metrics_by_month(spark, data_dir, cfg=None):
     """Customer metrics per month (distinct customers recounted per month)."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(CUSTOMER_METRICS, grain="month")(spark, data_dir, cfg)
 
 
-def customer_metrics_by_active_flag(spark, data_dir, cfg=DEFAULT_CONFIG):
+def customer_metrics_by_active_flag(spark, data_dir, cfg=None):
     """Customer metrics split by the contract's active flag at export."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(CUSTOMER_METRICS, ["is_active"])(spark, data_dir, cfg)
 
 
-def cumulative_acquired_premium_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def cumulative_acquired_premium_by_month(spark, data_dir, cfg=None):
     """All-time acquired premium, as of each month's first covered day."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(["cumulative_acquired_premium"], grain="month")(spark, data_dir, cfg)
 
 
-def cumulative_acquired_premium_by_category_day(spark, data_dir, cfg=DEFAULT_CONFIG):
+def cumulative_acquired_premium_by_category_day(spark, data_dir, cfg=None):
     """Daily all-time acquired premium per product category, quiet days carried."""
+    cfg = cfg or ReportingConfig()
     df = _metric_query(["cumulative_acquired_premium"], ["product_group__product_category"], "day")(
         spark, data_dir, cfg)
     return df.select(F.col("product_group__product_category").alias("product_category"),
                      "metric_time", "cumulative_acquired_premium")
 
 
-def metrics_across_facts_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def metrics_across_facts_by_month(spark, data_dir, cfg=None):
     """Monthly gross premium next to cumulative acquired premium."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(["total_gross_premium", "cumulative_acquired_premium"], grain="month")(
         spark, data_dir, cfg)
 
 
-def premium_metrics_by_party_type(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_party_type(spark, data_dir, cfg=None):
     """Finance metrics per partner type."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, ["party__party_type"])(spark, data_dir, cfg) \
         .withColumnRenamed("party__party_type", "party_type")
 
 
-def premium_metrics_by_party_name(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_party_name(spark, data_dir, cfg=None):
     """Finance metrics per partner display name."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, ["party__party_name"])(spark, data_dir, cfg) \
         .withColumnRenamed("party__party_name", "party_name")
 
 
-def premium_metrics_by_status_currency(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_status_currency(spark, data_dir, cfg=None):
     """Finance metrics per status and currency (amounts never converted)."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, ["status_key", "premium_currency"])(spark, data_dir, cfg)
 
 
-def premium_metrics_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_month(spark, data_dir, cfg=None):
     """Finance metrics per UTC month."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, grain="month")(spark, data_dir, cfg)
 
 
-def premium_metrics_by_week(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_week(spark, data_dir, cfg=None):
     """Finance metrics per Monday-started week."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, grain="week")(spark, data_dir, cfg)
 
 
-def premium_metrics_by_quarter(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_quarter(spark, data_dir, cfg=None):
     """Finance metrics per calendar quarter."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(FINANCE_METRICS, grain="quarter")(spark, data_dir, cfg)
 
 
-def premium_metrics_by_weekend(spark, data_dir, cfg=DEFAULT_CONFIG):
+def premium_metrics_by_weekend(spark, data_dir, cfg=None):
     """Gross premium and count by the calendar's weekend flag."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(["total_gross_premium", "transaction_count"], ["date__is_weekend"])(
         spark, data_dir, cfg).withColumnRenamed("date__is_weekend", "is_weekend")
 
 
-def metric_query_service(spark, data_dir, cfg=DEFAULT_CONFIG):
+def metric_query_service(spark, data_dir, cfg=None):
     """Every metric of both facts by month: a full request through the metric layer."""
+    cfg = cfg or ReportingConfig()
     return _metric_query(list(metrics.METRICS), grain="month")(spark, data_dir, cfg)
 
 
 # ---------------------------------------------------------------- built tables and checks
 
-def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> dict[str, DataFrame]:
     """Every reporting table of one run over ``data_dir``, without publishing them.
 
     Tables read by several later steps are checkpointed (written once to the shared
     checkpoint folder) so each is computed once and later plans start from it.
     """
+    cfg = cfg or ReportingConfig()
     checkpoint_root(spark)
     charges = raw_charges(spark, data_dir)
     close = raw_close(spark, data_dir)
@@ -233,85 +263,101 @@ def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig =
     }
 
 
-def check_not_null(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_not_null(spark, data_dir, cfg=None):
     """NULL rows found by each of the 24 declared not-null checks."""
+    cfg = cfg or ReportingConfig()
     return quality.check_not_null(reporting_tables(spark, data_dir, cfg))
 
 
-def check_unique(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_unique(spark, data_dir, cfg=None):
     """Values repeated in a column declared unique."""
+    cfg = cfg or ReportingConfig()
     return quality.check_unique(reporting_tables(spark, data_dir, cfg))
 
 
-def check_accepted_values(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_accepted_values(spark, data_dir, cfg=None):
     """Values outside their declared lists."""
+    cfg = cfg or ReportingConfig()
     return quality.check_accepted_values(reporting_tables(spark, data_dir, cfg))
 
 
-def check_relationships(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_relationships(spark, data_dir, cfg=None):
     """Fact keys missing from their dimension."""
+    cfg = cfg or ReportingConfig()
     return quality.check_relationships(reporting_tables(spark, data_dir, cfg))
 
 
-def check_daily_grain(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_daily_grain(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_daily_grain(daily_fact(spark, data_dir, cfg))
 
 
-def check_gross_non_negative(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_gross_non_negative(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_gross_non_negative(transactions(spark, data_dir, cfg))
 
 
-def check_net_within_gross(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_net_within_gross(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_net_within_gross(transactions(spark, data_dir, cfg))
 
 
-def check_monthly_grain(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_monthly_grain(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_monthly_grain(monthly_premiums(spark, data_dir, cfg))
 
 
-def check_negative_processed(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_negative_processed(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_negative_processed(staged_charges(spark, data_dir, cfg))
 
 
-def check_single_currency(spark, data_dir, cfg=DEFAULT_CONFIG):
+def check_single_currency(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return quality.check_single_currency(transactions(spark, data_dir, cfg))
 
 
-def quality_report(spark, data_dir, cfg=DEFAULT_CONFIG):
+def quality_report(spark, data_dir, cfg=None):
     """All 44 checks with failure count and pass, warn or error."""
+    cfg = cfg or ReportingConfig()
     return quality.quality_report(reporting_tables(spark, data_dir, cfg))
 
 
 # ---------------------------------------------------------------- whole runs
 
-def build_finance_reporting(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+def build_finance_reporting(spark, data_dir, cfg=None, store: TableStore | None = None):
     """Write the finance tables as one published run; returns the reconciliation."""
+    cfg = cfg or ReportingConfig()
     store = store or TableStore(spark)
     built = builds.build_finance_reporting(raw_charges(spark, data_dir), raw_close(spark, data_dir), store, cfg)
     return built["premium_reconciliation"].orderBy("party_name", "month")
 
 
-def build_customer_reporting(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+def build_customer_reporting(spark, data_dir, cfg=None, store: TableStore | None = None):
     """Write the customer tables as one published run; returns the daily fact."""
+    cfg = cfg or ReportingConfig()
     store = store or TableStore(spark)
     built = builds.build_customer_reporting(spark, raw_contracts(spark, data_dir), store, cfg)
     return built["customer_daily_fact"]
 
 
-def load_accounting_close(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+def load_accounting_close(spark, data_dir, cfg=None, store: TableStore | None = None):
     """Store the close as keyed in (NULL counts are checked); returns its rows."""
+    cfg = cfg or ReportingConfig()
     store = store or TableStore(spark)
     return builds.load_accounting_close(raw_close(spark, data_dir), store).table
 
 
-def write_daily_fact_partitioned(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None):
+def write_daily_fact_partitioned(spark, data_dir, cfg=None, store: TableStore | None = None):
     """Store the daily fact by month of calendar_date; returns the table as read back."""
+    cfg = cfg or ReportingConfig()
     store = store or TableStore(spark)
     return builds.write_daily_fact_partitioned(daily_fact(spark, data_dir, cfg), store)
 
 
-def nightly_build(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None = None, fail_on_error=False):
+def nightly_build(spark, data_dir, cfg=None, store: TableStore | None = None, fail_on_error=False):
     """Load the close, build both paths, check every declaration; returns the report."""
+    cfg = cfg or ReportingConfig()
     store = store or TableStore(spark)
     return builds.nightly_build(spark, raw_charges(spark, data_dir), raw_contracts(spark, data_dir),
                                 raw_close(spark, data_dir), store, cfg, fail_on_error=fail_on_error).report
@@ -319,92 +365,114 @@ def nightly_build(spark, data_dir, cfg=DEFAULT_CONFIG, store: TableStore | None
 
 # ---------------------------------------------------------------- reports
 
-def party_summary(spark, data_dir, cfg=DEFAULT_CONFIG):
+def party_summary(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.party_summary(transactions(spark, data_dir, cfg))
 
 
-def refund_rate_by_party(spark, data_dir, cfg=DEFAULT_CONFIG):
+def refund_rate_by_party(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.refund_rate_by_party(transactions(spark, data_dir, cfg))
 
 
-def refund_rate_by_party_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def refund_rate_by_party_month(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.refund_rate_by_party_month(ledger(spark, data_dir, cfg))
 
 
-def party_monthly_trend(spark, data_dir, cfg=DEFAULT_CONFIG):
+def party_monthly_trend(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.party_monthly_trend(finance.monthly_premiums(transactions(spark, data_dir, cfg), sort=False))
 
 
-def reconciliation_summary(spark, data_dir, cfg=DEFAULT_CONFIG):
+def reconciliation_summary(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.reconciliation_summary(premium_reconciliation(spark, data_dir, cfg))
 
 
-def reconciliation_exceptions(spark, data_dir, cfg=DEFAULT_CONFIG):
+def reconciliation_exceptions(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.reconciliation_exceptions(premium_reconciliation(spark, data_dir, cfg))
 
 
-def reconciliation_sensitivity(spark, data_dir, cfg=DEFAULT_CONFIG):
+def reconciliation_sensitivity(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.reconciliation_sensitivity(staged_charges(spark, data_dir, cfg), raw_close(spark, data_dir), cfg)
 
 
-def charge_quality_profile(spark, data_dir, cfg=DEFAULT_CONFIG):
+def charge_quality_profile(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.charge_quality_profile(raw_charges(spark, data_dir), staged_charges(spark, data_dir, cfg))
 
 
-def duplicate_charge_ids(spark, data_dir, cfg=DEFAULT_CONFIG):
+def duplicate_charge_ids(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.duplicate_charge_ids(raw_charges(spark, data_dir))
 
 
-def berlin_month_shift(spark, data_dir, cfg=DEFAULT_CONFIG):
+def berlin_month_shift(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.berlin_month_shift(staged_charges(spark, data_dir, cfg))
 
 
-def late_arriving_charges(spark, data_dir, cfg=DEFAULT_CONFIG):
+def late_arriving_charges(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.late_arriving_charges(raw_charges(spark, data_dir))
 
 
-def status_value_counts(spark, data_dir, cfg=DEFAULT_CONFIG):
+def status_value_counts(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.status_value_counts(staged_charges(spark, data_dir, cfg))
 
 
-def portfolio_snapshot(spark, data_dir, cfg=DEFAULT_CONFIG):
+def portfolio_snapshot(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.portfolio_snapshot(staged_contracts(spark, data_dir, cfg))
 
 
-def churn_by_product(spark, data_dir, cfg=DEFAULT_CONFIG):
+def churn_by_product(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.churn_by_product(staged_contracts(spark, data_dir, cfg))
 
 
-def acquisition_cohort_churn(spark, data_dir, cfg=DEFAULT_CONFIG):
+def acquisition_cohort_churn(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.acquisition_cohort_churn(staged_contracts(spark, data_dir, cfg))
 
 
-def contract_anomalies(spark, data_dir, cfg=DEFAULT_CONFIG):
+def contract_anomalies(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.contract_anomalies(staged_contracts(spark, data_dir, cfg))
 
 
-def contract_days_outside_calendar(spark, data_dir, cfg=DEFAULT_CONFIG):
+def contract_days_outside_calendar(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.contract_days_outside_calendar(daily_fact(spark, data_dir, cfg))
 
 
-def overlapping_contracts(spark, data_dir, cfg=DEFAULT_CONFIG):
+def overlapping_contracts(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return reports.overlapping_contracts(staged_contracts(spark, data_dir, cfg), cfg)
 
 
 # ---------------------------------------------------------------- estimates and scoring
 
-def approx_active_customers_by_month(spark, data_dir, cfg=DEFAULT_CONFIG):
+def approx_active_customers_by_month(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return estimates.approx_active_customers_by_month(daily_fact(spark, data_dir, cfg))
 
 
-def approx_charge_amount_quantiles_by_party(spark, data_dir, cfg=DEFAULT_CONFIG):
+def approx_charge_amount_quantiles_by_party(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return estimates.approx_charge_amount_quantiles_by_party(ledger(spark, data_dir, cfg))
 
 
-def approx_premium_quantiles_by_group(spark, data_dir, cfg=DEFAULT_CONFIG):
+def approx_premium_quantiles_by_group(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
     return estimates.approx_premium_quantiles_by_group(staged_contracts(spark, data_dir, cfg))
 
 
-def churn_risk_scores(spark, data_dir, cfg=DEFAULT_CONFIG):
+def churn_risk_scores(spark, data_dir, cfg=None):
     """Churn probability of every active contract, from a model fit on all contracts."""
+    cfg = cfg or ReportingConfig()
     return churn.churn_risk_scores(staged_contracts(spark, data_dir, cfg))

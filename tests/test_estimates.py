@@ -1,6 +1,5 @@
 """Approximate reports within their error bounds; churn scores with held-out accuracy."""
 
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -1,8 +1,5 @@
 """Quality checks: against their reference SQL, and each seen to pass and to fail."""
 
-import datetime as dt
-from decimal import Decimal
-
 import pytest
 from pyspark.sql import functions as F
 
