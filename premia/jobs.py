@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
 from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports
-from premia.session import checkpoint_root, ensure_utc
+from premia.session import ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore
 
@@ -229,21 +229,22 @@ def metric_query_service(spark, data_dir, cfg=None):
 # ---------------------------------------------------------------- built tables and checks
 
 def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> dict[str, DataFrame]:
-    """Every reporting table of one run over ``data_dir``, without publishing them.
+    """Every reporting table of one run over ``data_dir``, as lazy plans.
 
-    Tables read by several later steps are checkpointed (written once to the shared
-    checkpoint folder) so each is computed once and later plans start from it.
+    Nothing is written: a report over several tables is one Spark job, and Spark reuses
+    identical shuffle stages across its branches, so e.g. the charge dedup runs once
+    even though staged charges feed half of the checks. (Measured faster than
+    checkpointing the shared tables first.)
     """
     cfg = cfg or ReportingConfig()
-    checkpoint_root(spark)
     charges = raw_charges(spark, data_dir)
     close = raw_close(spark, data_dir)
-    staged = finance.stage_charges(charges, cfg).checkpoint()
+    staged = finance.stage_charges(charges, cfg)
     ledger_df = finance.premium_ledger(staged)
-    fact = finance.transaction_fact(ledger_df, cfg).checkpoint()
-    monthly = finance.monthly_premiums(fact).checkpoint()
-    contracts_staged = customers.stage_contracts(raw_contracts(spark, data_dir), cfg).checkpoint()
-    daily = customers.customer_daily_fact(contracts_staged, cfg).checkpoint()
+    fact = finance.transaction_fact(ledger_df, cfg)
+    monthly = finance.monthly_premiums(fact)
+    contracts_staged = customers.stage_contracts(raw_contracts(spark, data_dir), cfg)
+    daily = customers.customer_daily_fact(contracts_staged, cfg)
     dates = calendar.date_dimension(spark, cfg)
     return {
         "premium_charges": charges,

@@ -52,7 +52,8 @@ def build_customer_reporting(spark: SparkSession, contracts: DataFrame, store: T
     spine = store.write(run, "time_spine", calendar.time_spine(dates))
     fact = store.write(run, "customer_daily_fact", customers.customer_daily_fact(staged, cfg),
                        cluster_by=CLUSTER_KEYS)
-    kpis = store.write(run, "customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS)
+    kpis = store.write(run, "customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS,
+                       presorted=True)
     if commit:
         store.commit(run, CUSTOMER_TABLES)
     return {"stage_contracts": staged, "product_group_dimension": groups, "date_dimension": dates,

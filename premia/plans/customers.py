@@ -111,7 +111,11 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
     """
     contracts = contract_intervals(staged, cfg)
     pieces = month_pieces(contracts, "contract_start_date", "last_covered_day", "piece_month")
-    pieces = pieces.repartition("user_id", "piece_month")
+    # An explicit partition count: the pieces are ~30 times smaller than the days they
+    # expand into, so letting adaptive execution size this shuffle from the pieces
+    # would leave a handful of tasks to expand and window every day.
+    parallelism = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(parallelism, "user_id", "piece_month")
 
     starts_in_piece = F.trunc(F.col("contract_start_date"), "month") == F.col("piece_month")
     per_month = pieces.groupBy("user_id", "piece_month").agg(

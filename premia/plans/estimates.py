@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: about 0.3%, so a 2% error
-# bound sits more than six standard deviations away.
-DISTINCT_RSD = 0.003
+# Relative standard deviation of the distinct-count sketch: 0.5% (2^16 registers), so
+# a 2% error bound sits four standard deviations away.
+DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile sketch: rank error at most 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 

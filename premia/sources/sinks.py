@@ -66,15 +66,20 @@ class TableStore:
         return f"{self.root}/{name}/run={run_id}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              cluster_by: Sequence[str] = ()) -> DataFrame:
+              cluster_by: Sequence[str] = (), presorted: bool = False) -> DataFrame:
         """Write a new version of ``name`` for this run and return it as read back.
 
         ``cluster_by`` stores rows range-partitioned and sorted by those columns;
-        ``partition_by`` adds Hive-style folders (for month partitions).
+        ``partition_by`` adds Hive-style folders (for month partitions). With
+        ``presorted`` the input is a row-wise projection of a table already clustered
+        on ``cluster_by``: each input file holds whole key ranges, so a local sort keeps
+        the layout without another shuffle.
         """
         path = self.version_path(name, run_id)
         out = df
-        if cluster_by or partition_by:
+        if presorted and cluster_by and not partition_by:
+            out = out.sortWithinPartitions(*cluster_by)
+        elif cluster_by or partition_by:
             out = clustered(out, [*partition_by, *cluster_by])
         writer = out.write.mode("errorifexists")
         if partition_by:

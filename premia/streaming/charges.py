@@ -61,14 +61,16 @@ def run_charge_stream(spark: SparkSession, landing_dir: str, store: TableStore,
 
 
 def stream_charge_ingest(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
-                         cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: ReportingConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Bring the staged-charge state up to date with every landed file; returns it."""
-    run_charge_stream(spark, landing_dir, store, checkpoint_dir, cfg=cfg)
+    run_charge_stream(spark, landing_dir, store, checkpoint_dir, cfg=cfg,
+                      max_files_per_trigger=max_files_per_trigger)
     return store.read(incremental.STATE_TABLE).select(*finance.STAGED_CHARGE_COLUMNS)
 
 
 def stream_monthly_premiums(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
-                            cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+                            cfg: ReportingConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Bring monthly premiums up to date with every landed file; returns them."""
-    run_charge_stream(spark, landing_dir, store, checkpoint_dir, keep_monthly=True, cfg=cfg)
+    run_charge_stream(spark, landing_dir, store, checkpoint_dir, keep_monthly=True, cfg=cfg,
+                      max_files_per_trigger=max_files_per_trigger)
     return store.read("monthly_premiums")
