@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 0.5% (2^16 registers), so
-# a 2% error bound sits four standard deviations away.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch. Spark turns 0.008 into
+# 2^15 registers, whose standard error is about 0.57%, so a 2% error bound sits three
+# and a half standard errors away. Twice the registers cost several times the time,
+# because each register set is updated and merged per group.
+DISTINCT_RSD = 0.008
 # Rank accuracy of the quantile sketch: rank error at most 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 
