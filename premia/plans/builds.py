@@ -18,6 +18,9 @@ FINANCE_TABLES = ("stage_charges", "premium_ledger", "party_dimension", "transac
 CUSTOMER_TABLES = ("stage_contracts", "product_group_dimension", "date_dimension", "time_spine",
                    "customer_daily_fact", "customer_kpis")
 CLUSTER_KEYS = ("product_group_key", "user_id")
+# Days split a customer holding a large share of all contract-days over several files,
+# which stay consecutive in key order.
+DAY_KEY = ("calendar_date",)
 
 
 def build_finance_reporting(charges: DataFrame, close: DataFrame, store: TableStore,
@@ -51,9 +54,9 @@ def build_customer_reporting(spark: SparkSession, contracts: DataFrame, store: T
     dates = store.write(run, "date_dimension", calendar.date_dimension(spark, cfg))
     spine = store.write(run, "time_spine", calendar.time_spine(dates))
     fact = store.write(run, "customer_daily_fact", customers.customer_daily_fact(staged, cfg),
-                       cluster_by=CLUSTER_KEYS)
+                       cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
     kpis = store.write(run, "customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS,
-                       presorted=True)
+                       split_by=DAY_KEY, presorted=True)
     if commit:
         store.commit(run, CUSTOMER_TABLES)
     return {"stage_contracts": staged, "product_group_dimension": groups, "date_dimension": dates,
@@ -95,7 +98,7 @@ def write_daily_fact_partitioned(fact: DataFrame, store: TableStore, run_id: str
     run = run_id or new_run_id()
     with_month = fact.select(F.trunc("calendar_date", "month").alias("partition_month"), *fact.columns)
     store.write(run, "customer_daily_fact_monthly", with_month, partition_by=["partition_month"],
-                cluster_by=CLUSTER_KEYS)
+                cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
     if commit:
         store.commit(run, ["customer_daily_fact_monthly"])
     table = store.spark.read.parquet(store.version_path("customer_daily_fact_monthly", run))

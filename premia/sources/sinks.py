@@ -40,15 +40,19 @@ def default_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/premia"
 
 
-def clustered(df: DataFrame, by: Sequence[str], partitions: int | None = None) -> DataFrame:
+def clustered(df: DataFrame, by: Sequence[str], split_by: Sequence[str] = (),
+              partitions: int | None = None) -> DataFrame:
     """Keep rows with equal ``by`` values together, in order, across output files.
 
-    Range partitioning on ``by`` gives each task one contiguous key range, and the
-    sort orders rows inside it, so Parquet min/max statistics can skip row groups.
+    Range partitioning gives each task one contiguous key range and the sort orders
+    rows inside it, so each file covers a key range of its own and Parquet min/max
+    statistics can skip files and row groups. ``split_by`` extends the range key so a
+    key holding a large share of all rows is spread over consecutive tasks instead of
+    landing in one.
     """
-    by = list(by)
-    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
-    return ranged.sortWithinPartitions(*by)
+    keys = [*by, *split_by]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 class TableStore:
@@ -66,7 +70,8 @@ class TableStore:
         return f"{self.root}/{name}/run={run_id}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              cluster_by: Sequence[str] = (), presorted: bool = False) -> DataFrame:
+              cluster_by: Sequence[str] = (), split_by: Sequence[str] = (),
+              presorted: bool = False) -> DataFrame:
         """Write a new version of ``name`` for this run and return it as read back.
 
         ``cluster_by`` stores rows range-partitioned and sorted by those columns;
@@ -78,9 +83,9 @@ class TableStore:
         path = self.version_path(name, run_id)
         out = df
         if presorted and cluster_by and not partition_by:
-            out = out.sortWithinPartitions(*cluster_by)
+            out = out.sortWithinPartitions(*cluster_by, *split_by)
         elif cluster_by or partition_by:
-            out = clustered(out, [*partition_by, *cluster_by])
+            out = clustered(out, [*partition_by, *cluster_by], split_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from premia import ReportingConfig, jobs
@@ -77,11 +78,22 @@ def test_partitioned_fact_reads_back_exactly(spark, sf0001, store):
 
 
 def test_clustered_tables_keep_each_group_and_customer_together(spark, sf0001, store):
-    jobs.build_customer_reporting(spark, sf0001, store=store)
+    """Files cover disjoint (group, customer) ranges, so each key's rows are consecutive."""
+    key_conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        jobs.build_customer_reporting(spark, sf0001, store=store)
+    finally:
+        spark.conf.set(key_conf, previous)
     for name in ("customer_daily_fact", "customer_kpis"):
         table = store.read(name).withColumn("file", F.input_file_name())
-        files_per_key = table.groupBy("product_group_key", "user_id").agg(F.countDistinct("file").alias("n"))
-        assert files_per_key.where("n > 1").count() == 0, name
+        key = F.struct("product_group_key", "user_id")
+        ranges = table.groupBy("file").agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+        assert ranges.count() > 1, name
+        overlapping = ranges.withColumn("prev_hi", F.lag("hi").over(Window.orderBy("lo"))).where(
+            F.col("prev_hi") > F.col("lo"))
+        assert overlapping.count() == 0, name
 
 
 def test_nightly_build_reports_and_fails_on_errors(spark, sf0001, store):
