@@ -242,7 +242,7 @@ def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig |
     staged = finance.stage_charges(charges, cfg)
     ledger_df = finance.premium_ledger(staged)
     fact = finance.transaction_fact(ledger_df, cfg)
-    monthly = finance.monthly_premiums(fact)
+    monthly = finance.monthly_premiums(fact, sort=False)
     contracts_staged = customers.stage_contracts(raw_contracts(spark, data_dir), cfg)
     daily = customers.customer_daily_fact(contracts_staged, cfg)
     dates = calendar.date_dimension(spark, cfg)
@@ -305,7 +305,7 @@ def check_net_within_gross(spark, data_dir, cfg=None):
 
 def check_monthly_grain(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
-    return quality.check_monthly_grain(monthly_premiums(spark, data_dir, cfg))
+    return quality.check_monthly_grain(finance.monthly_premiums(transactions(spark, data_dir, cfg), sort=False))
 
 
 def check_negative_processed(spark, data_dir, cfg=None):
@@ -477,3 +477,15 @@ def churn_risk_scores(spark, data_dir, cfg=None):
     """Churn probability of every active contract, from a model fit on all contracts."""
     cfg = cfg or ReportingConfig()
     return churn.churn_risk_scores(staged_contracts(spark, data_dir, cfg))
+
+
+def reconciliation_by_month(spark, data_dir, cfg=None):
+    """Reconciliation outcomes and gross gap per close month."""
+    cfg = cfg or ReportingConfig()
+    return reports.reconciliation_by_month(premium_reconciliation(spark, data_dir, cfg))
+
+
+def inforce_contracts_month_end(spark, data_dir, cfg=None):
+    """Contracts, customers and monthly premium in force at each month end."""
+    cfg = cfg or ReportingConfig()
+    return reports.inforce_contracts_month_end(daily_fact(spark, data_dir, cfg), cfg)

@@ -407,3 +407,48 @@ def overlapping_contracts(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONF
     both = pairs.unionByName(self_pairs)
     return both.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "user_id", "product_group", "start_a", "start_b", "overlap_days")
+
+
+def reconciliation_by_month(recon: DataFrame) -> DataFrame:
+    """Per close month: outcome counts and the absolute gross gap against accounting.
+
+    Shows which monthly closes disagree most with finance, and whether a month's gaps
+    come from differing figures or from figures missing on one side.
+    """
+    both = F.col("finance_gross_premium").isNotNull() & F.col("accounting_premium").isNotNull()
+    gap = F.when(both, F.abs(F.col("finance_gross_premium") - F.col("accounting_premium")))
+    agg = recon.groupBy("month").agg(
+        F.count_if(F.col("match_status") == finance.MATCH).cast("bigint").alias("match_count"),
+        F.count_if(F.col("match_status") == finance.DIFFERENCE).cast("bigint").alias("difference_count"),
+        F.count_if(F.col("match_status") == finance.ACCOUNTING_MISSING).cast("bigint").alias("accounting_missing_count"),
+        F.count_if(F.col("match_status") == finance.FINANCE_MISSING).cast("bigint").alias("finance_missing_count"),
+        F.sum(gap).alias("gross_gap"),
+        F.sum(F.when(both, F.col("finance_gross_premium"))).alias("gross_base"),
+    )
+    return agg.select(
+        "month", "match_count", "difference_count", "accounting_missing_count", "finance_missing_count",
+        M.money(F.coalesce(F.col("gross_gap"), M.zero())).alias("gross_gap"),
+        _rate(F.col("gross_gap"), F.col("gross_base")).alias("gross_gap_share"),
+    )
+
+
+def inforce_contracts_month_end(fact: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Contracts in force on each month's last day up to ``as_of``, per product category.
+
+    A contract is in force on a day when the daily fact has a row for it that day.
+    Month ends after ``as_of`` are left out: active contracts are only expanded up to
+    ``as_of``, so later month ends would count only contracts with a future churn date.
+    """
+    from premia.functions import classify
+
+    day = F.col("calendar_date")
+    month_ends = fact.where((day == F.last_day(day)) & (day <= F.lit(cfg.as_of)))
+    key = F.col("product_group_key")
+    return month_ends.groupBy(
+        day.alias("month_end"),
+        F.when(key.isNotNull(), classify.product_category(key)).alias("product_category"),
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("contracts"),
+        F.countDistinct("user_id").cast("bigint").alias("customers"),
+        M.money(F.sum("monthly_premium")).alias("monthly_premium_in_force"),
+    )

@@ -12,6 +12,7 @@ REPORTS = [
     "charge_quality_profile", "duplicate_charge_ids", "berlin_month_shift", "late_arriving_charges",
     "status_value_counts", "portfolio_snapshot", "churn_by_product", "acquisition_cohort_churn",
     "contract_anomalies", "contract_days_outside_calendar", "overlapping_contracts",
+    "reconciliation_by_month", "inforce_contracts_month_end",
 ]
 ORDERED = {
     "reconciliation_exceptions": ["party_name", "month"],
