@@ -13,10 +13,11 @@ def dense_cumulative(daily: DataFrame, groups: Sequence[str], day: str, value: s
     """Running total of ``value`` per group over every day, quiet days carried forward.
 
     ``daily`` must already hold one row per group and day (aggregate first). Each group
-    runs from its own first day to the last day of the whole input. The day series is
-    generated per group from two small aggregates (per-group span, then the overall end
-    over the few group rows), and the window runs per group over at most one row per
-    day, so no window partition grows with the fact's row count.
+    runs from its own first day to the last day of the whole input. The overall last
+    day is taken over the per-group spans (one row per group) with a window across
+    them, so the aggregated input is computed once; a scalar subquery here would let
+    the optimizer push the maximum down and expand the fact a second time. The running
+    window then sees at most one row per group and day.
     """
     groups = list(groups)
     spans = daily.groupBy(*groups).agg(F.min(day).alias("__first"), F.max(day).alias("__last"))
