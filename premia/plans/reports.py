@@ -214,14 +214,15 @@ def charge_quality_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
         F.count_if((F.col("status") == "processed") & (F.col("premium_amount") < 0)).alias("flipped_signs"),
         F.count_if((F.col("status") == "refunded") & (F.col("premium_amount") < 0)).alias("negative_refunds"),
     )
+    staged_names = ("staged_rows", "failed_charges", "status_typos", "unknown_status", "flipped_signs",
+                    "negative_refunds")
+    staged_row = staged_counts.select(F.struct(*staged_names)).scalar()
     return raw_counts.select(
         F.col("raw_rows").cast("bigint"),
         F.col("null_ids").cast("bigint"),
         duplicated.scalar().cast("bigint").alias("duplicated_ids"),
         F.coalesce(repeated.scalar(), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        *[staged_counts.select(F.col(c)).scalar().cast("bigint").alias(c) for c in (
-            "staged_rows", "failed_charges", "status_typos", "unknown_status", "flipped_signs",
-            "negative_refunds")],
+        *[staged_row.getField(c).cast("bigint").alias(c) for c in staged_names],
     )
 
 
