@@ -15,3 +15,17 @@ def surrogate_key(col: Column) -> Column:
     facts compute it directly instead of joining the dimension.
     """
     return F.conv(F.substring(F.md5(col), 1, 15), 16, 10).cast("bigint")
+
+
+def composite_key(*cols: Column, separator: str = "|") -> Column:
+    """Pipe-joined text of the parts; NULL when any part is NULL.
+
+    ``concat`` propagates NULL, unlike ``concat_ws``, which would silently skip a
+    missing part and let two different rows share a key.
+    """
+    parts: list[Column] = []
+    for i, col in enumerate(cols):
+        if i:
+            parts.append(F.lit(separator))
+        parts.append(col.cast("string"))
+    return F.concat(*parts)

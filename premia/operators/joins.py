@@ -1,0 +1,35 @@
+"""Joining a fact to a dimension on a natural key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions estimated below this size are broadcast; larger ones are shuffled.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimized plan (no job is run)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def attach_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], columns: Sequence[str],
+                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Left join ``fact`` to the dimension's ``columns`` on the natural key ``on``.
+
+    Unmatched fact rows keep NULL attributes; NULL keys never match. The dimension is
+    reduced to the key and the requested columns first. It is broadcast only when its
+    estimated size is below ``max_broadcast_bytes``; otherwise both sides are shuffled
+    on the key (adaptive execution may still broadcast it at run time when the
+    measured size turns out small).
+    """
+    keys = list(on)
+    slim = dim.select(*[F.col(k).alias(f"__dim_{k}") for k in keys], *columns)
+    if estimated_bytes(slim) <= max_broadcast_bytes:
+        slim = F.broadcast(slim)
+    cond = [fact[k] == slim[f"__dim_{k}"] for k in keys]
+    joined = fact.join(slim, cond, "left")
+    return joined.drop(*[f"__dim_{k}" for k in keys])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import classify, dates as D
+from premia.functions.keys import composite_key
 from premia.operators.cumulative import dense_cumulative
 from premia.plans.calendar import calendar_attributes
 from premia.plans.customers import product_group_name
@@ -90,6 +91,8 @@ def semantic_models(cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, Semantic
     cust_dims: dict[str, Callable[[], Column]] = {
         "is_active": lambda: F.col("is_active"),
         "customer": lambda: F.col("user_id"),
+        "customer_daily": lambda: composite_key(F.col("user_id"), F.col("product_group_key"),
+                                                F.col("calendar_date")),
         "product_group": lambda: F.col("product_group_key"),
         "product_group__product_group_key": lambda: F.col("product_group_key"),
         "product_group__product_group_name": _keyed("product_group_key", product_group_name),
