@@ -13,7 +13,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df``'s optimized plan (no job is run)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def attach_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], columns: Sequence[str],
