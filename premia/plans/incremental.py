@@ -5,10 +5,12 @@ newest-version order used by full staging is a total order on row content, so me
 batch into the state gives exactly the rows full staging would give over all charges
 received so far, and applying the same batch twice changes nothing.
 
-A batch only touches the IDs it carries. The state is split into rows whose ID the
-batch carries (re-ranked together with the batch) and the rest (kept as they are). The
-partner-months a batch can change are those of the versions it replaces and of the
-versions it brings; only those monthly premiums and reconciliation rows are recomputed.
+A batch only touches the IDs it carries. The stored state is kept in parts by UTC
+month of ``created_at``. To merge a batch, a scan of just the ID and time columns finds
+the months holding versions the batch replaces; only those months and the months of the
+batch's own rows are read, re-ranked and rewritten. The partner-months a batch can
+change lie in those months too, so only they are recomputed in the monthly premiums and
+the reconciliation.
 """
 
 from __future__ import annotations
@@ -17,16 +19,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import dates as D
 from premia.functions.text import normalize_lower
 from premia.operators.dedup import latest_per_key
 from premia.plans import finance
+from premia.sources.schemas import MONEY
 from premia.sources.sinks import TableStore, new_run_id
 
 STATE_TABLE = "charge_state"
 STATE_COLUMNS = [*finance.STAGED_CHARGE_COLUMNS, "ingested_at"]
+STATE_PART = "state_month"
+STATE_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("created_date_utc", T.DateType()),
+    T.StructField("created_date_berlin", T.DateType()),
+    T.StructField("charged_party", T.StringType()),
+    T.StructField("premium_amount", MONEY),
+    T.StructField("premium_currency", T.StringType()),
+    T.StructField("raw_status", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
+
+def state_month(created_at: Column) -> Column:
+    """The state part of a row: its UTC created month, or 'none' without a time."""
+    return F.coalesce(D.year_month(D.utc_date(created_at)), F.lit("none"))
 
 
 def initial_state(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -84,7 +106,11 @@ def touched_months(merge: MergeResult) -> DataFrame:
 
 
 def refresh_monthly(stored_monthly: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
-    """Monthly premiums with the touched partner-months recomputed from the new state."""
+    """Monthly premiums with the touched partner-months recomputed.
+
+    ``state`` must hold at least every new-state row of the touched months (a touched
+    partner-month only has rows in its own month), e.g. just the rewritten months.
+    """
     keyed = state.withColumns({
         "__party_name": finance.party_name(F.col("charged_party")),
         "__month": D.year_month(D.utc_date(F.col("created_at"))),
@@ -110,34 +136,66 @@ def refresh_reconciliation(stored_recon: DataFrame, monthly: DataFrame, close: D
     return kept.unionByName(recomputed).orderBy("party_name", "month")
 
 
+def _write_state(store: TableStore, run: str, content: DataFrame, touched: list[str]) -> dict[str, str | None]:
+    return store.write_parts(run, STATE_TABLE, content.withColumn(STATE_PART, state_month(F.col("created_at"))),
+                             STATE_PART, touched)
+
+
+def _months_of(df: DataFrame) -> list[str]:
+    """Distinct state months of ``df`` (at most one value per calendar month)."""
+    return sorted(r[0] for r in df.select(state_month(F.col("created_at"))).distinct().collect())
+
+
+@dataclass(frozen=True)
+class StoredMerge:
+    touched_parts: list[str]
+    content: DataFrame        # the new content of the touched parts
+    merge: MergeResult
+
+
+def merge_into_store(store: TableStore, batch_raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> StoredMerge:
+    """Merge a batch into the stored state, reading and rewriting only touched months."""
+    batch = finance.clean_charges(batch_raw, cfg).select(*STATE_COLUMNS)
+    ids = batch.select("transaction_id").distinct()
+    stored_keys = store.read(STATE_TABLE, STATE_SCHEMA).select("transaction_id", "created_at")
+    replaced_months = stored_keys.join(ids, "transaction_id", "left_semi")
+    touched = sorted(set(_months_of(replaced_months)) | set(_months_of(batch)))
+    old = store.read_parts(STATE_TABLE, touched, STATE_SCHEMA)
+    merged = merge_batch(old, batch_raw, cfg)
+    return StoredMerge(touched, merged.state, merged)
+
+
 def initialize_tables(store: TableStore, raw: DataFrame, close: DataFrame | None = None,
                       cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """Build and publish the charge state, monthly premiums and (given the close) the
     reconciliation over ``raw``."""
     run = new_run_id()
-    state = store.write(run, STATE_TABLE, initial_state(raw, cfg))
-    staged = state.select(*finance.STAGED_CHARGE_COLUMNS)
+    state = initial_state(raw, cfg)
+    parts = _write_state(store, run, state, _months_of(state))
+    written = store.spark.read.schema(STATE_SCHEMA).parquet(*[p for p in parts.values() if p]) \
+        if any(parts.values()) else store.spark.createDataFrame([], STATE_SCHEMA)
+    staged = written.select(*finance.STAGED_CHARGE_COLUMNS)
     monthly = store.write(run, "monthly_premiums",
                           finance.monthly_premiums(finance.transaction_fact(finance.premium_ledger(staged), cfg)))
-    tables = {STATE_TABLE: state, "monthly_premiums": monthly}
+    tables = {"monthly_premiums": monthly}
     if close is not None:
         tables["premium_reconciliation"] = store.write(
             run, "premium_reconciliation", finance.premium_reconciliation(monthly, close, cfg))
-    store.commit(run, list(tables))
-    return tables
+    store.commit(run, list(tables), parts={STATE_TABLE: parts})
+    return {STATE_TABLE: store.read(STATE_TABLE, STATE_SCHEMA), **tables}
 
 
 def upsert_staged_charges(store: TableStore, batch_raw: DataFrame,
                           cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merge a batch into the stored charge state and publish it; returns staged rows."""
-    if store.current_path(STATE_TABLE) is None:
+    if not store.exists(STATE_TABLE):
         state = initialize_tables(store, batch_raw, None, cfg)[STATE_TABLE]
         return state.select(*finance.STAGED_CHARGE_COLUMNS)
     run = new_run_id()
-    merged = merge_batch(store.read(STATE_TABLE), batch_raw, cfg)
-    state = store.write(run, STATE_TABLE, merged.state)
-    store.commit(run, [STATE_TABLE])
-    return state.select(*finance.STAGED_CHARGE_COLUMNS)
+    stored = merge_into_store(store, batch_raw, cfg)
+    parts = _write_state(store, run, stored.content, stored.touched_parts)
+    store.commit(run, [], parts={STATE_TABLE: parts})
+    return store.read(STATE_TABLE, STATE_SCHEMA).select(*finance.STAGED_CHARGE_COLUMNS)
 
 
 def apply_charge_batch(store: TableStore, batch_raw: DataFrame, close: DataFrame | None = None,
@@ -149,19 +207,22 @@ def apply_charge_batch(store: TableStore, batch_raw: DataFrame, close: DataFrame
     published in one commit, so a failure leaves the previous versions current and a
     retry of the same batch gives the same tables.
     """
-    if store.current_path(STATE_TABLE) is None:
+    if not store.exists(STATE_TABLE):
         return initialize_tables(store, batch_raw, close, cfg)
     run = new_run_id()
-    merged = merge_batch(store.read(STATE_TABLE), batch_raw, cfg)
-    touched = touched_months(merged)
-    state = store.write(run, STATE_TABLE, merged.state)
+    stored = merge_into_store(store, batch_raw, cfg)
+    touched = touched_months(stored.merge)
+    parts = _write_state(store, run, stored.content, stored.touched_parts)
+    new_paths = [p for p in parts.values() if p]
+    content = store.spark.read.schema(STATE_SCHEMA).parquet(*new_paths) if new_paths \
+        else store.spark.createDataFrame([], STATE_SCHEMA)
     monthly = store.write(run, "monthly_premiums",
-                          refresh_monthly(store.read("monthly_premiums"), state, touched)
+                          refresh_monthly(store.read("monthly_premiums"), content, touched)
                           .orderBy("month", "party_name"))
-    tables = {STATE_TABLE: state, "monthly_premiums": monthly}
+    tables = {"monthly_premiums": monthly}
     if close is not None:
         tables["premium_reconciliation"] = store.write(
             run, "premium_reconciliation",
             refresh_reconciliation(store.read("premium_reconciliation"), monthly, close, touched, cfg))
-    store.commit(run, list(tables))
-    return tables
+    store.commit(run, list(tables), parts={STATE_TABLE: parts})
+    return {STATE_TABLE: store.read(STATE_TABLE, STATE_SCHEMA), **tables}

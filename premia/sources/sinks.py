@@ -7,6 +7,10 @@ all of them are written, appends one row per table to the commit log
 replaced in full (months that lost all rows disappear with the old version), a run
 that fails half-way leaves the previous tables current, and nothing is ever deleted;
 old versions stay until the operator's retention removes them.
+
+A table can also be kept in parts (one folder per value of a part column, such as a
+month): a run then rewrites only the parts it touches and commits one row per part,
+and readers take the latest committed version of every part.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("table_name", T.StringType(), False),
-    T.StructField("path", T.StringType(), False),
+    T.StructField("part", T.StringType(), True),      # NULL for a whole-table version
+    T.StructField("path", T.StringType(), True),      # NULL for a part left empty
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
@@ -92,31 +97,87 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, run_id: str, names: Sequence[str]) -> None:
-        """Publish this run's versions of ``names`` in one append to the commit log."""
+    def write_parts(self, run_id: str, name: str, df: DataFrame, part_col: str,
+                    touched: Sequence[str]) -> dict[str, str | None]:
+        """Write new versions of the parts ``touched`` (values of ``part_col``).
+
+        ``df`` holds the complete new content of exactly those parts. Returns, per
+        touched part, the folder of its new version, or None when it is now empty.
+        The part column itself is not stored in the files.
+        """
+        path = self.version_path(name, run_id)
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        written = set(self._subfolders(path))
+        prefix = f"{part_col}="
+        return {
+            part: f"{path}/{prefix}{part}" if f"{prefix}{part}" in written else None
+            for part in touched
+        }
+
+    def _subfolders(self, path: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+    def commit(self, run_id: str, names: Sequence[str],
+               parts: dict[str, dict[str, str | None]] | None = None) -> None:
+        """Publish this run's versions of ``names`` (and of table parts) in one append."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(run_id, n, self.version_path(n, run_id), now) for n in names]
+        rows = [(run_id, n, None, self.version_path(n, run_id), now) for n in names]
+        for table, versions in (parts or {}).items():
+            rows += [(run_id, table, part, path, now) for part, path in versions.items()]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path)
 
-    def current_path(self, name: str) -> str | None:
+    def _log(self, name: str) -> DataFrame | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         except Exception:
             return None
-        latest = (
-            log.where(F.col("table_name") == name)
-            .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
-            .select("path").first()
-        )
+        return log.where(F.col("table_name") == name)
+
+    def current_parts(self, name: str) -> dict[str, str]:
+        """Folder of the latest version of every non-empty part of ``name``."""
+        log = self._log(name)
+        if log is None:
+            return {}
+        latest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
+            F.max_by("path", "run_id").alias("path"))
+        return {r["part"]: r["path"] for r in latest.collect() if r["path"] is not None}
+
+    def current_path(self, name: str) -> str | None:
+        log = self._log(name)
+        if log is None:
+            return None
+        latest = log.where(F.col("part").isNull()).orderBy(F.col("run_id").desc()).select("path").first()
         return latest["path"] if latest else None
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version of ``name``."""
+    def exists(self, name: str) -> bool:
+        log = self._log(name)
+        return log is not None and log.limit(1).count() > 0
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The latest committed version of ``name`` (all parts of a table kept in parts)."""
         path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
-        return self.spark.read.parquet(path)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        parts = self.current_parts(name)
+        if parts:
+            return self.spark.read.parquet(*parts.values())
+        if schema is not None and self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
+
+    def read_parts(self, name: str, parts: Sequence[str], schema: T.StructType) -> DataFrame:
+        """Only the given parts of a table kept in parts (absent parts contribute nothing)."""
+        current = self.current_parts(name)
+        paths = [current[p] for p in parts if p in current]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -72,3 +72,22 @@ def test_stream_resumes_from_checkpoint_without_loss_or_double_counting(spark, s
     staged = store.read(incremental.STATE_TABLE).select(*finance.STAGED_CHARGE_COLUMNS)
     assert_same_frames(staged, jobs.staged_charges(spark, sf0001), "streamed staged charges")
     assert_same_frames(store.read("monthly_premiums"), jobs.monthly_premiums(spark, sf0001), "streamed monthly")
+
+
+def test_batch_rewrites_only_the_months_it_touches(spark, sf0001):
+    raw = jobs.raw_charges(spark, sf0001)
+    month = F.date_format("created_at", "yyyy-MM")
+    june = raw.where(month == "2025-06")
+    rest = raw.where((month != "2025-06") | F.col("created_at").isNull())
+    ids_elsewhere = rest.select("transaction_id").where(F.col("transaction_id").isNotNull())
+    june_only = june.join(ids_elsewhere, "transaction_id", "left_anti")
+    base = raw.join(june_only.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="premia-test-store-"))
+    incremental.initialize_tables(store, base)
+    before = store.current_parts(incremental.STATE_TABLE)
+    incremental.apply_charge_batch(store, june_only)
+    after = store.current_parts(incremental.STATE_TABLE)
+    changed = {part for part in after if before.get(part) != after[part]}
+    assert changed == {"2025-06"}
+    full = incremental.initial_state(base.unionByName(june_only))
+    assert_same_frames(store.read(incremental.STATE_TABLE), full, "state after one-month batch")
