@@ -2,7 +2,7 @@
 SELECT transaction_id,
        CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(DISTINCT (created_at, charged_party, premium_amount, premium_currency, status)) AS BIGINT) AS versions,
-       min(created_at) AS first_created_at,
-       max(created_at) AS last_created_at
+       timezone('UTC', min(created_at)) AS first_created_at,
+       timezone('UTC', max(created_at)) AS last_created_at
 FROM premium_charges WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1

@@ -2,10 +2,10 @@
 -- Sign-corrected, gross and net premium per staged charge, with UTC periods.
 SELECT transaction_id,
        created_at,
-       CAST(timezone('UTC', created_at) AS DATE) AS transaction_date,
-       strftime(CAST(timezone('UTC', created_at) AS DATE), '%Y-%m') AS year_month,
-       CAST(year(timezone('UTC', created_at)) AS BIGINT) AS transaction_year,
-       CAST(month(timezone('UTC', created_at)) AS BIGINT) AS transaction_month_num,
+       CAST(created_at AS DATE) AS transaction_date,
+       strftime(CAST(created_at AS DATE), '%Y-%m') AS year_month,
+       CAST(year(created_at) AS BIGINT) AS transaction_year,
+       CAST(month(created_at) AS BIGINT) AS transaction_month_num,
        charged_party AS party,
        premium_currency,
        status,

@@ -1,4 +1,5 @@
--- Newest row per transaction ID with cleaned text, mapped status and UTC/Berlin dates.
+-- Newest row per transaction ID with cleaned text, mapped status and UTC/Berlin dates;
+-- created_at becomes a plain timestamp holding UTC time.
 SELECT transaction_id, created_at, created_date_utc, created_date_berlin, charged_party,
        premium_amount, premium_currency, raw_status, status
 FROM (
@@ -11,7 +12,7 @@ FROM (
            ) AS version_rank
     FROM (
         SELECT transaction_id,
-               created_at,
+               timezone('UTC', created_at) AS created_at,
                CAST(timezone('UTC', created_at) AS DATE) AS created_date_utc,
                CAST(timezone('Europe/Berlin', created_at) AS DATE) AS created_date_berlin,
                lower(regexp_replace(charged_party, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS charged_party,
