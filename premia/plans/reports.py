@@ -205,7 +205,7 @@ def charge_quality_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
         raw.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
         .agg(F.count_if(F.col("count") > 1))
     )
-    repeated = raw.groupBy(*raw.columns).count().agg(F.sum(F.col("count") - 1))
+    repeated = repeated_row_count(raw)
     staged_counts = staged.agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(F.col("status") == "failed").alias("failed_charges"),
@@ -226,6 +226,21 @@ def charge_quality_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def repeated_row_count(df: DataFrame) -> DataFrame:
+    """One value: rows beyond the first copy of rows identical in every column.
+
+    Exact, in two steps. First only a 64-bit hash per row is shuffled, to find hash
+    values held by more than one row; then only the rows holding such a hash are
+    grouped on all their columns (a hash shared by different rows just costs a little
+    extra grouping). So wide text columns are shuffled only for actual candidates.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__row_hash")
+    hashed = df.select("*", row_hash)
+    shared = hashed.groupBy("__row_hash").count().where(F.col("count") > 1).select("__row_hash")
+    candidates = hashed.join(shared, "__row_hash", "left_semi").drop("__row_hash")
+    return candidates.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1))
+
+
 VERSION_COLUMNS = ("created_at", "charged_party", "premium_amount", "premium_currency", "status")
 
 

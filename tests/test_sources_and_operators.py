@@ -107,3 +107,10 @@ def test_attach_dimension_broadcast_or_shuffled(spark, limit):
     assert sorted((r.v, r.name) for r in joined.collect()) == [(1, "A"), (2, None), (3, None)]
     if limit:
         assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_counted_exactly(spark):
+    from premia.plans.reports import repeated_row_count
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"), (None, None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(repeated_row_count(df).scalar()).first()[0] == 1 + 2
