@@ -1,9 +1,10 @@
-"""Expansion of validity intervals into days, split by month first.
+"""Expansion of validity intervals into days, split into calendar pieces first.
 
 A contract covering N days becomes N rows. Spark sizes a stage from its input, so
 exploding straight into days would leave a few tasks holding all the output. The
-intervals are therefore cut into month pieces first (about N/30 rows), the pieces are
-shuffled, and each piece is exploded into its days inside the task that owns it.
+intervals are therefore cut into pieces first (calendar weeks or months, about N/7 or
+N/30 rows), the pieces are shuffled, and each piece is exploded into its days inside
+the task that owns it.
 """
 
 from __future__ import annotations
@@ -11,18 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PIECE_GRAINS = ("week", "month")
 
-def month_pieces(df: DataFrame, start: str, end: str, month_col: str = "piece_month") -> DataFrame:
-    """One row per interval and calendar month it touches; ``end`` >= ``start``."""
-    months = F.sequence(
-        F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month"), F.expr("INTERVAL 1 MONTH")
+
+def piece_start(day: Column, grain: str) -> Column:
+    """First day of the piece holding ``day`` (weeks start on Monday)."""
+    if grain not in PIECE_GRAINS:
+        raise ValueError(f"piece grain must be one of {PIECE_GRAINS}")
+    return F.trunc(day, grain)
+
+
+def piece_end(start: Column, grain: str) -> Column:
+    """Last day of the piece starting on ``start``."""
+    return F.date_add(start, 6) if grain == "week" else F.last_day(start)
+
+
+def month_pieces(df: DataFrame, start: str, end: str, piece_col: str = "piece", grain: str = "month") -> DataFrame:
+    """One row per interval and calendar piece it touches; ``end`` >= ``start``."""
+    pieces = F.sequence(
+        piece_start(F.col(start), grain), piece_start(F.col(end), grain), F.expr(f"INTERVAL 1 {grain.upper()}")
     )
-    return df.withColumn(month_col, F.explode(months))
+    return df.withColumn(piece_col, F.explode(pieces))
 
 
-def piece_days(start: Column, end: Column, month: Column) -> Column:
-    """The days of one month piece: from max(start, month) to min(end, month end)."""
-    return F.sequence(F.greatest(start, month), F.least(end, F.last_day(month)))
+def piece_days(start: Column, end: Column, piece: Column, grain: str = "month") -> Column:
+    """The days of one piece: from max(start, piece start) to min(end, piece end)."""
+    return F.sequence(F.greatest(start, piece), F.least(end, piece_end(piece, grain)))
 
 
 def expand_days(df: DataFrame, start: str, end: str, day_col: str) -> DataFrame:

@@ -10,7 +10,7 @@ from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import classify, dates as D, money as M
 from premia.functions.keys import surrogate_key
 from premia.functions.text import display_name, normalize_lower, trim_whitespace
-from premia.operators.intervals import month_pieces, piece_days
+from premia.operators.intervals import month_pieces, piece_days, piece_start
 from premia.plans.calendar import calendar_attributes
 from premia.sources.schemas import MONEY
 
@@ -96,46 +96,53 @@ RUNNING_ORDER = ["calendar_date", "product_group_key", "contract_start_date", "m
                  "contract_end_date", "acquisition_date"]
 
 
-def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+# Calendar pieces the running total is split into (see customer_daily_fact).
+RUNNING_TOTAL_PIECE = "week"
+
+
+def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG,
+                        piece_grain: str = RUNNING_TOTAL_PIECE) -> DataFrame:
     """One row per staged contract and covered day.
 
     daily_premium spreads the monthly premium over the days of each day's month; the
     full premium is acquired on the start day; accumulated_acquired_premium is the
     customer's running acquired total over their contract-days in RUNNING_ORDER.
 
-    The running total is split by (customer, month): a small per-customer window over
-    months gives the premium acquired before each month, and the day-level running sum
-    runs only within one customer-month. So a customer ID shared by a huge number of
-    contracts (mangled IDs collapse unrelated customers) is spread over its months
-    instead of forming one window partition.
+    The running total is split by (customer, calendar piece), a week by default: a
+    small per-customer window over pieces gives the premium acquired before each
+    piece (at most one row per piece, so bounded even for a customer ID shared by a
+    huge number of contracts), and the day-level running sum runs only within one
+    customer-piece. A customer holding a large share of all contracts is thereby
+    spread over as many tasks as the calendar has pieces, instead of forming one
+    window partition.
     """
     contracts = contract_intervals(staged, cfg)
-    pieces = month_pieces(contracts, "contract_start_date", "last_covered_day", "piece_month")
-    # An explicit partition count: the pieces are ~30 times smaller than the days they
-    # expand into, so letting adaptive execution size this shuffle from the pieces
+    pieces = month_pieces(contracts, "contract_start_date", "last_covered_day", "piece", piece_grain)
+    # An explicit partition count: the pieces are several times smaller than the days
+    # they expand into, so letting adaptive execution size this shuffle from the pieces
     # would leave a handful of tasks to expand and window every day.
     parallelism = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.repartition(parallelism, "user_id", "piece_month")
+    pieces = pieces.repartition(parallelism, "user_id", "piece")
 
-    starts_in_piece = F.trunc(F.col("contract_start_date"), "month") == F.col("piece_month")
-    per_month = pieces.groupBy("user_id", "piece_month").agg(
-        F.sum(F.when(starts_in_piece, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_in_month")
+    starts_in_piece = piece_start(F.col("contract_start_date"), piece_grain) == F.col("piece")
+    per_piece = pieces.groupBy("user_id", "piece").agg(
+        F.sum(F.when(starts_in_piece, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_in_piece")
     )
-    before = Window.partitionBy("user_id").orderBy("piece_month").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_month.select(
-        "user_id", "piece_month",
-        F.coalesce(F.sum("acquired_in_month").over(before), M.zero()).alias("acquired_before_month"),
+    before = Window.partitionBy("user_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_piece.select(
+        "user_id", "piece",
+        F.coalesce(F.sum("acquired_in_piece").over(before), M.zero()).alias("acquired_before_piece"),
     )
-    joined = pieces.join(offsets, ["user_id", "piece_month"], "inner")
+    joined = pieces.join(offsets, ["user_id", "piece"], "inner")
 
     day = F.col("calendar_date")
     days = joined.withColumn(
         "calendar_date",
-        F.explode(piece_days(F.col("contract_start_date"), F.col("last_covered_day"), F.col("piece_month"))),
+        F.explode(piece_days(F.col("contract_start_date"), F.col("last_covered_day"), F.col("piece"), piece_grain)),
     )
     acquired = F.when(day == F.col("contract_start_date"), F.col("monthly_premium")).otherwise(M.zero())
     running = (
-        Window.partitionBy("user_id", "piece_month")
+        Window.partitionBy("user_id", "piece")
         .orderBy(*[F.col(c).asc_nulls_first() for c in RUNNING_ORDER])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -150,7 +157,7 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
         M.prorate_daily(F.col("monthly_premium"), day).alias("daily_premium"),
         F.lit(1).cast("bigint").alias("active_contract_count"),
         F.col("acquired_premium"),
-        M.money(F.col("acquired_before_month") + F.sum("acquired_premium").over(running))
+        M.money(F.col("acquired_before_piece") + F.sum("acquired_premium").over(running))
         .alias("accumulated_acquired_premium"),
         F.col("acquisition_date"),
         F.col("contract_start_date"),

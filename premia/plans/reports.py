@@ -396,7 +396,7 @@ def overlapping_contracts(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONF
         .groupBy("user_id", "product_group", "started_at", "s", "e")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pieces = month_pieces(values, "s", "e", "m")
+    pieces = month_pieces(values, "s", "e", "m", "month")
     a, b = pieces.alias("a"), pieces.alias("b")
     order_a = F.struct(F.col("a.started_at"), F.col("a.s"), F.col("a.e"))
     order_b = F.struct(F.col("b.started_at"), F.col("b.s"), F.col("b.e"))

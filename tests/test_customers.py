@@ -86,10 +86,25 @@ def brute_force_running_total(fact):
     return fact.withColumn("accumulated_acquired_premium", F.sum("acquired_premium").over(w).cast("decimal(38,9)"))
 
 
-def test_split_running_total_equals_plain_window(spark, sf001):
-    """The month-split running total equals one window over each customer's days."""
-    fact = without(jobs.daily_fact(spark, sf001), "loaded_at")
-    assert_same_frames(fact, brute_force_running_total(fact), "running total")
+@pytest.mark.parametrize("grain", ["week", "month"])
+def test_split_running_total_equals_plain_window(spark, sf001, grain):
+    """The piece-split running total equals one window over each customer's days."""
+    staged = jobs.staged_contracts(spark, sf001)
+    fact = without(customers.customer_daily_fact(staged, piece_grain=grain), "loaded_at")
+    assert_same_frames(fact, brute_force_running_total(fact), f"running total by {grain}")
+
+
+def test_one_customer_holding_most_contracts(spark):
+    """A single customer ID shared by many long, overlapping contracts (made-up rows)."""
+    rows = [("hot", group, f"{5 + i % 7}.{i % 100:02d}", "2023-12-01 00:00:00",
+             f"2024-{1 + i % 12:02d}-{1 + i % 28:02d} 00:00:00", None if i % 3 else "2025-06-30 00:00:00")
+            for i in range(60) for group in ("dog", "cat")]
+    rows += [("cold", "dog", "9.00", "2024-01-01 00:00:00", "2024-03-01 00:00:00", None)]
+    cfg = ReportingConfig(as_of=dt.date(2025, 12, 31))
+    staged = customers.stage_contracts(contract_rows(spark, rows), cfg)
+    fact = without(customers.customer_daily_fact(staged, cfg), "loaded_at")
+    assert fact.count() > 50_000
+    assert_same_frames(fact, brute_force_running_total(fact), "hot customer")
 
 
 def test_repeated_and_overlapping_contracts(spark):
