@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
-from premia.plans import calendar, customers, finance
+from premia.plans import calendar, customers, finance, quality
 from premia.sources.sinks import TableStore, new_run_id
 
 FINANCE_TABLES = ("stage_charges", "premium_ledger", "party_dimension", "transaction_fact",
@@ -128,8 +128,6 @@ def nightly_build(spark: SparkSession, charges: DataFrame, contracts: DataFrame,
     table. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
     status 'error' (warnings pass), after everything is written.
     """
-    from premia.plans import quality
-
     run = new_run_id()
     close_load = load_accounting_close(close, store, run, commit=False)
     fin = build_finance_reporting(charges, close_load.table, store, cfg, run, commit=False)
