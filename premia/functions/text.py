@@ -42,18 +42,28 @@ def normalize_upper(col: Column) -> Column:
 _AFTER_SEPARATOR = r"(?<=[^\p{L}\p{N}])"
 
 
+# Text whose only separators are plain spaces; Spark's own initcap handles it exactly.
+_SPACE_SEPARATED = r"^[\p{L}\p{N} ]*$"
+
+
 def initcap_words(col: Column) -> Column:
     """Upper-case the first character of every word and lower-case the rest.
 
     Words are separated by white space or by any character that is neither a letter
     nor a digit, so ``'o-neil.re'`` becomes ``'O-Neil.Re'`` (Spark's ``initcap``
-    only starts words after a space).
+    only starts words after a space). Text separated by spaces alone takes Spark's
+    code-generated ``initcap``; only other text goes through the split-and-join path,
+    whose lambda is evaluated outside code generation.
     """
     pieces = F.split(F.lower(col), _AFTER_SEPARATOR, -1)
     capped = F.transform(
         pieces, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))
     )
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.array_join(capped, ""))
+    return (
+        F.when(col.isNull(), F.lit(None))
+        .when(col.rlike(_SPACE_SEPARATED), F.initcap(col))
+        .otherwise(F.array_join(capped, ""))
+    )
 
 
 def display_name(col: Column, underscores_to_spaces: bool = False) -> Column:
