@@ -51,6 +51,7 @@ def test_rerun_replaces_tables_and_bad_input_keeps_them(spark, store):
     builds.build_customer_reporting(spark, readers.parse_contract_export(second), store, cfg)
     assert store.read("customer_daily_fact").count() == 2
     assert store.read("stage_contracts").count() == 1
+    # A deliberately malformed time text.
     broken = text_contracts(spark, [("2024-01-01", "1/2/2024 0:00", None, "u9", Decimal("5"), "dog")])
     with pytest.raises(Exception):
         builds.build_customer_reporting(spark, readers.parse_contract_export(broken), store, cfg)

@@ -44,6 +44,7 @@ def contract_rows(spark, rows):
     return spark.createDataFrame(data, CONTRACT_EXPORT)
 
 
+# Made-up contracts for the test, including rejected and inverted ones.
 HAND_CONTRACTS = [
     ("a", "dog", "31.00", "2024-01-29 00:00:00", "2024-01-30 00:00:00", None),
     ("a", " Dental", "62.00", "2024-01-30 00:00:00", "2024-01-31 00:00:00", "2024-02-01 00:00:00"),
@@ -108,6 +109,7 @@ def test_one_customer_holding_most_contracts(spark):
 
 
 def test_repeated_and_overlapping_contracts(spark):
+    # Made-up contracts for the test.
     rows = [
         ("u", "dog", "10.00", "2024-03-01 00:00:00", "2024-03-30 00:00:00", "2024-04-02 00:00:00"),
         ("u", "dog", "10.00", "2024-03-01 00:00:00", "2024-03-30 00:00:00", "2024-04-02 00:00:00"),

@@ -50,6 +50,7 @@ def charges(spark, rows):
     return spark.createDataFrame(data, PREMIUM_CHARGES)
 
 
+# Made-up charges for the test, covering resends, sign errors, refunds and NULLs.
 HAND_ROWS = [
     ("t1", "2025-06-10 09:00:00", "nordre", "10.00", "EUR", "processed"),
     ("t1", "2025-06-11 09:00:00", " NordRe", "12.00", "eur", " Process"),
@@ -96,6 +97,7 @@ def test_hand_worked_monthly_and_reconciliation(spark):
 
 
 def test_dedup_tie_is_deterministic_and_null_time_is_oldest(spark):
+    # Made-up charges for the test.
     rows = [
         ("a", "2025-01-01 10:00:00", "p", "1.00", "EUR", "processed"),
         ("a", "2025-01-01 10:00:00", "p", "2.00", "EUR", "processed"),

@@ -36,6 +36,7 @@ def test_contract_csv_round_trip(spark):
 def test_contract_csv_with_malformed_time_fails(spark):
     folder = tempfile.mkdtemp(prefix="premia-test-csv-")
     path = os.path.join(folder, "contracts.csv")
+    # A made-up export row whose time text is deliberately malformed.
     with open(path, "w") as f:
         f.write("acquisition_date,started_at,churned_at,user_id,premium,product_group\n")
         f.write("2025-07-01,7/2/2025 0:00,,u,1.00,dog\n")
@@ -46,6 +47,7 @@ def test_contract_csv_with_malformed_time_fails(spark):
 def test_closing_csv_keeps_text_month_and_decimal_premium(spark):
     folder = tempfile.mkdtemp(prefix="premia-test-csv-")
     path = os.path.join(folder, "close.csv")
+    # Made-up closing figures for the test.
     with open(path, "w") as f:
         f.write("party,month,premium\n nordre ,2025-06,17.00\nurbandigital,2025-06,\n")
     rows = readers.read_closing_csv(spark, path).orderBy("month", "party").collect()
@@ -60,7 +62,7 @@ def test_publish_view_exposes_rows_to_sql(spark):
 
 
 def test_text_functions(spark):
-    # Made-up keys, with a no-break space and a tab around them.
+    # Made-up keys, one padded with a space and a tab.
     df = spark.createDataFrame([(" blue_harbor\t",), ("o-neil.re",), (None,)], "k string")
     rows = df.select(
         trim_whitespace(F.col("k")).alias("t"),
