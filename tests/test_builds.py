@@ -112,3 +112,12 @@ def test_daily_fact_survives_repartitioning(spark, sf0001):
     a = without_load_time(customers.customer_daily_fact(staged))
     b = without_load_time(customers.customer_daily_fact(staged.repartition(7).orderBy(F.rand(3))))
     assert_same_frames(a, b, "repartitioned input")
+
+
+def test_command_line_runs(spark, sf0001):
+    from premia.__main__ import main
+    root = tempfile.mkdtemp(prefix="premia-test-cli-")
+    assert main(["finance", "--input", sf0001, "--tables", root]) == 0
+    assert TableStore(spark, root).read("premium_reconciliation").count() > 0
+    assert main(["nightly", "--input", sf0001, "--tables", root]) == 1
+    assert TableStore(spark, root).read("quality_report").count() == 44
