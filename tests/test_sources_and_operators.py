@@ -116,3 +116,41 @@ def test_repeated_rows_counted_exactly(spark):
     rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"), (None, None)]
     df = spark.createDataFrame(rows, "x string, y string")
     assert df.select(repeated_row_count(df).scalar()).first()[0] == 1 + 2
+
+
+def test_dense_cumulative_per_customer_matches_brute_force(spark):
+    from premia.operators.cumulative import dense_cumulative
+
+    # Made-up daily values: many customer groups, a NULL group, quiet days, and groups
+    # whose data ends before the overall last day (their total must carry forward).
+    start = dt.date(2025, 1, 1)
+    rows = []
+    for c in range(40):
+        for k in range(0, 30, 1 + c % 4):
+            if (c + k) % 5:
+                rows.append((f"c{c}", start + dt.timedelta(days=c % 7 + k), Decimal(c * 100 + k) / 100))
+    rows.append((None, start + dt.timedelta(days=3), Decimal("1.25")))
+    rows.append((None, start + dt.timedelta(days=9), Decimal("-0.50")))
+    daily = spark.createDataFrame(rows, "customer string, day date, v decimal(38,9)")
+    got = dense_cumulative(daily, ["customer"], "day", "v", "total")
+    # Only the day bounds may meet in one task, and they arrive as one partial row per
+    # task; no per-group row may be gathered there.
+    lines = got._jdf.queryExecution().executedPlan().toString().splitlines()
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            assert "partial_min" in lines[i + 1], "\n".join(lines)
+
+    last = max(r[1] for r in rows)
+    by_group = {}
+    for customer, day, v in rows:
+        by_group.setdefault(customer, {})[day] = v
+    want = set()
+    for customer, values in by_group.items():
+        total, day = Decimal(0), min(values)
+        while day <= last:
+            total += values.get(day, Decimal(0))
+            want.add((customer, day, total))
+            day += dt.timedelta(days=1)
+    have = {(r.customer, r.day, r.total) for r in got.collect()}
+    assert got.count() == len(want)
+    assert have == want
