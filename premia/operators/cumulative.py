@@ -17,19 +17,17 @@ def dense_cumulative(daily: DataFrame, groups: Sequence[str], day: str, value: s
     ``daily`` must already hold one row per group and day (aggregate first). Each group
     runs from its own first day to the last day of the whole input. The per-group
     spans (one row per group) are checkpointed to the session's checkpoint folder, so
-    the aggregated input is computed once for them although two branches read them:
-    the day bounds, which span a table of at most one row per calendar day, made dense
-    and broadcast; and each group's spine, the days on or after the group's first day.
-    No step gathers the groups into one task, which matters when groups are customers.
-    The running window then sees at most one row per group and day.
+    the aggregated input is computed once for them; the overall last day is a scalar
+    subquery over the checkpointed spans, evaluated once and passed to every task as a
+    value, and each group's days are generated from its own span. No step gathers the
+    groups into one task, which matters when groups are customers. The running window
+    then sees at most one row per group and day.
     """
     groups = list(groups)
     checkpoint_root(daily.sparkSession)
     spans = daily.groupBy(*groups).agg(F.min(day).alias("__first"), F.max(day).alias("__last")).checkpoint()
-    calendar = spans.agg(F.min("__first").alias("__lo"), F.max("__last").alias("__hi")).select(
-        F.explode(F.sequence("__lo", "__hi")).alias(day)
-    )
-    spine = spans.join(F.broadcast(calendar), F.col(day) >= F.col("__first"), "inner").select(*groups, day)
+    end = spans.agg(F.max("__last")).scalar()
+    spine = spans.select(*groups, F.explode(F.sequence(F.col("__first"), end)).alias(day))
     values = daily.select(
         *[F.col(g).alias(f"__v_{i}") for i, g in enumerate(groups)],
         F.col(day).alias("__v_day"), F.col(value).alias("__value"),

@@ -133,12 +133,12 @@ def test_dense_cumulative_per_customer_matches_brute_force(spark):
     rows.append((None, start + dt.timedelta(days=9), Decimal("-0.50")))
     daily = spark.createDataFrame(rows, "customer string, day date, v decimal(38,9)")
     got = dense_cumulative(daily, ["customer"], "day", "v", "total")
-    # Only the day bounds may meet in one task, and they arrive as one partial row per
+    # Only the overall last day may meet in one task, arriving as one partial row per
     # task; no per-group row may be gathered there.
     lines = got._jdf.queryExecution().executedPlan().toString().splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "partial_min" in lines[i + 1], "\n".join(lines)
+            assert "partial_max" in lines[i + 1], "\n".join(lines)
 
     last = max(r[1] for r in rows)
     by_group = {}
