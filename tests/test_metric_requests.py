@@ -51,6 +51,27 @@ def test_cumulative_reported_on_last_day(schema):
     assert_same_frames(got, want, "cumulative on last day")
 
 
+
+def test_cumulative_by_customer_and_day(schema):
+    # Every customer's running acquired total from their first day to the last day of
+    # the fact, quiet days carried forward; one group per customer.
+    got = metrics.query_metrics(schema, ["cumulative_acquired_premium"], ["customer"], grain="day")
+    fact = schema.customers_daily
+    daily = fact.groupBy(F.col("user_id").alias("u"), F.col("calendar_date").alias("d")).agg(
+        F.sum("acquired_premium").alias("a"))
+    hi = fact.agg(F.max("calendar_date")).first()[0]
+    days = fact.groupBy("user_id").agg(F.min("calendar_date").alias("lo")).select(
+        "user_id", F.explode(F.sequence("lo", F.lit(hi))).alias("metric_time"))
+    joined = days.join(daily, (days.user_id.eqNullSafe(daily.u)) & (days.metric_time == daily.d), "left")
+    want = joined.select(
+        "metric_time", F.col("user_id").alias("customer"),
+        F.sum(F.coalesce("a", F.lit(0))).over(
+            Window.partitionBy("user_id").orderBy("metric_time")
+        ).cast("decimal(38,9)").alias("cumulative_acquired_premium"),
+    )
+    assert_same_frames(got.select("metric_time", "customer", "cumulative_acquired_premium"), want,
+                       "cumulative by customer and day")
+
 def test_drill_across_on_weekend_flag(schema):
     got = metrics.query_metrics(schema, ["total_gross_premium", "active_contracts"], ["date__is_weekend"])
     finance = metrics.query_metrics(schema, ["total_gross_premium"], ["date__is_weekend"])
