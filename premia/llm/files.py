@@ -6,7 +6,7 @@ import os
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from premia.session import checkpoint_root
 
@@ -16,6 +16,17 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+def store(table: DataFrame, kind: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back.
+
+    Like ``checkpoint()``, this cuts the lineage, so that a lost executor costs no earlier step. The
+    plan starts afresh too, which keeps planning short in loops.
+    """
+    path = run_folder(table.sparkSession, kind)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as a URI or a local path."""
     return fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri)

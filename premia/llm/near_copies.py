@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia.llm.components import connected_components
+from premia.llm.files import store
 from premia.llm.words import mix, slices, split_words, windows
-from premia.session import checkpoint_root
 
 TILE_SHINGLES = 8_000_000
 
@@ -132,7 +132,7 @@ def _candidate_links(groups: DataFrame, percent: int) -> DataFrame:
             .where("n_head - n_shared + turn <= tries"))
     width = -math.log(percent / 100) * (1 + 1e-9)
     band = F.floor(F.log(count) / width) if width else count
-    near = rare.select("group", "shingle", F.explode(F.array(band, band + 1)).alias("band")).checkpoint()
+    near = store(rare.select("group", "shingle", F.explode(F.array(band, band + 1)).alias("band")), "postings")
     hubs = near.groupBy("shingle", "band").agg(F.min("group").alias("hub"), F.count("*").alias("n")).where("n > 1")
     return near.join(hubs, ["shingle", "band"]).where("group <> hub").select(F.col("group").alias("a"), F.col("hub").alias("b")).distinct()
 
@@ -164,17 +164,17 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, tile
     white space link with nothing, equal ones included. A NULL document id stays apart, with a
     NULL component. Rows that repeat an id are compared by their own texts.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     key = ["print_a", "print_b"]
-    signed = _signatures(docs, size, percent).withColumn("prefix", F.xxhash64("head", "n_shingles")).checkpoint()
+    signed = _signatures(docs, size, percent).withColumn("prefix", F.xxhash64("head", "n_shingles"))
+    signed = store(signed, "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     groups = filled.groupBy("prefix", "n_shingles").agg(F.min("doc_id").alias("group"), F.min_by("head", "doc_id").alias("head"))
-    classes = filled.groupBy(*key, "n_shingles", "prefix").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    classes = store(filled.groupBy(*key, "n_shingles", "prefix").agg(F.min("doc_id").alias("first_id")), "classes")
     clusters = connected_components(_candidate_links(groups, percent))
 
     named = classes.join(groups.drop("head"), ["prefix", "n_shingles"]).join(clusters, F.col("group") == F.col("node"), "left")
-    named = named.select(*key, "first_id", "n_shingles", F.coalesce("component", "group").alias("cluster")).checkpoint()
+    named = store(named.select(*key, "first_id", "n_shingles", F.coalesce("component", "group").alias("cluster")), "clusters")
     totals = named.groupBy("cluster").agg(F.count("*").alias("n_classes"), F.sum("n_shingles").alias("n_all")).where("n_classes > 1")
     tiles = F.ceil(F.col("n_all") / tile_shingles)
     members = named.join(totals, "cluster").select(
@@ -183,7 +183,7 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 80, tile
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("tiles") - 1, F.lit(0))))
     members = members.withColumn("other", other).select(
         *key, "doc_id", F.struct("cluster", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")).alias("block"))
-    found = _search(members.join(docs, "doc_id"), size, percent).where("print_a <> to_a or print_b <> to_b").checkpoint()
+    found = _search(members.join(docs, "doc_id"), size, percent).where("print_a <> to_a or print_b <> to_b")
 
     ids = classes.select(*key, "first_id")
     links = (found.join(ids, key).withColumnRenamed("first_id", "a").drop(*key)
