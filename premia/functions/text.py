@@ -16,6 +16,10 @@ UNICODE_WHITESPACE = (
 )
 
 
+# Letters that Unicode upper-cases to more than one character.
+LONGER_IN_UPPER_CASE = "".join(chr(c) for c in range(0x80, 0x10000) if len(chr(c).upper()) > 1)
+
+
 def trim_whitespace(col: Column) -> Column:
     """Strip Unicode white space at both ends (``F.trim`` strips spaces only)."""
     return F.btrim(col, F.lit(UNICODE_WHITESPACE))
@@ -27,14 +31,31 @@ def blank_to_null(col: Column) -> Column:
     return F.when(trimmed == F.lit(""), F.lit(None)).otherwise(trimmed)
 
 
+def lower_letters(col: Column) -> Column:
+    """Lower-case each character by itself.
+
+    Spark's ``lower`` looks at whole words: a capital sigma at a word's end becomes a final
+    sigma, and a dotted capital I becomes two characters.
+    """
+    return F.lower(F.translate(col, "\u03a3\u0130", "\u03c3i"))
+
+
+def upper_letters(col: Column) -> Column:
+    """Upper-case each character by itself; those whose upper case is longer, like sharp s, stay."""
+    kept = F.regexp_extract_all(col, F.lit(f"[{LONGER_IN_UPPER_CASE}]"), F.lit(0))
+    between = F.transform(F.split(col, f"[{LONGER_IN_UPPER_CASE}]", -1), F.upper)
+    whole = F.array_join(F.zip_with(between, F.array_append(kept, F.lit("")), lambda a, b: F.concat(a, b)), "")
+    return F.when(F.rlike(col, F.lit(f"[{LONGER_IN_UPPER_CASE}]")), whole).otherwise(F.upper(col))
+
+
 def normalize_lower(col: Column) -> Column:
     """Trimmed and lower-cased (per character), as keys are compared."""
-    return F.lower(trim_whitespace(col))
+    return lower_letters(trim_whitespace(col))
 
 
 def normalize_upper(col: Column) -> Column:
     """Trimmed and upper-cased, as currency codes are stored."""
-    return F.upper(trim_whitespace(col))
+    return upper_letters(trim_whitespace(col))
 
 
 # A word boundary: the position right after a character that is neither a letter nor
@@ -55,7 +76,7 @@ def initcap_words(col: Column) -> Column:
     code-generated ``initcap``; only other text goes through the split-and-join path,
     whose lambda is evaluated outside code generation.
     """
-    pieces = F.split(F.lower(col), _AFTER_SEPARATOR, -1)
+    pieces = F.split(lower_letters(col), _AFTER_SEPARATOR, -1)
     capped = F.transform(
         pieces, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))
     )

@@ -86,6 +86,12 @@ def product_groups(spark: SparkSession, data_dir: str, cfg: ReportingConfig | No
     return customers.product_group_dimension(staged_contracts(spark, data_dir, cfg), cfg)
 
 
+def contract_days(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    """The daily fact without its running total, for reports that don't use it."""
+    cfg = cfg or ReportingConfig()
+    return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg, running_total=False)
+
+
 def daily_fact(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
     cfg = cfg or ReportingConfig()
     return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg)
@@ -98,7 +104,7 @@ def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None)
 
 def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
     cfg = cfg or ReportingConfig()
-    return customers.contract_exposure_by_group_month(daily_fact(spark, data_dir, cfg))
+    return customers.contract_exposure_by_group_month(contract_days(spark, data_dir, cfg))
 
 
 # ---------------------------------------------------------------- metric layer
@@ -106,7 +112,7 @@ def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingCo
 def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> metrics.StarSchema:
     cfg = cfg or ReportingConfig()
     return metrics.StarSchema(transactions=transactions(spark, data_dir, cfg),
-                              customers_daily=daily_fact(spark, data_dir, cfg))
+                              customers_daily=contract_days(spark, data_dir, cfg))
 
 
 def _metric_query(metric_names, group_by=(), grain=None):
@@ -244,7 +250,7 @@ def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig |
     fact = finance.transaction_fact(ledger_df, cfg)
     monthly = finance.monthly_premiums(fact, sort=False)
     contracts_staged = customers.stage_contracts(raw_contracts(spark, data_dir), cfg)
-    daily = customers.customer_daily_fact(contracts_staged, cfg)
+    daily = customers.customer_daily_fact(contracts_staged, cfg, running_total=False)
     dates = calendar.date_dimension(spark, cfg)
     return {
         "premium_charges": charges,
@@ -290,7 +296,7 @@ def check_relationships(spark, data_dir, cfg=None):
 
 def check_daily_grain(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
-    return quality.check_daily_grain(daily_fact(spark, data_dir, cfg))
+    return quality.check_daily_grain(contract_days(spark, data_dir, cfg))
 
 
 def check_gross_non_negative(spark, data_dir, cfg=None):
@@ -448,7 +454,7 @@ def contract_anomalies(spark, data_dir, cfg=None):
 
 def contract_days_outside_calendar(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
-    return reports.contract_days_outside_calendar(daily_fact(spark, data_dir, cfg))
+    return reports.contract_days_outside_calendar(contract_days(spark, data_dir, cfg))
 
 
 def overlapping_contracts(spark, data_dir, cfg=None):
@@ -460,7 +466,7 @@ def overlapping_contracts(spark, data_dir, cfg=None):
 
 def approx_active_customers_by_month(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
-    return estimates.approx_active_customers_by_month(daily_fact(spark, data_dir, cfg))
+    return estimates.approx_active_customers_by_month(contract_days(spark, data_dir, cfg))
 
 
 def approx_charge_amount_quantiles_by_party(spark, data_dir, cfg=None):
@@ -488,4 +494,4 @@ def reconciliation_by_month(spark, data_dir, cfg=None):
 def inforce_contracts_month_end(spark, data_dir, cfg=None):
     """Contracts, customers and monthly premium in force at each month end."""
     cfg = cfg or ReportingConfig()
-    return reports.inforce_contracts_month_end(daily_fact(spark, data_dir, cfg), cfg)
+    return reports.inforce_contracts_month_end(contract_days(spark, data_dir, cfg), cfg)

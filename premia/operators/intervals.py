@@ -38,8 +38,3 @@ def month_pieces(df: DataFrame, start: str, end: str, piece_col: str = "piece",
 def piece_days(start: Column, end: Column, piece: Column, grain: str = "month") -> Column:
     """The days of one piece: from max(start, piece start) to min(end, piece end)."""
     return F.sequence(F.greatest(start, piece), F.least(end, piece_end(piece, grain)))
-
-
-def expand_days(df: DataFrame, start: str, end: str, day_col: str) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive (``end`` >= ``start``)."""
-    return df.withColumn(day_col, F.explode(F.sequence(F.col(start), F.col(end))))

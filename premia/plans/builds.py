@@ -56,7 +56,7 @@ def build_customer_reporting(spark: SparkSession, contracts: DataFrame, store: T
     fact = store.write(run, "customer_daily_fact", customers.customer_daily_fact(staged, cfg),
                        cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
     kpis = store.write(run, "customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS,
-                       split_by=DAY_KEY, presorted=True)
+                       split_by=DAY_KEY)
     if commit:
         store.commit(run, CUSTOMER_TABLES)
     return {"stage_contracts": staged, "product_group_dimension": groups, "date_dimension": dates,
@@ -125,7 +125,7 @@ def nightly_build(spark: SparkSession, charges: DataFrame, contracts: DataFrame,
     """Load the close, build and publish finance and customer tables, then check them.
 
     Every check runs over the tables just written. The report is written as its own
-    table. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
+    table, and the run is stored as failed or succeeded. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
     status 'error' (warnings pass), after everything is written.
     """
     run = new_run_id()
@@ -134,9 +134,10 @@ def nightly_build(spark: SparkSession, charges: DataFrame, contracts: DataFrame,
     cust = build_customer_reporting(spark, contracts, store, cfg, run, commit=False)
     tables = {**fin, **cust, "premium_charges": charges, "accounting_close": close_load.table}
     report = store.write(run, "quality_report", quality.quality_report(tables))
-    store.commit(run, ["accounting_close", *FINANCE_TABLES, *CUSTOMER_TABLES, "quality_report"])
-    failed = [r["check_name"] for r in report.where(F.col("status") == "error").select("check_name").collect()]
+    failed = sorted(r["check_name"] for r in report.where(F.col("status") == "error").select("check_name").collect())
+    store.commit(run, ["accounting_close", *FINANCE_TABLES, *CUSTOMER_TABLES, "quality_report"],
+                 status="failed" if failed else "succeeded")
     result = NightlyResult(report.orderBy("check_name"), failed)
     if fail_on_error and failed:
-        raise NightlyBuildFailed(f"{len(failed)} error-level checks failed: {', '.join(sorted(failed)[:10])}")
+        raise NightlyBuildFailed(f"{len(failed)} error-level checks failed: {', '.join(failed)}")
     return result

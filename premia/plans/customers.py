@@ -100,10 +100,36 @@ RUNNING_ORDER = ["calendar_date", "product_group_key", "contract_start_date", "m
 RUNNING_TOTAL_PIECE = "week"
 
 
+def _with_earlier_acquired(pieces: DataFrame, piece_grain: str) -> DataFrame:
+    """Add the premium that each customer acquired before the piece.
+
+    Both sides grow with the contracts, though their size is underestimated because they come
+    from expanded rows, so the join must not be broadcast.
+    """
+    # An explicit partition count: the pieces are several times smaller than the days
+    # they expand into, so letting adaptive execution size this shuffle from the pieces
+    # would leave a handful of tasks to expand and window every day.
+    parallelism = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(parallelism, "user_id", "piece")
+    starts_in_piece = piece_start(F.col("contract_start_date"), piece_grain) == F.col("piece")
+    per_piece = pieces.groupBy("user_id", "piece").agg(
+        F.sum(F.when(starts_in_piece, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_in_piece")
+    )
+    before = Window.partitionBy("user_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_piece.select(
+        "user_id", "piece",
+        F.coalesce(F.sum("acquired_in_piece").over(before), M.zero()).alias("acquired_before_piece"),
+    )
+    return pieces.join(offsets.hint("merge"), ["user_id", "piece"], "inner")
+
+
 def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG,
-                        piece_grain: str = RUNNING_TOTAL_PIECE) -> DataFrame:
+                        piece_grain: str = RUNNING_TOTAL_PIECE, running_total: bool = True) -> DataFrame:
     """One row per staged contract and covered day.
 
+    Without ``running_total`` the column accumulated_acquired_premium is left out, and with it
+    every shuffle: each contract expands into its days where it is read.
+
     daily_premium spreads the monthly premium over the days of each day's month; the
     full premium is acquired on the start day; accumulated_acquired_premium is the
     customer's running acquired total over their contract-days in RUNNING_ORDER.
@@ -118,22 +144,7 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
     """
     contracts = contract_intervals(staged, cfg)
     pieces = month_pieces(contracts, "contract_start_date", "last_covered_day", "piece", piece_grain)
-    # An explicit partition count: the pieces are several times smaller than the days
-    # they expand into, so letting adaptive execution size this shuffle from the pieces
-    # would leave a handful of tasks to expand and window every day.
-    parallelism = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.repartition(parallelism, "user_id", "piece")
-
-    starts_in_piece = piece_start(F.col("contract_start_date"), piece_grain) == F.col("piece")
-    per_piece = pieces.groupBy("user_id", "piece").agg(
-        F.sum(F.when(starts_in_piece, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_in_piece")
-    )
-    before = Window.partitionBy("user_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_piece.select(
-        "user_id", "piece",
-        F.coalesce(F.sum("acquired_in_piece").over(before), M.zero()).alias("acquired_before_piece"),
-    )
-    joined = pieces.join(offsets, ["user_id", "piece"], "inner")
+    joined = _with_earlier_acquired(pieces, piece_grain) if running_total else pieces
 
     day = F.col("calendar_date")
     days = joined.withColumn(
@@ -147,6 +158,8 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     with_acquired = days.withColumn("acquired_premium", M.money(acquired))
+    accumulated = [M.money(F.col("acquired_before_piece") + F.sum("acquired_premium").over(running))
+                   .alias("accumulated_acquired_premium")] if running_total else []
     return with_acquired.select(
         D.calendar_date_key(day, cfg.calendar_start, cfg.calendar_end).alias("date_key"),
         surrogate_key(F.col("product_group_key")).alias("product_group_id"),
@@ -157,8 +170,7 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
         M.prorate_daily(F.col("monthly_premium"), day).alias("daily_premium"),
         F.lit(1).cast("bigint").alias("active_contract_count"),
         F.col("acquired_premium"),
-        M.money(F.col("acquired_before_piece") + F.sum("acquired_premium").over(running))
-        .alias("accumulated_acquired_premium"),
+        *accumulated,
         F.col("acquisition_date"),
         F.col("contract_start_date"),
         F.col("contract_end_date"),

@@ -187,15 +187,11 @@ def initialize_tables(store: TableStore, raw: DataFrame, close: DataFrame | None
 
 def upsert_staged_charges(store: TableStore, batch_raw: DataFrame,
                           cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Merge a batch into the stored charge state and publish it; returns staged rows."""
-    if not store.exists(STATE_TABLE):
-        state = initialize_tables(store, batch_raw, None, cfg)[STATE_TABLE]
-        return state.select(*finance.STAGED_CHARGE_COLUMNS)
-    run = new_run_id()
-    stored = merge_into_store(store, batch_raw, cfg)
-    parts = _write_state(store, run, stored.content, stored.touched_parts)
-    store.commit(run, [], parts={STATE_TABLE: parts})
-    return store.read(STATE_TABLE, STATE_SCHEMA).select(*finance.STAGED_CHARGE_COLUMNS)
+    """Merge a batch into the stored charge state and publish it; returns staged rows.
+
+    The monthly premiums that the batch touches are refreshed in the same commit.
+    """
+    return apply_charge_batch(store, batch_raw, None, cfg)[STATE_TABLE].select(*finance.STAGED_CHARGE_COLUMNS)
 
 
 def apply_charge_batch(store: TableStore, batch_raw: DataFrame, close: DataFrame | None = None,

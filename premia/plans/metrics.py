@@ -101,6 +101,11 @@ def semantic_models(cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, Semantic
     for attr in CALENDAR_ATTRIBUTES:
         tx_dims[f"date__{attr}"] = _calendar_dimension(attr, "transaction_date", cfg)
         cust_dims[f"date__{attr}"] = _calendar_dimension(attr, "calendar_date", cfg)
+    # Other names of the same dimensions, as requests may spell them.
+    tx_dims["status"] = tx_dims["status_key"]
+    for dims in (tx_dims, cust_dims):
+        dims |= {name.replace("date__", "calendar_day__", 1): build for name, build in dims.items()
+                 if name.startswith("date__")}
     return {
         "transactions": SemanticModel("transactions", "transaction_date", tx_dims),
         "customers_daily": SemanticModel("customers_daily", "calendar_date", cust_dims),
@@ -182,10 +187,7 @@ def cumulative_by_day(schema: StarSchema, model: SemanticModel, metric: Metric,
     """The metric's all-time running total per group and day (dense days)."""
     fact = schema.fact(model.name)
     day = F.col(model.time_column).alias(METRIC_TIME)
-    dims = [model.dimensions[d]().alias(d) for d in group_by]
-    for d in group_by:
-        if d not in model.dimensions:
-            raise ValueError(f"dimension {d!r} is not reachable from the {model.name} model")
+    dims = _group_columns(model, group_by, None)
     daily = fact.groupBy(day, *dims).agg(metric.measure.column_expr().alias("__day_value"))
     return dense_cumulative(daily, list(group_by), METRIC_TIME, "__day_value", metric.name)
 
@@ -232,9 +234,14 @@ def query_metrics(schema: StarSchema, metrics: Sequence[str], group_by: Sequence
     ``group_by`` names dimensions of the metrics' model (``party__party_type``,
     ``product_group__product_category``, ``date__is_weekend``, ``status_key`` ...);
     ``grain`` adds ``metric_time`` at day, week (Monday), month, quarter or year on
-    each model's own time column. Cumulative metrics run over a dense day series and
+    each model's own time column, as does ``metric_time__month`` (or another grain) in
+    ``group_by``. Cumulative metrics run over a dense day series and
     report each period by its first day (``period_agg='first'``) or last day.
     """
+    grains = [g.removeprefix(f"{METRIC_TIME}__") for g in group_by if g.startswith(f"{METRIC_TIME}__")]
+    if len({*grains, *([grain] if grain else [])}) > 1:
+        raise ValueError("a request has one time grain")
+    grain, group_by = grain or (grains[0] if grains else None), [g for g in group_by if not g.startswith(f"{METRIC_TIME}__")]
     unknown = [m for m in metrics if m not in METRICS]
     if unknown:
         raise ValueError(f"unknown metrics {unknown}; known: {sorted(METRICS)}")

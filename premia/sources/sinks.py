@@ -2,11 +2,13 @@
 month-partitioned layouts.
 
 Every run writes its tables into new folders ``<root>/<table>/run=<run_id>`` and, once
-all of them are written, appends one row per table to the commit log
-``<root>/_commits``. Readers take the latest committed version. So a table is
-replaced in full (months that lost all rows disappear with the old version), a run
-that fails half-way leaves the previous tables current, and nothing is ever deleted;
-old versions stay until the operator's retention removes them.
+all of them are written, publishes them with one manifest file of its own in
+``<root>/_commits``. Manifests are named by commit time and appear in one step, so runs
+that publish at the same time don't disturb each other, and readers take the version
+that was committed last. A table is replaced in full (months that lost all rows
+disappear with the old version), a run that fails half-way leaves the previous tables
+current, and nothing is ever deleted; old versions stay until the operator's retention
+removes them.
 
 A table can also be kept in parts (one folder per value of a part column, such as a
 month): a run then rewrites only the parts it touches and commits one row per part,
@@ -16,22 +18,14 @@ and readers take the latest committed version of every part.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType(), False),
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("part", T.StringType(), True),      # NULL for a whole-table version
-    T.StructField("path", T.StringType(), True),      # NULL for a part left empty
-    T.StructField("committed_at", T.TimestampType(), False),
-])
-
-
 def new_run_id() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -42,7 +36,11 @@ def default_root(spark: SparkSession) -> str:
     root = spark.conf.get("premia.tables.root", None)
     if root:
         return root
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/premia"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not (spark.sparkContext.master or "").startswith("local") and warehouse.startswith(("file:", "/")):
+        raise RuntimeError("set premia.tables.root or spark.sql.warehouse.dir to shared storage; a cluster's "
+                           "executors don't share the local folder " + warehouse)
+    return f"{warehouse.rstrip('/')}/premia"
 
 
 def clustered(df: DataFrame, by: Sequence[str], split_by: Sequence[str] = (),
@@ -75,22 +73,14 @@ class TableStore:
         return f"{self.root}/{name}/run={run_id}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              cluster_by: Sequence[str] = (), split_by: Sequence[str] = (),
-              presorted: bool = False) -> DataFrame:
+              cluster_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> DataFrame:
         """Write a new version of ``name`` for this run and return it as read back.
 
         ``cluster_by`` stores rows range-partitioned and sorted by those columns;
-        ``partition_by`` adds Hive-style folders (for month partitions). With
-        ``presorted`` the input is a row-wise projection of a table already clustered
-        on ``cluster_by``: each input file holds whole key ranges, so a local sort keeps
-        the layout without another shuffle.
+        ``partition_by`` adds Hive-style folders (for month partitions).
         """
         path = self.version_path(name, run_id)
-        out = df
-        if presorted and cluster_by and not partition_by:
-            out = out.sortWithinPartitions(*cluster_by, *split_by)
-        elif cluster_by or partition_by:
-            out = clustered(out, [*partition_by, *cluster_by], split_by)
+        out = clustered(df, [*partition_by, *cluster_by], split_by) if cluster_by or partition_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -106,7 +96,8 @@ class TableStore:
         The part column itself is not stored in the files.
         """
         path = self.version_path(name, run_id)
-        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        # One file per part, or several for a large one, instead of one per task and part.
+        df.hint("rebalance", part_col).write.mode("errorifexists").partitionBy(part_col).parquet(path)
         written = set(self._subfolders(path))
         prefix = f"{part_col}="
         return {
@@ -114,50 +105,62 @@ class TableStore:
             for part in touched
         }
 
-    def _subfolders(self, path: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+    def _folder(self, path: str):
+        """The file system of a folder and its entries; none if it doesn't exist."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-    def commit(self, run_id: str, names: Sequence[str],
-               parts: dict[str, dict[str, str | None]] | None = None) -> None:
-        """Publish this run's versions of ``names`` (and of table parts) in one append."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(run_id, n, None, self.version_path(n, run_id), now) for n in names]
-        for table, versions in (parts or {}).items():
-            rows += [(run_id, table, part, path, now) for part, path in versions.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path)
-
-    def _log(self, name: str) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
-            return None
-        return log.where(F.col("table_name") == name)
+        return fs, list(fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _subfolders(self, path: str) -> list[str]:
+        return [st.getPath().getName() for st in self._folder(path)[1] if st.isDirectory()]
+
+    def commit(self, run_id: str, names: Sequence[str], parts: dict[str, dict[str, str | None]] | None = None,
+               status: str = "succeeded") -> None:
+        """Publish this run's versions of ``names`` (and of table parts) in one manifest.
+
+        ``status`` is stored with it, so that a run that wrote its tables but failed its checks can
+        be told apart later.
+        """
+        manifest = {"run_id": run_id, "status": status, "tables": {n: self.version_path(n, run_id) for n in names},
+                    "parts": parts or {}}
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs, _ = self._folder(self.root)
+        # The final name appears only with its whole content.
+        hidden = path(f"{self.commits_path}/_{uuid.uuid4().hex}")
+        out = fs.create(hidden, False)
+        out.write(json.dumps(manifest).encode())
+        out.close()
+        if not fs.rename(hidden, path(f"{self.commits_path}/{time.time_ns():020d}-{uuid.uuid4().hex}.json")):
+            raise OSError(f"run {run_id} could not be published under {self.commits_path}")
+
+    def manifests(self) -> list[dict]:
+        """All commits, oldest first. Only a missing folder counts as none; errors are raised."""
+        fs, entries = self._folder(self.commits_path)
+        read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        found = []
+        for name, file in sorted(((st.getPath().getName(), st.getPath()) for st in entries), key=lambda x: x[0]):
+            if name.endswith(".json") and not name.startswith("_"):
+                stream = fs.open(file)
+                found.append(json.loads(read(stream, "UTF-8")))
+                stream.close()
+        return found
+
+    def run_status(self, run_id: str) -> str | None:
+        """How a published run ended; None if it published nothing."""
+        return next((m["status"] for m in self.manifests() if m["run_id"] == run_id), None)
 
     def current_parts(self, name: str) -> dict[str, str]:
         """Folder of the latest version of every non-empty part of ``name``."""
-        log = self._log(name)
-        if log is None:
-            return {}
-        latest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
-            F.max_by("path", "run_id").alias("path"))
-        return {r["part"]: r["path"] for r in latest.collect() if r["path"] is not None}
+        latest: dict[str, str | None] = {}
+        for manifest in self.manifests():
+            latest |= manifest["parts"].get(name, {})
+        return {part: path for part, path in latest.items() if path is not None}
 
     def current_path(self, name: str) -> str | None:
-        log = self._log(name)
-        if log is None:
-            return None
-        latest = log.where(F.col("part").isNull()).orderBy(F.col("run_id").desc()).select("path").first()
-        return latest["path"] if latest else None
+        return next((m["tables"][name] for m in reversed(self.manifests()) if name in m["tables"]), None)
 
     def exists(self, name: str) -> bool:
-        log = self._log(name)
-        return log is not None and log.limit(1).count() > 0
+        return any(name in m["tables"] or name in m["parts"] for m in self.manifests())
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed version of ``name`` (all parts of a table kept in parts)."""

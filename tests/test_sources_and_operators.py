@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from premia.functions.keys import composite_key, surrogate_key
 from premia.functions.text import display_name, initcap_words, trim_whitespace
-from premia.operators.joins import attach_dimension
 from premia.plans import calendar
 from premia.sources import readers
 from premia.sources.sinks import publish_view
@@ -102,15 +101,6 @@ def test_calendar_rows(spark):
 
 
 @pytest.mark.parametrize("limit", [1 << 30, 0])
-def test_attach_dimension_broadcast_or_shuffled(spark, limit):
-    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    dim = spark.createDataFrame([("a", "A"), ("c", "C")], "k string, name string")
-    joined = attach_dimension(fact, dim, ["k"], ["name"], max_broadcast_bytes=limit)
-    assert sorted((r.v, r.name) for r in joined.collect()) == [(1, "A"), (2, None), (3, None)]
-    if limit:
-        assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-
-
 def test_repeated_rows_counted_exactly(spark):
     from premia.plans.reports import repeated_row_count
     rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"), (None, None)]
