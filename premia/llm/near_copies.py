@@ -122,14 +122,16 @@ def _candidate_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links between groups of compatible size that share a rare shingle of their prefixes."""
     count = F.col("n_shingles")
     partner = F.ceil(count * percent / 100)
-    tries = F.size("head") - F.floor(partner / 10)  # all but what the prefixes share anyway
-    postings = groups.select("group", "n_shingles", F.size("head").alias("n_head"), tries.alias("tries"), F.explode("head").alias("shingle"))
+    # Prefix sizes follow from set sizes, so that the many postings stay short.
+    n_head = F.least(count, count - partner + F.floor(count / 10) + 1)
+    tries = n_head - F.floor(partner / 10)  # all but what the prefixes share anyway
+    postings = groups.select("group", count.cast("int").alias("n_shingles"), F.explode("head").alias("shingle"))
     often = postings.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     shared = postings.join(often.hint("shuffle_hash"), "shingle")
     own = Window.partitionBy("group")
     rare = (shared.withColumn("n_shared", F.count("*").over(own))
             .withColumn("turn", F.row_number().over(own.orderBy("n_groups", "shingle")))
-            .where("n_head - n_shared + turn <= tries"))
+            .where(n_head - F.col("n_shared") + F.col("turn") <= tries))
     width = -math.log(percent / 100) * (1 + 1e-9)
     band = F.floor(F.log(count) / width) if width else count
     near = store(rare.select("group", "shingle", F.explode(F.array(band, band + 1)).alias("band")), "postings")
