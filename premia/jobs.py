@@ -266,7 +266,8 @@ def reporting_tables(spark: SparkSession, data_dir: str, cfg: ReportingConfig |
         "date_dimension": dates,
         "time_spine": calendar.time_spine(dates),
         "customer_daily_fact": daily,
-        "customer_kpis": customers.customer_kpis(daily, cfg),
+        # The dashboard table is the only one here that shows the running total.
+        "customer_kpis": customers.customer_kpis(customers.customer_daily_fact(contracts_staged, cfg), cfg),
     }
 
 
