@@ -74,12 +74,12 @@ def fit_rules(stats: DataFrame, trees: int = 12, depth: int = 3, penalty: float
     names = list(MEASURES)
     measured = stats.select("label", *(measure(n).alias(n) for n in names))
     inputs = VectorAssembler(inputCols=names, outputCol="features").transform(measured)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, minInstancesPerNode=5).fit(inputs.select("label", "features"))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, minInstancesPerNode=5).fit(inputs.select("label", "features").coalesce(4).checkpoint())
     rules = tree_rules(forest.toDebugString, names)
     if not rules:
         return RuleModel((), (), math.log(good / bad))
     held = stats.select("label", *(r.column().alias(f"rule_{k}") for k, r in enumerate(rules)))
-    held = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held).select("label", "features")
+    held = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held).select("label", "features").coalesce(4).checkpoint()  # computed once, not in every step
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(held)
     chosen = [(r, float(w)) for r, w in zip(rules, lasso.coefficients) if w]
     return RuleModel(tuple(r for r, _ in chosen), tuple(w for _, w in chosen), float(lasso.intercept))
