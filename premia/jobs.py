@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
-from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports
+from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports, versions
 from premia.session import ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore
@@ -371,8 +371,36 @@ def nightly_build(spark, data_dir, cfg=None, store: TableStore | None = None, fa
                                 raw_close(spark, data_dir), store, cfg, fail_on_error=fail_on_error).report
 
 
+def build_from_csv_files(spark, csv_dir, cfg=None, store: TableStore | None = None):
+    """Write all finance and customer tables from CSV deliveries; returns the reconciliation.
+
+    ``csv_dir`` holds ``premium_charges``, ``contract_export`` and ``accounting_close``, each a
+    folder of headed CSV files.
+    """
+    cfg = cfg or ReportingConfig()
+    ensure_utc(spark)
+    folder = csv_dir.rstrip("/")
+    built = builds.build_from_inputs(
+        spark, readers.read_charges_csv(spark, f"{folder}/premium_charges"),
+        readers.read_contracts_csv(spark, f"{folder}/contract_export"),
+        readers.read_closing_csv(spark, f"{folder}/accounting_close"), store or TableStore(spark), cfg)
+    return built["premium_reconciliation"].orderBy("party_name", "month")
+
+
 # ---------------------------------------------------------------- reports
 
+def charge_version_history(spark, data_dir, cfg=None):
+    """Every version of each charge with the time span in which it was the current one."""
+    return versions.charge_version_history(raw_charges(spark, data_dir), cfg or ReportingConfig())
+
+
+def reconciliation_gap_causes(spark, data_dir, cfg=None):
+    """Whether load timing or failed charges explain each gap to accounting."""
+    cfg = cfg or ReportingConfig()
+    return versions.reconciliation_gap_causes(
+        premium_reconciliation(spark, data_dir, cfg), charge_version_history(spark, data_dir, cfg), cfg)
+
+
 def party_summary(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
     return reports.party_summary(transactions(spark, data_dir, cfg))

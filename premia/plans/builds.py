@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.plans import calendar, customers, finance, quality
+from premia.sources.schemas import MONEY
 from premia.sources.sinks import TableStore, new_run_id
 
 FINANCE_TABLES = ("stage_charges", "premium_ledger", "party_dimension", "transaction_fact",
@@ -105,6 +106,45 @@ def write_daily_fact_partitioned(fact: DataFrame, store: TableStore, run_id: str
     return table.select("partition_month", *fact.columns)
 
 
+def build_from_inputs(spark: SparkSession, charges: DataFrame, contracts: DataFrame, close: DataFrame,
+                      store: TableStore, cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Store the raw inputs, then build all finance and customer tables from what was stored.
+
+    Every field of the inputs is read once, before anything else is built, and all tables are
+    published together at the end. An input that cannot be read whole thus replaces nothing.
+    """
+    run = new_run_id()
+    inputs = {"premium_charges": charges, "contract_export": contracts, "accounting_close": close}
+    raw = {name: store.write(run, name, df) for name, df in inputs.items()}
+    finance_tables = build_finance_reporting(raw["premium_charges"], raw["accounting_close"], store, cfg, run, commit=False)
+    customer_tables = build_customer_reporting(spark, raw["contract_export"], store, cfg, run, commit=False)
+    store.commit(run, [*raw, *FINANCE_TABLES, *CUSTOMER_TABLES])
+    return {**raw, **finance_tables, **customer_tables}
+
+
+def restate_daily_fact(contracts: DataFrame, store: TableStore, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Replace the stored daily fact by that of a new export; returns how each month moved.
+
+    A late-reported cancellation changes days, active flags and running totals far back, so the
+    fact is built anew from the whole export. The same export again gives the same table.
+    """
+    before = store.read("customer_daily_fact")
+    run = new_run_id()
+    after = store.write(run, "customer_daily_fact", customers.customer_daily_fact(customers.stage_contracts(contracts, cfg), cfg),
+                        cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
+    store.commit(run, ["customer_daily_fact"])
+
+    def by_month(fact: DataFrame, name: str) -> DataFrame:
+        return fact.groupBy(F.trunc("calendar_date", "month").alias("month_start")).agg(
+            F.count(F.lit(1)).alias(f"days_{name}"), F.sum("daily_premium").cast(MONEY).alias(f"earned_{name}"))
+
+    moved = by_month(before, "before").join(by_month(after, "after"), "month_start", "full_outer")
+    days = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("days_before", "days_after")]
+    earned = [F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("earned_before", "earned_after")]
+    return moved.select("month_start", *days, *earned).withColumn(
+        "earned_change", (F.col("earned_after") - F.col("earned_before")).cast(MONEY))
+
+
 class NightlyBuildFailed(RuntimeError):
     """An error-level check failed; the tables and the report stay written."""
 

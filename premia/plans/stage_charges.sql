@@ -1,3 +1,4 @@
+-- uses: clean_charges
 -- Newest row per transaction ID with cleaned text, mapped status and UTC/Berlin dates;
 -- created_at becomes a plain timestamp holding UTC time.
 SELECT transaction_id, created_at, created_date_utc, created_date_berlin, charged_party,
@@ -10,24 +11,6 @@ FROM (
                         charged_party ASC NULLS FIRST, premium_amount ASC NULLS FIRST,
                         premium_currency ASC NULLS FIRST, raw_status ASC NULLS FIRST
            ) AS version_rank
-    FROM (
-        SELECT transaction_id,
-               timezone('UTC', created_at) AS created_at,
-               CAST(timezone('UTC', created_at) AS DATE) AS created_date_utc,
-               CAST(timezone('Europe/Berlin', created_at) AS DATE) AS created_date_berlin,
-               lower(regexp_replace(charged_party, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS charged_party,
-               CAST(premium_amount AS DECIMAL(38, 9)) AS premium_amount,
-               upper(regexp_replace(premium_currency, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS premium_currency,
-               lower(regexp_replace(status, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS raw_status,
-               CASE
-                   WHEN lower(regexp_replace(status, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) IN ('process', 'processed') THEN 'processed'
-                   WHEN lower(regexp_replace(status, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) = 'refunded' THEN 'refunded'
-                   WHEN lower(regexp_replace(status, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) = 'failed' THEN 'failed'
-                   ELSE 'unknown'
-               END AS status,
-               ingested_at
-        FROM premium_charges
-        WHERE transaction_id IS NOT NULL
-    ) AS c
+    FROM clean_charges AS c
 ) AS ranked
 WHERE version_rank = 1

@@ -116,22 +116,36 @@ def read_contract_export(spark: SparkSession, path: str) -> DataFrame:
     return parse_contract_export(raw)
 
 
-def read_contracts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The contract export as a headed CSV file (the policy system's native export)."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV files with the declared columns, in order; an empty field is NULL.
+
+    Quoted text keeps its padding, line breaks and doubled quotes. A header or line that does not
+    fit the columns and types fails the job. Text may span lines, so one task reads a whole
+    file: deliver large inputs as many files.
+    """
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .schema(schemas.CONTRACT_EXPORT_TEXT)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .schema(schema)
         .csv(path)
     )
-    return parse_contract_export(raw)
+    return raw.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                        else F.col(f.name) for f in schema.fields])
+
+
+def read_charges_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Partner charges as CSV files; times are UTC."""
+    return read_csv(spark, path, schemas.PREMIUM_CHARGES)
+
+
+def read_contracts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The contract export as CSV files (the policy system's native export)."""
+    return parse_contract_export(read_csv(spark, path, schemas.CONTRACT_EXPORT_TEXT))
 
 
 def read_closing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The accounting close as a headed CSV file; ``month`` stays text."""
-    return (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .schema(schemas.ACCOUNTING_CLOSE)
-        .csv(path)
-    )
+    """The accounting close as CSV files; ``month`` stays text."""
+    return read_csv(spark, path, schemas.ACCOUNTING_CLOSE)
