@@ -85,3 +85,11 @@ def test_drill_across_on_weekend_flag(schema):
 def test_unknown_metric_is_rejected(schema):
     with pytest.raises(ValueError):
         metrics.query_metrics(schema, ["no_such_metric"])
+
+
+def test_request_from_the_command_line(spark, sf0001, capsys):
+    from premia.__main__ import main
+    assert main(["metrics", "--input", sf0001, "--metrics", "transaction_count", "--group-by", "party__party_type"]) == 0
+    lines = capsys.readouterr().out.split()
+    assert lines[0] == "party__party_type,transaction_count"
+    assert sum(int(line.rsplit(",", 1)[1]) for line in lines[1:]) == jobs.transactions(spark, sf0001).count()

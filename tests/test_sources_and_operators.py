@@ -100,7 +100,6 @@ def test_calendar_rows(spark):
     assert dates.count() == (dt.date(2035, 1, 1) - dt.date(2024, 1, 1)).days + 1
 
 
-@pytest.mark.parametrize("limit", [1 << 30, 0])
 def test_repeated_rows_counted_exactly(spark):
     from premia.plans.reports import repeated_row_count
     rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"), (None, None)]
