@@ -33,7 +33,7 @@ class SeedIndex:
 
     words: np.ndarray
     first_word: np.ndarray
-    item_ids: np.ndarray
+    item_ids: pa.Array
     seeds: np.ndarray
     places: np.ndarray
     present: np.ndarray
@@ -41,8 +41,8 @@ class SeedIndex:
     @classmethod
     def build(cls, items: pa.Table) -> "SeedIndex":
         items = items.combine_chunks()
-        texts = items.column("text").combine_chunks()
-        found = split_words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, BREAKS)
+        item_ids, texts = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in items.select(["item_id", "text"]).columns)
+        found = split_words(texts, BREAKS)
         hashes = found.hashes(lower=True)
         seeds, places = [], []
         for k, mask in enumerate(MASKS):
@@ -53,7 +53,7 @@ class SeedIndex:
         order = np.argsort(seeds, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(hashes, found.first_word, items.column("item_id").to_numpy(), seeds[order], places[order], present)
+        return cls(hashes, found.first_word, item_ids, seeds[order], places[order], present)
 
 
 def mask_hashes(hashes: np.ndarray, mask: str, salt: int) -> np.ndarray:
@@ -129,7 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
                     if passages:
                         text, item, *rest = (np.array(c) for c in zip(*passages))
                         yield pa.RecordBatch.from_arrays(
-                            [rows.column("doc_id").take(pa.array(text)), pa.array(index.value.item_ids[item], pa.int64()), *(pa.array(c, pa.int64()) for c in rest)],
+                            [rows.column("doc_id").take(pa.array(text)), index.value.item_ids.take(pa.array(item)), *(pa.array(c, pa.int64()) for c in rest)],
                             ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
         return docs.mapInArrow(found, "doc_id long, item_id long, first_word long, n_words long, n_equal long")
