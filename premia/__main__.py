@@ -11,7 +11,7 @@ The SparkSession comes from ``SparkSession.builder.getOrCreate()``, so master, m
 and ``spark.checkpoint.dir`` are whatever spark-submit or the cluster defaults set.
 ``nightly`` exits with status 1 when an error-level check fails (tables and the check
 report are written either way). ``csv`` builds all tables from folders of CSV files. ``metrics``
-prints the answer to a metric request as CSV lines.
+prints the answer to a metric request as CSV lines; without ``--metrics`` it lists all metrics.
 """
 
 from __future__ import annotations
@@ -41,9 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--landing", help="folder where charge files land (ingest)")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (ingest)")
     args = parser.parse_args(argv)
-    needed = {"ingest": ["tables", "landing", "checkpoint"], "metrics": ["input", "metrics"]}.get(args.job, ["input", "tables"])
+    needed = {"ingest": ["tables", "landing", "checkpoint"], "metrics": ["input"] if args.metrics else []}.get(args.job, ["input", "tables"])
     if missing := [f"--{name}" for name in needed if not getattr(args, name)]:
         parser.error(f"{args.job} needs {' and '.join(missing)}")
+    if args.job == "metrics" and not args.metrics:
+        known = metrics.describe_metrics()
+        table = csv.DictWriter(sys.stdout, list(known[0]))
+        table.writeheader()
+        table.writerows(known)
+        return 0
 
     spark = SparkSession.builder.appName(f"premia-{args.job}").getOrCreate()
     cfg = ReportingConfig(as_of=args.as_of) if args.as_of else ReportingConfig()

@@ -53,6 +53,12 @@ def prorate_daily(monthly: Column, day: Column) -> Column:
     return money(F.round(monthly / F.dayofmonth(F.last_day(day)), 6))
 
 
+def premium_over_days(daily: Column, days: Column) -> Column:
+    """A daily premium earned on up to 31 days, exactly."""
+    # With these types the product keeps all nine decimal places.
+    return money(daily.cast("decimal(30, 9)") * days.cast("decimal(2, 0)"))
+
+
 def difference(a: Column, b: Column) -> Column:
     """a - b with NULL taken as 0, rounded to cents."""
     return round_money(F.coalesce(a, zero()) - F.coalesce(b, zero()))

@@ -92,6 +92,12 @@ def contract_days(spark: SparkSession, data_dir: str, cfg: ReportingConfig | Non
     return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg, running_total=False)
 
 
+def contract_months(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
+    """Contracts by covered month, for reports that don't tell days apart."""
+    cfg = cfg or ReportingConfig()
+    return customers.contract_months(staged_contracts(spark, data_dir, cfg), cfg)
+
+
 def daily_fact(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
     cfg = cfg or ReportingConfig()
     return customers.customer_daily_fact(staged_contracts(spark, data_dir, cfg), cfg)
@@ -104,7 +110,7 @@ def kpis(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None)
 
 def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> DataFrame:
     cfg = cfg or ReportingConfig()
-    return customers.contract_exposure_by_group_month(contract_days(spark, data_dir, cfg))
+    return customers.contract_exposure_by_group_month(contract_months(spark, data_dir, cfg))
 
 
 # ---------------------------------------------------------------- metric layer
@@ -112,7 +118,8 @@ def exposure_by_group_month(spark: SparkSession, data_dir: str, cfg: ReportingCo
 def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None = None) -> metrics.StarSchema:
     cfg = cfg or ReportingConfig()
     return metrics.StarSchema(transactions=transactions(spark, data_dir, cfg),
-                              customers_daily=contract_days(spark, data_dir, cfg))
+                              customers_daily=contract_days(spark, data_dir, cfg),
+                              customers_monthly=contract_months(spark, data_dir, cfg))
 
 
 def _metric_query(metric_names, group_by=(), grain=None):
@@ -495,7 +502,7 @@ def overlapping_contracts(spark, data_dir, cfg=None):
 
 def approx_active_customers_by_month(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
-    return estimates.approx_active_customers_by_month(contract_days(spark, data_dir, cfg))
+    return estimates.approx_active_customers_by_month(contract_months(spark, data_dir, cfg))
 
 
 def approx_charge_amount_quantiles_by_party(spark, data_dir, cfg=None):
@@ -509,9 +516,9 @@ def approx_premium_quantiles_by_group(spark, data_dir, cfg=None):
 
 
 def churn_risk_scores(spark, data_dir, cfg=None):
-    """Churn probability of every active contract, from a model fit on all contracts."""
+    """Churn probability of every active contract, learned from how past contracts went on."""
     cfg = cfg or ReportingConfig()
-    return churn.churn_risk_scores(staged_contracts(spark, data_dir, cfg))
+    return churn.churn_risk_scores(staged_contracts(spark, data_dir, cfg), cfg)
 
 
 def reconciliation_by_month(spark, data_dir, cfg=None):
@@ -523,4 +530,4 @@ def reconciliation_by_month(spark, data_dir, cfg=None):
 def inforce_contracts_month_end(spark, data_dir, cfg=None):
     """Contracts, customers and monthly premium in force at each month end."""
     cfg = cfg or ReportingConfig()
-    return reports.inforce_contracts_month_end(contract_days(spark, data_dir, cfg), cfg)
+    return reports.inforce_contracts_month_end(contract_months(spark, data_dir, cfg), cfg)

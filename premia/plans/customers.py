@@ -179,6 +179,32 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
     )
 
 
+def contract_months(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per staged contract and month it covers, about 30 times fewer than its days.
+
+    The daily premium is the same on all days of a month, so sums over these rows equal those over
+    the daily fact for every grouping that does not tell days of a month apart.
+    ``calendar_date`` is the first covered day of the month, ``active_contract_count`` the number
+    of covered days, ``daily_premium`` what was earned on them, and ``covers_month_end`` tells
+    whether the contract was in force on the month's last day.
+    """
+    months = month_pieces(contract_intervals(staged, cfg), "contract_start_date", "last_covered_day", "month_start")
+    month, start = F.col("month_start"), F.col("contract_start_date")
+    first, last = F.greatest(start, month), F.least("last_covered_day", F.last_day(month))
+    days = F.datediff(last, first) + 1
+    return months.select(
+        first.alias("calendar_date"),
+        F.col("user_id"),
+        F.col("product_group_key"),
+        F.col("monthly_premium"),
+        M.premium_over_days(M.prorate_daily(F.col("monthly_premium"), month), days).alias("daily_premium"),
+        days.cast("bigint").alias("active_contract_count"),
+        M.money(F.when(start >= month, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_premium"),
+        F.col("is_active"),
+        (last == F.last_day(month)).alias("covers_month_end"),
+    )
+
+
 KPI_COLUMNS = [
     "contract_start_date", "contract_end_date", "loaded_at", "calendar_date", "year", "quarter",
     "month", "month_short", "month_start_date", "year_month", "week_number", "is_weekend",
@@ -227,11 +253,14 @@ def customer_kpis(fact: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> Dat
 
 
 def contract_exposure_by_group_month(fact: DataFrame) -> DataFrame:
-    """Contract-days, distinct customers, earned and acquired premium per group and month."""
+    """Contract-days, distinct customers, earned and acquired premium per group and month.
+
+    ``fact`` has contract-days or contract-months.
+    """
     return fact.groupBy(
         F.col("product_group_key"), F.trunc(F.col("calendar_date"), "month").alias("month")
     ).agg(
-        F.count(F.lit(1)).alias("contract_days"),
+        F.sum("active_contract_count").alias("contract_days"),
         F.countDistinct("user_id").alias("customers"),
         F.sum("daily_premium").alias("earned_premium"),
         F.sum("acquired_premium").alias("acquired_premium"),

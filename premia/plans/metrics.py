@@ -50,6 +50,8 @@ class Measure:
 @dataclass(frozen=True)
 class Metric:
     name: str
+    label: str
+    description: str
     model: str
     kind: str                                   # 'simple', 'derived' or 'cumulative'
     measure: Measure | None = None
@@ -118,16 +120,25 @@ def _difference(a: Column, b: Column) -> Column:
 
 METRICS: dict[str, Metric] = {
     m.name: m for m in [
-        Metric("total_gross_premium", "transactions", "simple", Measure("sum", "gross_premium_amount")),
-        Metric("total_net_premium", "transactions", "simple", Measure("sum", "net_premium_amount")),
-        Metric("transaction_count", "transactions", "simple", Measure("count", "transaction_id")),
-        Metric("refund_impact", "transactions", "derived",
+        Metric("total_gross_premium", "Gross premium", "Premium of processed charges",
+               "transactions", "simple", Measure("sum", "gross_premium_amount")),
+        Metric("total_net_premium", "Net premium", "Premium of processed charges less refunds",
+               "transactions", "simple", Measure("sum", "net_premium_amount")),
+        Metric("transaction_count", "Transactions", "Number of charges, whatever their status",
+               "transactions", "simple", Measure("count", "transaction_id")),
+        Metric("refund_impact", "Refund impact", "Premium lost to refunds: gross less net",
+               "transactions", "derived",
                inputs=("total_gross_premium", "total_net_premium"), combine=_difference),
-        Metric("active_customers", "customers_daily", "simple", Measure("count_distinct", "user_id")),
-        Metric("active_contracts", "customers_daily", "simple", Measure("sum", "active_contract_count")),
-        Metric("total_daily_premium", "customers_daily", "simple", Measure("sum", "daily_premium")),
-        Metric("total_acquired_premium", "customers_daily", "simple", Measure("sum", "acquired_premium")),
-        Metric("cumulative_acquired_premium", "customers_daily", "cumulative",
+        Metric("active_customers", "Active customers", "Distinct customers with a covered day",
+               "customers_daily", "simple", Measure("count_distinct", "user_id")),
+        Metric("active_contracts", "Active contract-days", "Contracts in force, summed over days; by day, the contracts in force",
+               "customers_daily", "simple", Measure("sum", "active_contract_count")),
+        Metric("total_daily_premium", "Earned premium", "Monthly premiums spread over the days they cover",
+               "customers_daily", "simple", Measure("sum", "daily_premium")),
+        Metric("total_acquired_premium", "Acquired premium", "Monthly premiums of contracts on their first day",
+               "customers_daily", "simple", Measure("sum", "acquired_premium")),
+        Metric("cumulative_acquired_premium", "Acquired premium to date", "All premium acquired up to a day",
+               "customers_daily", "cumulative",
                Measure("sum", "acquired_premium")),
     ]
 }
@@ -135,12 +146,35 @@ METRICS: dict[str, Metric] = {
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The two facts the metrics aggregate (dimensions are derived from their keys)."""
+    """The two facts the metrics aggregate (dimensions are derived from their keys).
+
+    ``customers_monthly``, the daily contract fact by month, answers the requests that don't tell
+    days apart, if given.
+    """
     transactions: DataFrame
     customers_daily: DataFrame
+    customers_monthly: DataFrame | None = None
+
+    def fact(self, model: str, by_day: bool = True) -> DataFrame:
+        if model == "transactions":
+            return self.transactions
+        return self.customers_daily if by_day or self.customers_monthly is None else self.customers_monthly
+
+
+def needs_days(group_by: Sequence[str], grain: str | None) -> bool:
+    """Whether a request on the contract fact may put two days of one month into different rows.
 
-    def fact(self, model: str) -> DataFrame:
-        return self.transactions if model == "transactions" else self.customers_daily
+    Calendar attributes count as such, since the calendar may end within a month.
+    """
+    return grain in ("day", "week") or any(
+        dim == "customer_daily" or dim.startswith(("date__", "calendar_day__")) for dim in group_by)
+
+
+def describe_metrics(cfg: ReportingConfig = DEFAULT_CONFIG) -> list[dict[str, str]]:
+    """Every metric with its label, description and the dimensions it can be grouped by."""
+    models = semantic_models(cfg)
+    return [{"name": m.name, "label": m.label, "description": m.description,
+             "dimensions": ",".join(sorted(models[m.model].dimensions))} for m in METRICS.values()]
 
 
 METRIC_TIME = "metric_time"
@@ -171,7 +205,8 @@ def _simple_and_derived(schema: StarSchema, model: SemanticModel, names: Sequenc
                 needed.append(base)
     aggs = [METRICS[n].measure.column_expr().alias(n) for n in needed]
     keys = _output_names(group_by, grain)
-    aggregated = schema.fact(model.name).groupBy(*_group_columns(model, group_by, grain)).agg(*aggs)
+    fact = schema.fact(model.name, needs_days(group_by, grain))
+    aggregated = fact.groupBy(*_group_columns(model, group_by, grain)).agg(*aggs)
     outputs = []
     for name in names:
         metric = METRICS[name]

@@ -448,15 +448,15 @@ def reconciliation_by_month(recon: DataFrame) -> DataFrame:
     )
 
 
-def inforce_contracts_month_end(fact: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def inforce_contracts_month_end(months: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contracts in force on each month's last day up to ``as_of``, per product category.
 
-    A contract is in force on a day when the daily fact has a row for it that day.
-    Month ends after ``as_of`` are left out: active contracts are only expanded up to
-    ``as_of``, so later month ends would count only contracts with a future churn date.
+    ``months`` has one row per contract and month. Month ends after ``as_of`` are left out: active
+    contracts are only followed up to ``as_of``, so later month ends would count only contracts with
+    a future churn date.
     """
-    day = F.col("calendar_date")
-    month_ends = fact.where((day == F.last_day(day)) & (day <= F.lit(cfg.as_of)))
+    day = F.last_day("calendar_date")
+    month_ends = months.where(F.col("covers_month_end") & (day <= F.lit(cfg.as_of)))
     key = F.col("product_group_key")
     return month_ends.groupBy(
         day.alias("month_end"),

@@ -1,9 +1,12 @@
 """Approximate reports within their error bounds; churn scores with held-out accuracy."""
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from premia import jobs
+from premia.config import ReportingConfig
 from premia.plans import churn
 
 
@@ -46,12 +49,24 @@ def test_premium_quantiles_by_rank(spark, odd):
             assert rank_ok(g.v, row[name], q), (g.product_group, name)
 
 
-def test_churn_model_beats_chance_on_held_out_contracts(spark, sf001):
-    features = churn.churn_features(jobs.staged_contracts(spark, sf001))
-    train, test = features.randomSplit([0.7, 0.3], seed=11)
-    model = churn.churn_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc > 0.6
+def test_churn_model_predicts_the_next_span(spark, sf001):
+    # Learn from the earlier spans and predict the last one before the cutoff.
+    last, *earlier = churn.training_days(ReportingConfig().as_of)
+    staged = jobs.staged_contracts(spark, sf001)
+    model = churn.churn_pipeline().fit(churn.past_contracts(staged, earlier))
+    later = churn.past_contracts(staged, [last])
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(later)) > 0.7
+
+
+def test_past_contracts_know_nothing_of_later_days(spark):
+    day = dt.date(2025, 1, 1)
+    at = lambda month, year=2025: dt.datetime(year, month, 15)
+    rows = [("gone before", at(1, 2024), at(6, 2024)), ("churns", at(12, 2024), at(3)), ("churns later", at(12, 2024), at(11)),
+            ("stays", at(12, 2024), None), ("starts later", at(2), None)]
+    staged = spark.createDataFrame([(u, "car", 10.0, s, c) for u, s, c in rows],
+                                   "user_id string, product_group string, premium double, started_at timestamp, churned_at timestamp")
+    got = {r.user_id: (r.tenure_days, r.label) for r in churn.past_contracts(staged, [day]).collect()}
+    assert got == {"churns": (17.0, 1.0), "churns later": (17.0, 0.0), "stays": (17.0, 0.0)}
 
 
 def test_churn_scores_cover_every_active_contract(spark, sf0001):

@@ -1,5 +1,7 @@
 """Metric requests checked against direct aggregations of the facts."""
 
+import csv
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -82,6 +84,28 @@ def test_drill_across_on_weekend_flag(schema):
     assert total == schema.customers_daily.count()
 
 
+@pytest.mark.parametrize("group_by,grain", [
+    ([], "month"), ([], "quarter"), (["product_group__product_category", "is_active"], None), (["customer"], "year")])
+def test_contract_months_answer_like_contract_days(spark, odd, group_by, grain):
+    schema = jobs.star_schema(spark, odd)
+    by_day = metrics.StarSchema(schema.transactions, schema.customers_daily)
+    ask = lambda facts: metrics.query_metrics(facts, jobs.CUSTOMER_METRICS, group_by, grain)
+    assert_same_frames(ask(schema), ask(by_day), "months against days")
+
+
+def test_cumulative_metric_rejects_dimensions_it_cannot_reach(schema):
+    with pytest.raises(ValueError):
+        metrics.query_metrics(schema, ["cumulative_acquired_premium"], ["party__party_type"])
+
+
+def test_metrics_are_listed(capsys):
+    from premia.__main__ import main
+    assert main(["metrics"]) == 0
+    listed = list(csv.DictReader(capsys.readouterr().out.splitlines()))
+    assert [m["name"] for m in listed] == list(metrics.METRICS)
+    assert all(m["label"] and m["description"] and "metric_time" not in m["dimensions"] for m in listed)
+
+
 def test_unknown_metric_is_rejected(schema):
     with pytest.raises(ValueError):
         metrics.query_metrics(schema, ["no_such_metric"])
