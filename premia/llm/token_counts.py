@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from premia.llm.files import ship_file
 from premia.llm.pretokens import PieceTable, split_pieces
-from premia.llm.words import slices
+from premia.llm.words import slices, text_bytes
 
 MOST_TRANSITIONS = 2_000_000
 
@@ -180,7 +180,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
         for batch in batches:
             for rows in slices(batch, text):
                 texts = rows.column(text)
-                sizes = np.diff(np.frombuffer(texts.fill_null("").buffers()[1], np.int32)[texts.offset :][: len(texts) + 1])
+                sizes = np.diff(text_bytes(texts)[1])
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(sizes, pa.int64()), pa.array(text_token_counts(texts, path))],
                     [*rows.schema.names, "n_bytes", "n_tokens"])

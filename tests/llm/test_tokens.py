@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from premia.llm import token_counts, token_files
 from premia.llm.elias_fano import EliasFano
@@ -31,6 +32,12 @@ def test_counts_equal_the_library():
     assert token_counts.text_token_counts(pa.array(texts()), PATH).tolist() == [len(x) for x in reference(texts())]
 
 
+def test_null_after_long_texts(spark):
+    docs = spark.createDataFrame([("a " * 2_500_000,), ("b",), (None,), ("é",)], "text string").coalesce(1)
+    got = token_counts.count_tokens(docs, PATH).select("n_bytes", F.col("n_tokens") > 0).collect()
+    assert [tuple(r) for r in got] == [(5_000_000, True), (1, True), (0, False), (2, True)]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 2, 900, 10**12], list(range(7, 5000, 3))])
 def test_boundary_codes(values):
     code = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.int64)).to_bytes())
