@@ -20,7 +20,9 @@ FIRST_DAY = dt.date(1900, 1, 1)
 DAY_PARTS = (292, 250)  # their product is the number of days permuted, up to November 2099
 
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9][A-Za-z0-9.\-]{0,252}\.[A-Za-z]{2,24}"
-SECRET = (r"(?i:password|passwd|pwd|token|secret|api[_\-]?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?[A-Za-z0-9+/_\-]{8,256}[\"']?"
+# A value in quotes ends at its closing quote, any other at white space, however long it is.
+SECRET = (r"(?i:password|passwd|pwd|token|secret|api[_\-]?key)[ \t]{0,3}[=:][ \t]{0,3}"
+          r"(?:\"(?:[^\"\\]|\\[\s\S]){8,}+\"|'(?:[^'\\]|\\[\s\S]){8,}+'|(?!\"[^\"]*+\"|'[^']*+')\S{8,}+)"
           r"|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])")
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){BYTE}(?:\.{BYTE}){{3}}(?![0-9]|\.[0-9])"

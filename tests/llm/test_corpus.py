@@ -74,6 +74,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.search(r"on \d{4}-\d\d-\d\d$", got[0]) and got[2:] == ["not 4111111111111112", None, "[secret]"]
 
 
+def test_secrets_are_removed_whole(spark):
+    # Made-up secrets.
+    values = ['"' + "aB3" * 40_000 + '"', "aaaaaaaa.bbb.ccc", "pass&word!1", '"two words, \\" and more"', "'it is \"secret\"'", '"never-closed&1']
+    rows = [(f"token={v} end",) for v in values] + [('pwd="short" and "other words"',)]
+    got = [r.text for r in pseudonyms.hide_personal_data(spark.createDataFrame(rows, "text string"), "k").collect()]
+    assert got == ["[secret] end"] * len(values) + [rows[-1][0]]
+
+
 def test_exact_bound_and_cutoffs():
     assert quality_rules.chance_of_at_most(0, 10, 0.5) == pytest.approx(0.5**10)
     assert quality_rules.choose_cutoff([0, 0, 90], [5, 9, 50], 1000, 0.02, 0.01) == 1
