@@ -27,9 +27,14 @@ SECRET = (r"(?i:password|passwd|pwd|token|secret|api[_\-]?key)[ \t]{0,3}[=:][ \t
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){BYTE}(?:\.{BYTE}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9\-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9\-])"
-CARD = r"(?<![0-9A-Za-z\-])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9A-Za-z])"
 NUMBER = r"(?<![0-9A-Za-z\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z\-])"
 PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .\-][0-9]{3,4}[ .\-][0-9]{3,4}(?![0-9A-Za-z\-])"
+# Digits in one piece or in the usual groups of cards. One more short group may be the card's own or a number beside it.
+USUAL_CARD = (rf"(?:[0-9]{{13,19}}|[0-9]{{4}}[ \-][0-9]{{6}}[ \-][0-9]{{4,5}}|[0-9]{{4}}(?:[ \-][0-9]{{4}}){{3}}"
+              rf"(?:[ \-](?!{DATE}|{NUMBER}|{PHONE})[0-9]{{3,4}}(?![ \-][0-9]{{4}}(?![0-9A-Za-z])))?)(?![0-9A-Za-z])")
+CARD = rf"(?<![0-9A-Za-z\-])(?:{USUAL_CARD}|[0-9](?:(?! {USUAL_CARD})[ \-]?[0-9]){{12,18}}(?![0-9A-Za-z]))"
+#: Where a card number may be in a match: all of it, or all but the last or the first group.
+CARD_PLACES = (r"^()(.*)()$", r"^()(.*)([ \-][0-9]+)$", r"^([0-9]+[ \-])(.*)()$")
 #: Kinds in the order in which they are tried at a place.
 KINDS = {"email": EMAIL, "secret": SECRET, "address": ADDRESS, "date": DATE, "card": CARD, "number": NUMBER, "phone": PHONE}
 
@@ -92,7 +97,12 @@ def _card(found: Column, key: str) -> Column:
         body = F.concat(F.substring(digits, 1, 1), permute_digits(inner, key))
         return bind(body, lambda b: F.concat(b, ((10 - luhn_sum(b, 2) % 10) % 10).cast("string")))
 
-    return bind(_only_digits(found), lambda d: F.when(luhn_sum(d, 1) % 10 == 0, fill_digits(found, changed(d))).otherwise(found))
+    def is_valid(place: Column) -> Column:
+        return bind(_only_digits(place[1]), lambda d: F.length(d).between(13, 19) & (luhn_sum(d, 1) % 10 == 0))
+
+    places = F.array(*[F.array(*[F.regexp_extract(found, place, k) for k in (1, 2, 3)]) for place in CARD_PLACES])
+    hidden = F.transform(F.slice(F.filter(places, is_valid), 1, 1), lambda p: F.concat(p[0], fill_digits(p[1], changed(_only_digits(p[1]))), p[2]))
+    return F.coalesce(F.get(hidden, F.lit(0)), found)
 
 
 def _date(found: Column, key: str) -> Column:

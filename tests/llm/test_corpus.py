@@ -82,6 +82,16 @@ def test_secrets_are_removed_whole(spark):
     assert got == ["[secret] end"] * len(values) + [rows[-1][0]]
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up card numbers.
+    card, long_card = "4111 1111 1111 1111", "6304 0000 0000 0001 008"
+    around = ["{} 12/26", "{} 123", "{} 1226", "{} 12/26 123", "7 {}", "2024 {}", "7 {} 12/26", "{} 2024-13-01"]
+    rows = [a.format(c) for a in around for c in (card, card.replace(" ", ""), card.replace(" ", "-"), "3782 822463 10005")]
+    rows += [f"{card} {card}", "41 11 11 11 11 11 11 11", "41 11 11 11 11 11 11 11 12/26", long_card, f"{card} 555-123-4567"]
+    got = [r.text for r in pseudonyms.hide_personal_data(spark.createDataFrame([(r,) for r in rows], "text string"), "k").collect()]
+    assert not [g for g in got if re.search("1111.?1111.?1111|11 11 11 11|822463|0000|555-123", g)]
+
+
 def test_exact_bound_and_cutoffs():
     assert quality_rules.chance_of_at_most(0, 10, 0.5) == pytest.approx(0.5**10)
     assert quality_rules.choose_cutoff([0, 0, 90], [5, 9, 50], 1000, 0.02, 0.01) == 1
