@@ -2,14 +2,17 @@
 
 A seed is a mask over consecutive words. Where two texts agree on all words that a mask reads,
 their hashes are equal, whatever the words at its gaps are. The masks have their gaps at
-different places, so that passages with changed words are still hit. Around every hit the two
+different places, so that passages with changed words are still hit. Items shorter than these masks have
+masks of their own, which read as many words as a passage must share. Around every hit the two
 texts are laid side by side, and the best aligned stretch decides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,12 @@ _FILTER_BITS = 24
 BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def short_masks(size: int, least_equal: int) -> list[str]:
+    """Masks for every choice of ``least_equal`` among ``size`` words, without gaps at their ends."""
+    chosen = combinations(range(size), least_equal)
+    return sorted({"".join("1" if k in reads else "0" for k in range(size)).strip("0") for reads in chosen})
+
+
 @dataclass
 class SeedIndex:
     """The seeds of a block of benchmark items, sorted by hash."""
@@ -34,26 +43,35 @@ class SeedIndex:
     words: np.ndarray
     first_word: np.ndarray
     item_ids: pa.Array
+    masks: list[str]
     seeds: np.ndarray
     places: np.ndarray
     present: np.ndarray
 
     @classmethod
-    def build(cls, items: pa.Table) -> "SeedIndex":
+    def build(cls, items: pa.Table, least_words: int, item_share: float) -> "SeedIndex":
         items = items.combine_chunks()
         item_ids, texts = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in items.select(["item_id", "text"]).columns)
         found = split_words(texts, BREAKS)
         hashes = found.hashes(lower=True)
+        inside = np.searchsorted(found.first_word, np.arange(len(hashes)), side="right") - 1
+        sizes = np.diff(found.first_word)[inside]
+        longest = len(MASKS[0])
+        masks: dict[str, list[int]] = {mask: [longest] for mask in MASKS}
+        for size in np.unique(sizes[sizes < longest]).tolist():
+            for mask in short_masks(size, max(1, math.ceil(min(least_words, item_share * size)))):
+                masks.setdefault(mask, []).append(size)
         seeds, places = [], []
-        for k, mask in enumerate(MASKS):
-            own, inside = mask_hashes(hashes, mask, k), np.searchsorted(found.first_word, np.arange(len(hashes)), side="right") - 1
+        for k, (mask, for_sizes) in enumerate(masks.items()):
+            own = mask_hashes(hashes, mask, k)
             fits = np.arange(len(own)) + len(mask) <= found.first_word[inside[: len(own)] + 1]
+            fits &= np.isin(np.minimum(sizes[: len(own)], longest), for_sizes)
             seeds.append(own[fits]), places.append(np.flatnonzero(fits))
         seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(seeds, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(hashes, found.first_word, item_ids, seeds[order], places[order], present)
+        return cls(hashes, found.first_word, item_ids, list(masks), seeds[order], places[order], present)
 
 
 def mask_hashes(hashes: np.ndarray, mask: str, salt: int) -> np.ndarray:
@@ -79,7 +97,7 @@ def find_passages(texts: pa.Array, index: SeedIndex, least_words: int, item_shar
     words = split_words(texts, BREAKS)
     hashes = words.hashes(lower=True)
     pairs = []
-    for k, mask in enumerate(MASKS):
+    for k, mask in enumerate(index.masks):
         own = mask_hashes(hashes, mask, k)
         at = np.flatnonzero(index.present[own >> np.uint64(64 - _FILTER_BITS)])
         low, high = np.searchsorted(index.seeds, own[at]), np.searchsorted(index.seeds, own[at], side="right")
@@ -92,6 +110,8 @@ def find_passages(texts: pa.Array, index: SeedIndex, least_words: int, item_shar
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for t, i, shift in np.unique(np.stack((text, item, hits[:, 0] - hits[:, 1]), axis=1), axis=0).tolist():
         first, last = index.first_word[i], index.first_word[i + 1]
+        if (t, i) in best and best[t, i][2] == last - first:
+            continue
         low, high = max(words.first_word[t], first + shift), min(words.first_word[t + 1], last + shift)
         equal = hashes[low:high] == index.words[low - shift : high - shift]
         a, b = best_stretch(equal)
@@ -108,8 +128,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns
     are left out. A passage counts from ``least_words`` equal words on, or from ``item_share`` of a
     shorter item. One row per document row and item: ``doc_id``, ``item_id``, ``first_word``,
-    ``n_words`` and ``n_equal``. NULL and empty texts on either side match nothing, nor do items
-    shorter than a seed. Benchmarks are sent to the executors in blocks of about
+    ``n_words`` and ``n_equal``. NULL and empty texts on either side match nothing. An item of
+    one word is found wherever that word is. Benchmarks are sent to the executors in blocks of about
     ``block_bytes``, so that each fits in memory; the documents are read once per block.
     """
     spark = docs.sparkSession
@@ -120,7 +140,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_words: int =
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def search(k: int) -> DataFrame:
-        index = spark.sparkContext.broadcast(SeedIndex.build(items.where(block == k).toArrow()))
+        index = spark.sparkContext.broadcast(SeedIndex.build(items.where(block == k).toArrow(), least_words, item_share))
 
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

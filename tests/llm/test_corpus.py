@@ -55,6 +55,15 @@ def test_changed_benchmark_passages_are_found(spark):
     assert decontamination.benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = [(1, "Who wrote Faust?"), (2, "a b c d e f g h i"), (3, "name the largest moon of saturn"), (4, "paris")]
+    docs = [(1, "They ask: who wrote Faust? Or who wrote Faust"), (2, "b c d e f g h i"), (3, "x a b c d Z f g h i x"), (4, "a b c d e f"),
+            (5, "wrote Faust who"), (6, "in Paris, name the largest moon of Saturn"), (7, "who"), (8, "wrote faust")]
+    found = decontamination.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3, 3), (2, 2, 0, 8, 8), (3, 2, 1, 9, 8), (6, 3, 2, 6, 6), (6, 4, 1, 1, 1)]
+
+
 def test_mix_meets_targets(spark):
     rows, docs = made_up_docs(spark)
     got = mixing.mix_sources(docs).collect()
