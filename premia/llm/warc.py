@@ -79,8 +79,8 @@ def write_warc(pages: DataFrame, folder: str, least_shared: int = 0) -> DataFram
     rows = rows.withColumns({"hash": F.sha1("payload"), "long_enough": F.length("payload") >= least_shared})
     firsts = rows.where("long_enough").groupBy("hash").agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("hash", "first_id")
     repeats = (rows.where("long_enough").select("page_id", "hash").join(firsts, "hash")
-               .where("page_id <> first_id").select("page_id", "first_id").distinct())
-    rows = rows.select("page_id", "url", "payload", sort_key().alias("key")).join(repeats, "page_id", "left")
+               .where("page_id <> first_id").select("page_id", "hash", "first_id").distinct())
+    rows = rows.select("page_id", "hash", "url", "payload", sort_key().alias("key")).join(repeats, ["page_id", "hash"], "left").drop("hash")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path, out, place = None, "", None, 0

@@ -123,3 +123,11 @@ def test_archives_round_trip(spark, tmp_path):
     index = warc.CaptureIndex(directory, str(tmp_path))
     assert [f[0] for f in index.find("org,a)/x")] == [1, 4] and index.find("org,zzz)/") == []
     assert index.fetch(*index.find("org,a)/x")[1][1:])[1] == b"WARC/1.1\r\n\r\n"
+
+
+def test_repeated_page_ids_keep_every_payload(spark, tmp_path):
+    rows = [(1, "u", "shared"), (1, "u", "own"), (1, "u", "also shared"), (2, "u", "shared"), (3, "u", "also shared")]
+    folder = str(tmp_path)
+    captures = warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = warc.read_captures(warc.write_index(captures, folder), folder).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in got) == [(1, 3, 0), (1, 6, 2), (1, 11, 3), (2, 6, 0), (3, 11, 0)]
