@@ -49,7 +49,7 @@ def count_texts(texts: pa.Array) -> list[np.ndarray]:
     ends = np.union1d(np.flatnonzero(data == 10), starts[1:])  # a text's last line ends with the text
     ends = ends[ends > 0] if len(data) else ends[:0]
     begins = np.concatenate(([0], ends[:-1]))[: len(ends)]
-    begins = begins + ((data[np.minimum(begins, len(data) - 1)] == 10) & ~np.isin(begins, starts)) if len(data) else begins
+    begins = begins + (data[np.minimum(begins, len(data) - 1)] == 10) if len(data) else begins
     filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, begins)
     begins, ends = begins[filled], ends[filled]
     line_text = np.searchsorted(starts, begins, side="right") - 1

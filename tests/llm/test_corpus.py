@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from premia.llm import decontamination, mixing, near_copies, pseudonyms, quality_rules, url_rules, warc
+from premia.llm import decontamination, mixing, near_copies, pseudonyms, quality_rules, text_stats, url_rules, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, lang string, group string"
@@ -131,3 +132,9 @@ def test_repeated_page_ids_keep_every_payload(spark, tmp_path):
     captures = warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
     got = warc.read_captures(warc.write_index(captures, folder), folder).collect()
     assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in got) == [(1, 3, 0), (1, 6, 2), (1, 11, 3), (2, 6, 0), (3, 11, 0)]
+
+
+def test_lines_after_a_leading_line_feed():
+    texts = ["\nabc\nabc", "abc", "\n", "\n\nabc\nx\nabc\n", "", "\nabc"]
+    counts = dict(zip(text_stats.COUNTS, text_stats.count_texts(pa.array(texts))))
+    assert counts["n_dup_lines"].tolist() == [1, 0, 0, 1, 0, 0] and counts["n_lines"].tolist() == [2, 1, 0, 3, 0, 1]
