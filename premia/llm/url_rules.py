@@ -1,6 +1,6 @@
 """Judging page addresses: listed rules first, learnt token rules for the rest.
 
-An address is a set of tokens: the ends of its host, its first path folders and its query keys.
+An address is a set of tokens: the ends of its host, its path folders and its query keys.
 Frequent-pattern mining over labelled addresses finds the token combinations that go with
 blocked pages. Only frequent, confident and not redundant ones stay. They match by an inverted
 index from tokens to rules, once for each distinct set of tokens.
@@ -23,7 +23,7 @@ LISTED_RULES = (
     ("com", "/de/", "block"),
 )
 LABEL = "label=block"
-MOST_PARTS = 4
+MOST_LABELS = 127  # no host name has more
 
 
 def split_url(url: str = "url") -> tuple[Column, Column]:
@@ -49,22 +49,41 @@ def url_tokens(url: str = "url") -> Column:
     folders = F.filter(F.split("path", "/"), lambda x: x != "")
     keys = F.filter(F.split(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"\?([^#]*)", 1), "&"), lambda x: x != "")
     masked = lambda x: F.regexp_replace(x, r"\d+", "0")
-    ends = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MOST_PARTS))),
+    ends = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MOST_LABELS))),
                        lambda n: F.concat(F.lit("host="), F.array_join(F.reverse(F.slice(labels, 1, n)), ".")))
-    parts = F.transform(F.slice(folders, 1, MOST_PARTS), lambda x, i: F.concat(F.lit("path"), i.cast("string"), F.lit("="), masked(x)))
+    parts = F.transform(folders, lambda x, i: F.concat(F.lit("path"), i.cast("string"), F.lit("="), masked(x)))
     return F.array_sort(F.array_distinct(F.concat(ends, parts, F.transform(keys, lambda x: F.concat(F.lit("key="), F.split_part(x, F.lit("="), F.lit(1)))))))
 
 
+def alike_tokens(labelled: DataFrame, least: float) -> list[list[str]]:
+    """The tokens of at least ``least`` rows, those that are in the same rows together."""
+    seen = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(20, 0)").alias("row"))
+    frequent = seen.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least)
+    return [r.alike for r in frequent.groupBy("n", "rows").agg(F.sort_array(F.collect_list("token")).alias("alike")).collect()]
+
+
 def mine_rules(labelled: DataFrame, support: float, confidence: float, least_seen: int) -> DataFrame:
     """Token combinations that predict blocked pages, from ``tokens`` and ``blocked``.
 
     Returns ``rule_id``, ``antecedent`` and ``confidence``. A combination must be in ``support`` of all rows
     and in ``least_seen`` rows. It goes if a smaller one within it is at least as confident.
     """
-    support = min(1.0, max(support, least_seen / max(1, labelled.count())))
-    baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", LABEL)).otherwise(F.col("tokens")).alias("items"))
+    total = labelled.count()
+    support = min(1.0, max(support, least_seen / max(1, total)))
+    # A deep address has many tokens that only occur together. One of them is mined and then swapped for each,
+    # as the number of combinations doubles with every token.
+    alike = alike_tokens(labelled, support * total)
+    tokens = F.filter("tokens", lambda x: x.isin([same[0] for same in alike]))
+    baskets = labelled.select(F.when(F.col("blocked"), F.array_append(tokens, LABEL)).otherwise(tokens).alias("items"))
     found = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    found = found.where(F.element_at("consequent", 1) == LABEL).select(F.array_sort("antecedent").alias("antecedent"), "confidence")
+    found = found.where(F.element_at("consequent", 1) == LABEL).select("antecedent", "confidence")
+    others = found.sparkSession.createDataFrame([(same[0], same) for same in alike], "token string, alike array<string>")
+    swaps = others.where("size(alike) > 1").agg(F.map_from_entries(F.collect_list(F.struct("token", "alike"))).alias("swaps"))
+    each = lambda made, token: F.flatten(F.transform(made, lambda m: F.transform(
+        F.coalesce(F.try_element_at("swaps", token), F.array(token)), lambda x: F.array_append(m, x))))
+    swapped = F.aggregate("antecedent", F.array(F.array().cast("array<string>")), each)
+    found = found.crossJoin(F.broadcast(swaps)).select(F.explode(swapped).alias("antecedent"), "confidence")
+    found = found.select(F.array_sort("antecedent").alias("antecedent"), "confidence")
     found = found.withColumn("rule_id", F.xxhash64("antecedent")).checkpoint()
     # Each combination looks up those with one token less.
     less = found.select("rule_id", "confidence", F.explode("antecedent").alias("left_out"), "antecedent")

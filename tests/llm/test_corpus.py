@@ -115,6 +115,18 @@ def test_listed_rules(spark):
     assert [r.verdict for r in got] == ["block", "allow", "block", "allow", "allow", "block"]
 
 
+def test_deep_addresses_are_judged(spark):
+    deep = "/".join("abcdefghijklmnopqrstuvwxyz")
+    hosts = {True: "x.bad.e.d.c.b.a.org", False: "x.good.e.d.c.b.a.org"}
+    rows = [(f"http://{hosts[bad]}/{k}", bad) for bad in hosts for k in range(40)]
+    rows += [(f"http://b.com/{deep}/{'bad' if bad else 'good'}/{k}", bad) for bad in hosts for k in range(40)]
+    labels = spark.createDataFrame(rows, "url string, blocked boolean")
+    urls = ["http://y.bad.e.d.c.b.a.org/", "http://y.good.e.d.c.b.a.org/", f"http://b.com/{deep}/bad/", f"http://b.com/{deep}/good/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge_urls(pages, rules=(), labels=labels).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "block", "allow"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a.org/x", "<p>é</p>"), (2, "http://b.org/", "<p>é</p>"), (3, None, None), (4, "http://a.org/x", "WARC/1.1\r\n\r\n")]
     captures = warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
