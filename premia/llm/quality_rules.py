@@ -1,10 +1,11 @@
-"""Quality rules whose cutoffs have a proven limit on rejected good documents.
-
-Each rule rejects texts whose measure lies above a cutoff. Labelled good documents are the
-holdout: of those, the number above a cutoff is binomial, so an exact tail probability tells
-whether the true share could still exceed the allowed one. Cutoffs are tested from the most
-lenient to the strictest, up to the first that fails. Within a rule this order needs no
-correction; rules and strata share the error probability evenly.
+"""Quality rules whose cutoffs together have a proven limit on rejected good documents.
+
+Each rule rejects texts whose measure lies above a cutoff. One half of the labelled documents proposes,
+per stratum, an order in which to add rules and tighten cutoffs: first what rejects no good text. The
+other half is the holdout. Of its good documents, those rejected by all rules so far are a binomial
+number, so an exact tail probability tells whether the true share could still exceed the allowed one. The
+steps are tested in order, up to the first that fails. A fixed order needs no correction for the number
+of steps; strata share the error probability evenly.
 """
 
 from __future__ import annotations
@@ -31,45 +32,71 @@ def chance_of_at_most(hits: int, trials: int, share: float) -> float:
     return min(1.0, math.fsum(map(math.exp, logs)))
 
 
-def choose_cutoff(good: list[int], bad: list[int], n_good: int, risk: float, error: float) -> int | None:
-    """The place of the best cutoff among those proven to reject at most ``risk`` of good texts.
+def propose_steps(counts: dict[str, tuple[list[int], list[int]]]) -> list[tuple[str, int]]:
+    """The order in which rules take on cutoffs, each step a rule and the place of its cutoff.
 
-    ``good`` and ``bad`` count the labelled texts above each cutoff, most lenient first. The best
-    one rejects the most bad texts after ten for each good text lost; none if nothing is gained.
+    ``counts`` holds for each rule how many good and how many bad texts lie above each cutoff, most
+    lenient first. Every step must reject more than ten further bad texts for each further good one.
     """
-    best, gain = None, 0
-    for k, (lost, caught) in enumerate(zip(good, bad)):
-        if chance_of_at_most(lost, n_good, risk) > error:
-            break
-        if caught - 10 * lost > gain:
-            best, gain = k, caught - 10 * lost
-    return best
+    options = sorted((lost, -caught, place, rule) for rule, pairs in counts.items() for place, (lost, caught) in enumerate(zip(*pairs)))
+    steps, reached = [], dict.fromkeys(counts, (0, 0, -1))
+    for lost, caught, place, rule in options:
+        had_lost, had_caught, had_place = reached[rule]
+        if place > had_place and -caught - had_caught > 10 * (lost - had_lost):
+            steps.append((rule, place))
+            reached[rule] = lost, -caught, place
+    return steps
+
+
+def proven_steps(lost: list[int], n_good: int, risk: float, error: float) -> int:
+    """How many steps can be taken, if ``lost`` counts the good texts that each step rejects first."""
+    total = 0
+    for k, more in enumerate(lost):
+        total += more
+        if chance_of_at_most(total, n_good, risk) > error:
+            return k
+    return len(lost)
 
 
 def fit_cutoffs(stats: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
     """Per stratum, a map from rule to cutoff. Rules without a proven, useful cutoff are missing."""
-    levels = F.array(*[F.struct(F.lit(r).alias("rule"), sum(((measure(r) > c).cast("int") for c in CUTOFFS), F.lit(0)).alias("above")) for r in RULES])
-    labelled = stats.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    counts = (labelled.select("stratum", (F.col("quality") == 1).alias("good"), F.inline(levels))
-              .groupBy("stratum", "rule", "good", "above").agg(F.count("*").alias("n")).checkpoint())
-    shared = error / (len(RULES) * max(1, counts.select("stratum").distinct().count()))
-
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        over = lambda good: [int(rows.n[(rows.good == good) & (rows.above > k)].sum()) for k in range(len(CUTOFFS))]
-        place = choose_cutoff(over(True), over(False), int(rows.n[rows.good].sum()), risk, shared)
-        found = [] if place is None else [(rows.stratum.iloc[0], rows.rule.iloc[0], CUTOFFS[place])]
-        return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
-
-    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double")
-    return chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    one_label = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("_most")).where("quality = _most")
+    levels = F.create_map(*[part for r in RULES for part in (F.lit(r), sum(((measure(r) > c).cast("int") for c in CUTOFFS), F.lit(0)))])
+    labelled = (stats.join(one_label, "doc_id").dropDuplicates(["doc_id"])
+                .select("stratum", (F.col("quality") == 1).alias("good"), levels.alias("levels"), (F.xxhash64("doc_id") % 2 == 0).alias("holdout")).checkpoint())
+
+    def propose(rows: pd.DataFrame) -> pd.DataFrame:
+        # A text above so many cutoffs is above the strictest ones.
+        over = lambda rule, good: [int(rows.n[(rows.rule == rule) & (rows.good == good) & (rows.above >= len(CUTOFFS) - k)].sum()) for k in range(len(CUTOFFS))]
+        steps = propose_steps({rule: (over(rule, True), over(rule, False)) for rule in RULES})
+        return pd.DataFrame([(rows.stratum.iloc[0], k, rule, place) for k, (rule, place) in enumerate(steps)], columns=["stratum", "step", "rule", "place"])
+
+    counts = labelled.where("not holdout").select("stratum", "good", F.explode("levels").alias("rule", "above")).groupBy("stratum", "rule", "good", "above").agg(F.count("*").alias("n"))
+    steps = (counts.groupBy("stratum").applyInPandas(propose, "stratum string, step int, rule string, place int")
+             .groupBy("stratum").agg(F.array_sort(F.collect_list(F.struct("step", "rule", "place"))).alias("steps")).checkpoint())
+    shared = error / max(1, steps.count())
+
+    def prove(rows: pd.DataFrame) -> pd.DataFrame:
+        n_steps = int(rows.n_steps.iloc[0])
+        lost = [int(rows.n[rows.lost_at == k].sum()) for k in range(n_steps)]
+        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "n_proven": [proven_steps(lost, int(rows.n.sum()), risk, shared)]})
+
+    rejected = F.filter("steps", lambda s: F.element_at("levels", s["rule"]) >= len(CUTOFFS) - s["place"])
+    tested = (labelled.where("holdout and good").join(steps, "stratum").select("stratum", F.size("steps").alias("n_steps"), F.coalesce(F.get(rejected, F.lit(0))["step"], F.lit(-1)).alias("lost_at"))
+              .groupBy("stratum", "n_steps", "lost_at").agg(F.count("*").alias("n")))
+    proven = tested.groupBy("stratum").applyInPandas(prove, "stratum string, n_proven int")
+    taken = steps.join(proven, "stratum").select("stratum", F.inline("steps"), "n_proven").where("step < n_proven")
+    strictest = taken.groupBy("stratum", "rule").agg(F.element_at(F.array(*map(F.lit, CUTOFFS)), F.max("place") + 1).alias("cutoff"))
+    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """Judge every document by fixed limits and by cutoffs learnt from labels.
 
     ``docs`` needs ``doc_id`` and ``text``, and may have ``lang``, whose values are the strata;
-    ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 bad, NULL ignored). With probability
-    1 - ``error``, no rule rejects more than ``risk`` of the good documents of any stratum.
+    ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 bad, NULL ignored). An id counts once, and not at
+    all if its labels differ. With probability 1 - ``error``, the learnt rules together reject at most
+    ``risk`` of the good documents of each stratum that pass the fixed limits.
 
     Returns one row per document: the text statistics, ``base_failed`` (fewer than 50 words, or more
     than half of them in repeated runs), ``failed_rules`` and ``kept``. NULL and empty texts fail.

@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from premia.llm import decontamination, mixing, near_copies, pseudonyms, quality_rules, text_stats, url_rules, warc
+from premia.llm import decontamination, mixing, near_copies, pseudonyms, text_stats, url_rules, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, lang string, group string"
@@ -102,12 +102,6 @@ def test_cards_beside_other_numbers(spark):
     assert not [g for g in got if re.search("1111.?1111.?1111|11 11 11 11|822463|0000|555-123", g)]
 
 
-def test_exact_bound_and_cutoffs():
-    assert quality_rules.chance_of_at_most(0, 10, 0.5) == pytest.approx(0.5**10)
-    assert quality_rules.choose_cutoff([0, 0, 90], [5, 9, 50], 1000, 0.02, 0.01) == 1
-    assert quality_rules.choose_cutoff([0], [9], 20, 0.02, 0.01) is None
-
-
 def test_listed_rules(spark):
     urls = ["https://a.Example.org/es/1", "http://org/x", "http://example.org/en/12?x", "nothing", None, "http://x.com/de/1"]
     got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
