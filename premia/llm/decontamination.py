@@ -1,10 +1,10 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 A seed is a mask over consecutive words. Where two texts agree on all words that a mask reads,
-their hashes are equal, whatever the words at its gaps are. The masks have their gaps at
-different places, so that passages with changed words are still hit. Items shorter than these masks have
-masks of their own, which read as many words as a passage must share. Around every hit the two
-texts are laid side by side, and the best aligned stretch decides.
+their hashes are equal, whatever the words at its gaps are. The masks are chosen so that every passage
+that counts has a hit, wherever its changed words are. Items of fewer than ten words have masks for
+every choice of the words that a passage must share. Around every hit the two texts are laid side by
+side, and the best aligned stretch decides.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from premia.llm.words import mix, slices, split_words
 
-MASKS = ("1110110111", "1101111011", "1111001111")
+SHORT_ITEM = 10  # from so many words on, items share masks
+#: Equal words of a passage, and how many of them a mask reads. More words read hit less by chance, but take more masks.
+SEEDS = {12: 8, 8: 6}
 BLOCK_BYTES = 8 << 20
 CHANGED_WORD = -3  # a changed word undoes three equal ones
 _FILTER_BITS = 24
@@ -36,6 +39,41 @@ def short_masks(size: int, least_equal: int) -> list[str]:
     return sorted({"".join("1" if k in reads else "0" for k in range(size)).strip("0") for reads in chosen})
 
 
+def passage_patterns(n_equal: int) -> list[str]:
+    """How each passage with ``n_equal`` equal words or more may begin, up to that word: 1 equal, 0 changed.
+
+    Its score never falls below 0 on the way, or the best stretch would begin later.
+    """
+    found, open_ = [], [("1", 1, 1)]
+    while open_:
+        pattern, ones, score = open_.pop()
+        if ones == n_equal:
+            found.append(pattern)
+            continue
+        open_.append((pattern + "1", ones + 1, score + 1))
+        if score + CHANGED_WORD >= 0:
+            open_.append((pattern + "0", ones, score + CHANGED_WORD))
+    return found
+
+
+@lru_cache
+def long_masks(least_equal: int) -> tuple[str, ...]:
+    """Few masks of which every passage with ``least_equal`` equal words has one without a changed word."""
+    n_equal = next((n for n in SEEDS if n <= least_equal), least_equal)
+    reads = SEEDS.get(n_equal, max(1, n_equal - 2))
+    patterns = [(int(p, 2), len(p)) for p in passage_patterns(n_equal)]
+    hits = {}
+    for mask in short_masks(n_equal + 2, reads):
+        bits = int(mask, 2)
+        hits[mask] = {k for k, (p, size) in enumerate(patterns) if any((p >> at) & bits == bits for at in range(size - len(mask) + 1))}
+    chosen, left = [], set(range(len(patterns)))
+    while left:
+        best = max(hits, key=lambda mask: (len(hits[mask] & left), -len(mask), mask))
+        chosen.append(best)
+        left -= hits[best]
+    return tuple(chosen)
+
+
 @dataclass
 class SeedIndex:
     """The seeds of a block of benchmark items, sorted by hash."""
@@ -56,18 +94,18 @@ class SeedIndex:
         hashes = found.hashes(lower=True)
         inside = np.searchsorted(found.first_word, np.arange(len(hashes)), side="right") - 1
         sizes = np.diff(found.first_word)[inside]
-        longest = len(MASKS[0])
-        masks: dict[str, list[int]] = {mask: [longest] for mask in MASKS}
-        for size in np.unique(sizes[sizes < longest]).tolist():
-            for mask in short_masks(size, max(1, math.ceil(min(least_words, item_share * size)))):
+        masks: dict[str, list[int]] = {}
+        for size in np.unique(np.minimum(sizes, math.ceil(least_words / item_share) + SHORT_ITEM)).tolist():
+            least_equal = max(1, math.ceil(min(least_words, item_share * size)))
+            for mask in short_masks(size, least_equal) if size < SHORT_ITEM else long_masks(least_equal):
                 masks.setdefault(mask, []).append(size)
         seeds, places = [], []
         for k, (mask, for_sizes) in enumerate(masks.items()):
             own = mask_hashes(hashes, mask, k)
             fits = np.arange(len(own)) + len(mask) <= found.first_word[inside[: len(own)] + 1]
-            fits &= np.isin(np.minimum(sizes[: len(own)], longest), for_sizes)
+            fits &= np.isin(np.minimum(sizes[: len(own)], math.ceil(least_words / item_share) + SHORT_ITEM), for_sizes)
             seeds.append(own[fits]), places.append(np.flatnonzero(fits))
-        seeds, places = np.concatenate(seeds), np.concatenate(places)
+        seeds, places = np.concatenate([np.zeros(0, np.uint64), *seeds]), np.concatenate([np.zeros(0, np.int64), *places])
         order = np.argsort(seeds, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
@@ -85,11 +123,13 @@ def mask_hashes(hashes: np.ndarray, mask: str, salt: int) -> np.ndarray:
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The aligned stretch with the highest score: +1 for an equal word, CHANGED_WORD for another."""
+    """The aligned stretch with the highest score: +1 for an equal word, CHANGED_WORD for another. The longest of several."""
     sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, CHANGED_WORD))))
     low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    return int(np.flatnonzero(sums[: end + 1] == low[end])[-1]), end
+    begins = np.maximum.accumulate(np.where(np.concatenate(([True], low[1:] < low[:-1])), np.arange(len(sums)), 0))
+    ends = np.flatnonzero(sums - low == (sums - low).max())
+    end = int(ends[np.argmax(ends - begins[ends])])
+    return int(begins[end]), end
 
 
 def find_passages(texts: pa.Array, index: SeedIndex, least_words: int, item_share: float) -> list[tuple[int, int, int, int, int]]:
@@ -104,7 +144,7 @@ def find_passages(texts: pa.Array, index: SeedIndex, least_words: int, item_shar
         times = high - low
         where = np.repeat(low - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum()) if len(at) else low
         pairs.append(np.stack((np.repeat(at, times), index.places[where]), axis=1))
-    hits = np.concatenate(pairs)
+    hits = np.concatenate([np.zeros((0, 2), dtype=np.int64), *pairs])
     text = np.searchsorted(words.first_word, hits[:, 0], side="right") - 1
     item = np.searchsorted(index.first_word, hits[:, 1], side="right") - 1
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
