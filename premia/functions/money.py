@@ -48,9 +48,14 @@ def round_money(col: Column, places: int = 2) -> Column:
     return money(F.round(col, places))
 
 
+def premium_per_day(monthly: Column, days: Column) -> Column:
+    """Monthly premium spread over a month of so many days, to 6 places."""
+    return money(F.round(monthly / days, 6))
+
+
 def prorate_daily(monthly: Column, day: Column) -> Column:
-    """Monthly premium spread over the days of ``day``'s month, to 6 places."""
-    return money(F.round(monthly / F.dayofmonth(F.last_day(day)), 6))
+    """Monthly premium spread over the days of ``day``'s month."""
+    return premium_per_day(monthly, F.dayofmonth(F.last_day(day)))
 
 
 def premium_over_days(daily: Column, days: Column) -> Column:

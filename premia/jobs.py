@@ -119,7 +119,8 @@ def star_schema(spark: SparkSession, data_dir: str, cfg: ReportingConfig | None
     cfg = cfg or ReportingConfig()
     return metrics.StarSchema(transactions=transactions(spark, data_dir, cfg),
                               customers_daily=contract_days(spark, data_dir, cfg),
-                              customers_monthly=contract_months(spark, data_dir, cfg))
+                              customers_monthly=contract_months(spark, data_dir, cfg),
+                              contracts=customers.contract_intervals(staged_contracts(spark, data_dir, cfg), cfg))
 
 
 def _metric_query(metric_names, group_by=(), grain=None):

@@ -11,11 +11,12 @@ from premia.session import checkpoint_root
 
 
 def dense_cumulative(daily: DataFrame, groups: Sequence[str], day: str, value: str,
-                     out: str) -> DataFrame:
+                     out: str, last_day: str | None = None) -> DataFrame:
     """Running total of ``value`` per group over every day, quiet days carried forward.
 
     ``daily`` must already hold one row per group and day (aggregate first). Each group
-    runs from its own first day to the last day of the whole input. The per-group
+    runs from its own first day to the last day of the whole input, or the last one in its
+    column ``last_day``. The per-group
     spans (one row per group) are checkpointed to the session's checkpoint folder, so
     the aggregated input is computed once for them; the overall last day is a scalar
     subquery over the checkpointed spans, evaluated once and passed to every task as a
@@ -25,7 +26,7 @@ def dense_cumulative(daily: DataFrame, groups: Sequence[str], day: str, value: s
     """
     groups = list(groups)
     checkpoint_root(daily.sparkSession)
-    spans = daily.groupBy(*groups).agg(F.min(day).alias("__first"), F.max(day).alias("__last")).checkpoint()
+    spans = daily.groupBy(*groups).agg(F.min(day).alias("__first"), F.max(last_day or day).alias("__last")).checkpoint()
     end = spans.agg(F.max("__last")).scalar()
     spine = spans.select(*groups, F.explode(F.sequence(F.col("__first"), end)).alias(day))
     values = daily.select(

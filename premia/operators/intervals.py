@@ -1,10 +1,7 @@
-"""Expansion of validity intervals into days, split into calendar pieces first.
+"""Validity intervals cut into calendar weeks or months.
 
-A contract covering N days becomes N rows. Spark sizes a stage from its input, so
-exploding straight into days would leave a few tasks holding all the output. The
-intervals are therefore cut into pieces first (calendar weeks or months, about N/7 or
-N/30 rows), the pieces are shuffled, and each piece is exploded into its days inside
-the task that owns it.
+A contract that covers N days has about N/7 or N/30 pieces, which is enough for every report that does
+not tell the days of a piece apart.
 """
 
 from __future__ import annotations
@@ -34,7 +31,3 @@ def month_pieces(df: DataFrame, start: str, end: str, piece_col: str = "piece",
     )
     return df.withColumn(piece_col, F.explode(pieces))
 
-
-def piece_days(start: Column, end: Column, piece: Column, grain: str = "month") -> Column:
-    """The days of one piece: from max(start, piece start) to min(end, piece end)."""
-    return F.sequence(F.greatest(start, piece), F.least(end, piece_end(piece, grain)))

@@ -10,7 +10,7 @@ from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import classify, dates as D, money as M
 from premia.functions.keys import surrogate_key
 from premia.functions.text import display_name, normalize_lower, trim_whitespace
-from premia.operators.intervals import month_pieces, piece_days, piece_start
+from premia.operators.intervals import month_pieces
 from premia.plans.calendar import calendar_attributes
 from premia.sources.schemas import MONEY
 
@@ -96,78 +96,89 @@ RUNNING_ORDER = ["calendar_date", "product_group_key", "contract_start_date", "m
                  "contract_end_date", "acquisition_date"]
 
 
-# Calendar pieces the running total is split into (see customer_daily_fact).
-RUNNING_TOTAL_PIECE = "week"
+MONTH_LENGTHS = (31, 30, 28, 29)
 
 
-def _with_earlier_acquired(pieces: DataFrame, piece_grain: str) -> DataFrame:
-    """Add the premium that each customer acquired before the piece.
+def acquired_steps(contracts: DataFrame) -> DataFrame:
+    """Per customer, the spans of days between two contract starts, within which nothing is acquired.
 
-    Both sides grow with the contracts, though their size is underestimated because they come
-    from expanded rows, so the join must not be broadcast.
+    ``acquired_before`` is the customer's total up to the span, ``acquired_on_day`` what its first day adds
+    and ``by_group`` the same per product group. A customer has at most one span per calendar day, however
+    many contracts share the ID.
     """
-    # An explicit partition count: the pieces are several times smaller than the days
-    # they expand into, so letting adaptive execution size this shuffle from the pieces
-    # would leave a handful of tasks to expand and window every day.
-    parallelism = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.repartition(parallelism, "user_id", "piece")
-    starts_in_piece = piece_start(F.col("contract_start_date"), piece_grain) == F.col("piece")
-    per_piece = pieces.groupBy("user_id", "piece").agg(
-        F.sum(F.when(starts_in_piece, F.col("monthly_premium")).otherwise(M.zero())).alias("acquired_in_piece")
-    )
-    before = Window.partitionBy("user_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_piece.select(
-        "user_id", "piece",
-        F.coalesce(F.sum("acquired_in_piece").over(before), M.zero()).alias("acquired_before_piece"),
-    )
-    return pieces.join(offsets.hint("merge"), ["user_id", "piece"], "inner")
-
-
-def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG,
-                        piece_grain: str = RUNNING_TOTAL_PIECE, running_total: bool = True) -> DataFrame:
+    per_group = contracts.groupBy("user_id", "contract_start_date", "product_group_key").agg(F.sum("monthly_premium").alias("premium"))
+    per_day = per_group.groupBy("user_id", "contract_start_date").agg(
+        F.collect_list(F.struct("product_group_key", "premium")).alias("by_group"), F.sum("premium").alias("acquired_on_day"))
+    by_day = Window.partitionBy("user_id").orderBy("contract_start_date")
+    before = F.sum("acquired_on_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    return per_day.select(
+        "user_id", F.col("contract_start_date").alias("span_from"),
+        F.date_sub(F.lead("contract_start_date").over(by_day), 1).alias("span_to"),
+        F.coalesce(before, M.zero()).alias("acquired_before"), "acquired_on_day", "by_group")
+
+
+def with_running_total(contracts: DataFrame) -> DataFrame:
+    """Cut each contract's days into spans with a constant running total of its customer.
+
+    Only a span's first day differs from the others: there the contracts that start on it come one after
+    the other in RUNNING_ORDER. ``total_on_first_day`` and ``total_after`` hold both values, so that no
+    window runs over contract-days. The join is on the customer alone; nothing after it needs a customer's
+    rows together, so adaptive execution may split a customer who holds very many contracts.
+    """
+    same_start = (Window.partitionBy("user_id", "contract_start_date", "product_group_key")
+                  .orderBy(*[F.col(c).asc_nulls_first() for c in RUNNING_ORDER[3:]])
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    own = contracts.withColumn("acquired_in_group", F.sum("monthly_premium").over(same_start))
+    steps = acquired_steps(contracts).withColumnRenamed("user_id", "step_user")
+    overlap = ((F.col("user_id") == F.col("step_user")) & (F.col("span_from") <= F.col("last_covered_day"))
+               & (F.col("span_from") >= F.col("contract_start_date")))
+    # Sizes are underestimated here, and both sides grow with the contracts: no broadcast.
+    spans = own.join(steps.hint("merge"), overlap)
+    group = F.col("product_group_key")
+    earlier_groups = F.aggregate("by_group", M.zero(), lambda total, g: M.money(total + F.when(
+        group.isNotNull() & (g["product_group_key"].isNull() | (g["product_group_key"] < group)), g["premium"]).otherwise(M.zero())))
+    starts = F.col("contract_start_date") == F.col("span_from")
+    cut = spans.select(
+        *contracts.columns, "acquired_in_group", "span_from", F.least("last_covered_day", "span_to").alias("span_until"),
+        M.money(F.col("acquired_before") + earlier_groups + F.when(starts, F.col("acquired_in_group")).otherwise(M.zero())).alias("total_on_first_day"),
+        M.money(F.col("acquired_before") + F.col("acquired_on_day")).alias("total_after"))
+    return cut
+
+
+def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG, running_total: bool = True) -> DataFrame:
     """One row per staged contract and covered day.
 
     Without ``running_total`` the column accumulated_acquired_premium is left out, and with it
-    every shuffle: each contract expands into its days where it is read.
+    every shuffle but the one that spreads the contracts.
 
     daily_premium spreads the monthly premium over the days of each day's month; the
     full premium is acquired on the start day; accumulated_acquired_premium is the
     customer's running acquired total over their contract-days in RUNNING_ORDER.
-
-    The running total is split by (customer, calendar piece), a week by default: a
-    small per-customer window over pieces gives the premium acquired before each
-    piece (at most one row per piece, so bounded even for a customer ID shared by a
-    huge number of contracts), and the day-level running sum runs only within one
-    customer-piece. A customer holding a large share of all contracts is thereby
-    spread over as many tasks as the calendar has pieces, instead of forming one
-    window partition.
     """
     contracts = contract_intervals(staged, cfg)
-    pieces = month_pieces(contracts, "contract_start_date", "last_covered_day", "piece", piece_grain)
-    joined = _with_earlier_acquired(pieces, piece_grain) if running_total else pieces
+    spans = with_running_total(contracts) if running_total else contracts.withColumns(
+        {"span_from": F.col("contract_start_date"), "span_until": F.col("last_covered_day")})
+    # Spans are hundreds of times fewer than their days, so the tasks that expand them need a count of their own.
+    spans = spans.repartition(int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # What is the same on many days is computed once per span.
+    spans = spans.withColumns({"product_group_id": surrogate_key(F.col("product_group_key")), **{
+        f"premium_of_{n}": M.premium_per_day(F.col("monthly_premium"), F.lit(n)) for n in MONTH_LENGTHS}})
 
     day = F.col("calendar_date")
-    days = joined.withColumn(
-        "calendar_date",
-        F.explode(piece_days(F.col("contract_start_date"), F.col("last_covered_day"), F.col("piece"), piece_grain)),
-    )
+    month_length = F.dayofmonth(F.last_day(day))
+    days = spans.withColumn("calendar_date", F.explode(F.sequence("span_from", "span_until")))
     acquired = F.when(day == F.col("contract_start_date"), F.col("monthly_premium")).otherwise(M.zero())
-    running = (
-        Window.partitionBy("user_id", "piece")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in RUNNING_ORDER])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     with_acquired = days.withColumn("acquired_premium", M.money(acquired))
-    accumulated = [M.money(F.col("acquired_before_piece") + F.sum("acquired_premium").over(running))
+    accumulated = [F.when(day == F.col("span_from"), F.col("total_on_first_day")).otherwise(F.col("total_after"))
                    .alias("accumulated_acquired_premium")] if running_total else []
     return with_acquired.select(
         D.calendar_date_key(day, cfg.calendar_start, cfg.calendar_end).alias("date_key"),
-        surrogate_key(F.col("product_group_key")).alias("product_group_id"),
+        "product_group_id",
         day,
         F.col("user_id"),
         F.col("product_group_key"),
         F.col("monthly_premium"),
-        M.prorate_daily(F.col("monthly_premium"), day).alias("daily_premium"),
+        F.coalesce(*[F.when(month_length == n, F.col(f"premium_of_{n}")) for n in MONTH_LENGTHS]).alias("daily_premium"),
         F.lit(1).cast("bigint").alias("active_contract_count"),
         F.col("acquired_premium"),
         *accumulated,

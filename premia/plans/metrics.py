@@ -26,6 +26,7 @@ from premia.functions import classify, dates as D
 from premia.functions.keys import composite_key
 from premia.operators.cumulative import dense_cumulative
 from premia.plans.calendar import calendar_attributes
+from premia.plans.coverage import coverage_by_day
 from premia.plans.customers import product_group_name
 from premia.plans.finance import party_name
 from premia.sources.schemas import MONEY
@@ -149,11 +150,13 @@ class StarSchema:
     """The two facts the metrics aggregate (dimensions are derived from their keys).
 
     ``customers_monthly``, the daily contract fact by month, answers the requests that don't tell
-    days apart, if given.
+    days apart, if given. ``contracts``, the intervals behind the fact, answer those by day and the
+    running totals, if given.
     """
     transactions: DataFrame
     customers_daily: DataFrame
     customers_monthly: DataFrame | None = None
+    contracts: DataFrame | None = None
 
     def fact(self, model: str, by_day: bool = True) -> DataFrame:
         if model == "transactions":
@@ -166,8 +169,12 @@ def needs_days(group_by: Sequence[str], grain: str | None) -> bool:
 
     Calendar attributes count as such, since the calendar may end within a month.
     """
-    return grain in ("day", "week") or any(
-        dim == "customer_daily" or dim.startswith(("date__", "calendar_day__")) for dim in group_by)
+    return grain in ("day", "week") or any(map(tells_days, group_by))
+
+
+def tells_days(dim: str) -> bool:
+    """Whether a dimension of the contract fact differs between the days of one contract."""
+    return dim == "customer_daily" or dim.startswith(("date__", "calendar_day__"))
 
 
 def describe_metrics(cfg: ReportingConfig = DEFAULT_CONFIG) -> list[dict[str, str]]:
@@ -205,6 +212,10 @@ def _simple_and_derived(schema: StarSchema, model: SemanticModel, names: Sequenc
                 needed.append(base)
     aggs = [METRICS[n].measure.column_expr().alias(n) for n in needed]
     keys = _output_names(group_by, grain)
+    if model.name == "customers_daily" and grain == "day" and schema.contracts is not None and not any(map(tells_days, group_by)):
+        kept = [c for c in schema.contracts.columns if c not in group_by]
+        grouped = schema.contracts.select(*kept, *_group_columns(model, group_by, None))
+        return coverage_by_day(grouped, group_by, METRIC_TIME).select(*keys, *names)
     fact = schema.fact(model.name, needs_days(group_by, grain))
     aggregated = fact.groupBy(*_group_columns(model, group_by, grain)).agg(*aggs)
     outputs = []
@@ -219,11 +230,17 @@ def _simple_and_derived(schema: StarSchema, model: SemanticModel, names: Sequenc
 
 def cumulative_by_day(schema: StarSchema, model: SemanticModel, metric: Metric,
                       group_by: Sequence[str]) -> DataFrame:
-    """The metric's all-time running total per group and day (dense days)."""
-    fact = schema.fact(model.name)
-    day = F.col(model.time_column).alias(METRIC_TIME)
+    """The metric's all-time running total per group and day (dense days).
+
+    Premium is acquired on first days only, so contract intervals are enough where they are given.
+    """
     dims = _group_columns(model, group_by, None)
-    daily = fact.groupBy(day, *dims).agg(metric.measure.column_expr().alias("__day_value"))
+    if schema.contracts is not None and metric.measure.column == "acquired_premium" and not any(map(tells_days, group_by)):
+        acquired = F.sum("monthly_premium").cast(MONEY).alias("__day_value")
+        daily = schema.contracts.groupBy(F.col("contract_start_date").alias(METRIC_TIME), *dims).agg(acquired, F.max("last_covered_day").alias("__last_day"))
+        return dense_cumulative(daily, list(group_by), METRIC_TIME, "__day_value", metric.name, last_day="__last_day")
+    day = F.col(model.time_column).alias(METRIC_TIME)
+    daily = schema.fact(model.name).groupBy(day, *dims).agg(metric.measure.column_expr().alias("__day_value"))
     return dense_cumulative(daily, list(group_by), METRIC_TIME, "__day_value", metric.name)
 
 

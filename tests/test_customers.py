@@ -87,12 +87,22 @@ def brute_force_running_total(fact):
     return fact.withColumn("accumulated_acquired_premium", F.sum("acquired_premium").over(w).cast("decimal(38,9)"))
 
 
-@pytest.mark.parametrize("grain", ["week", "month"])
-def test_split_running_total_equals_plain_window(spark, sf001, grain):
-    """The piece-split running total equals one window over each customer's days."""
-    staged = jobs.staged_contracts(spark, sf001)
-    fact = without(customers.customer_daily_fact(staged, piece_grain=grain), "loaded_at")
-    assert_same_frames(fact, brute_force_running_total(fact), f"running total by {grain}")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_running_total_equals_plain_window(spark, data_root, folder):
+    """The running total by spans equals one window over each customer's days."""
+    staged = jobs.staged_contracts(spark, f"{data_root}/{folder}")
+    fact = without(customers.customer_daily_fact(staged), "loaded_at")
+    assert_same_frames(fact, brute_force_running_total(fact), f"running total, {folder}")
+
+
+def test_one_customer_starting_everything_in_one_week(spark):
+    """The days of a customer whose contracts all start within a week spread over the tasks (made-up rows)."""
+    rows = [("hot", group, f"{1 + i % 9}.00", None, f"2024-01-{1 + i % 7:02d} 00:00:00", None) for i in range(300) for group in ("dog", "cat", None)]
+    cfg = ReportingConfig(as_of=dt.date(2024, 6, 30))
+    fact = without(customers.customer_daily_fact(customers.stage_contracts(contract_rows(spark, rows), cfg), cfg), "loaded_at")
+    assert_same_frames(fact, brute_force_running_total(fact), "hot customer and week")
+    per_task = [r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 8 and max(per_task) < 2 * sum(per_task) / 8
 
 
 def test_one_customer_holding_most_contracts(spark):

@@ -1,6 +1,8 @@
 """Metric requests checked against direct aggregations of the facts."""
 
 import csv
+import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from premia import jobs
 from premia.functions import classify
 from premia.plans import metrics
+from premia.plans.coverage import coverage_by_day
 from tests.support import assert_same_frames
 
 
@@ -117,3 +120,32 @@ def test_request_from_the_command_line(spark, sf0001, capsys):
     lines = capsys.readouterr().out.split()
     assert lines[0] == "party__party_type,transaction_count"
     assert sum(int(line.rsplit(",", 1)[1]) for line in lines[1:]) == jobs.transactions(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("group_by", [[], ["is_active"], ["product_group__product_category", "is_active"], ["customer"]])
+def test_days_from_interval_events_equal_the_daily_fact(spark, data_root, folder, group_by):
+    schema = jobs.star_schema(spark, f"{data_root}/{folder}")
+    by_days = metrics.StarSchema(schema.transactions, schema.customers_daily)
+    asked = ["active_customers", "active_contracts", "total_daily_premium", "total_acquired_premium"]
+    got, want = (metrics.query_metrics(s, asked, group_by, "day") for s in (schema, by_days))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert_same_frames(got, want, f"days of {folder} by {group_by}")
+
+
+def test_running_total_from_contract_starts_equals_the_daily_fact(spark, data_root):
+    schema = jobs.star_schema(spark, f"{data_root}/odd")
+    by_days = metrics.StarSchema(schema.transactions, schema.customers_daily)
+    for group_by in ([], ["product_group"]):
+        got, want = (metrics.query_metrics(s, ["cumulative_acquired_premium"], group_by, "day") for s in (schema, by_days))
+        assert_same_frames(got, want, f"running total by {group_by}")
+
+
+def test_customer_with_overlapping_contracts_counts_once_a_day(spark):
+    # Made-up contracts: nested, touching and apart, two of them equal, and one without a customer.
+    days = [("u", 1, 9), ("u", 3, 5), ("u", 3, 5), ("u", 10, 12), ("u", 20, 20), ("v", 5, 11), (None, 1, 2)]
+    rows = [(user, dt.date(2024, 2, a), dt.date(2024, 2, b), Decimal(29)) for user, a, b in days]
+    got = coverage_by_day(spark.createDataFrame(rows, "user_id string, contract_start_date date, last_covered_day date, monthly_premium decimal(38,9)"))
+    want = {d: [(u, a, b) for u, a, b in days if a <= d <= b] for d in range(1, 30)}
+    assert {r.metric_time.day: (r.active_customers, r.active_contracts, r.total_daily_premium) for r in got.collect()} == {
+        d: (len({u for u, _, _ in c if u}), len(c), len(c)) for d, c in want.items() if c}
