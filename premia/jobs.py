@@ -8,10 +8,13 @@ may be any path Spark can read (local, HDFS, object store).
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
+from premia.operators.lookup import StoredDimension
 from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports, versions
 from premia.session import ensure_utc
 from premia.sources import readers
@@ -234,6 +237,18 @@ def premium_metrics_by_weekend(spark, data_dir, cfg=None):
         spark, data_dir, cfg).withColumnRenamed("date__is_weekend", "is_weekend")
 
 
+def premium_by_partner_region(spark, data_dir, register: DataFrame, cfg=None):
+    """Finance metrics per month and partner region, as a stored partner register has it on each day.
+
+    ``register`` has ``party_key``, ``region_name``, ``valid_from`` and ``valid_to``.
+    """
+    cfg = cfg or ReportingConfig()
+    party = StoredDimension(register, "party_key", ("region_name",), "valid_from", "valid_to")
+    schema = dataclasses.replace(star_schema(spark, data_dir, cfg), dimensions={"party": party})
+    by_region = metrics.query_metrics(schema, FINANCE_METRICS, ["party__region_name"], "month", cfg)
+    return by_region.select(F.col("party__region_name").alias("region_name"), "metric_time", *FINANCE_METRICS)
+
+
 def metric_query_service(spark, data_dir, cfg=None):
     """Every metric of both facts by month: a full request through the metric layer."""
     cfg = cfg or ReportingConfig()

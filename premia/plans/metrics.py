@@ -8,14 +8,16 @@ carries the customer measures and reaches the product group entity and the calen
 Dimension attributes are the same pure functions of the entity key that build the
 dimension tables, so an ``entity__attribute`` request is answered by deriving the
 attribute in place (what the left join to the dimension returns, NULL for keys the
-dimension lacks) instead of joining a dimension that grows with the data. Each model
+dimension lacks) instead of joining a dimension that grows with the data. Attributes
+that no function of the key gives, such as a partner's region, come from dimension
+tables that the schema names. The facts are then aggregated by key first. Each model
 is aggregated on its own; several models are then aligned on the shared group columns
 (drill-across), so no fact multiplies the other's rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,7 @@ from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import classify, dates as D
 from premia.functions.keys import composite_key
 from premia.operators.cumulative import dense_cumulative
+from premia.operators.lookup import StoredDimension, lookup
 from premia.plans.calendar import calendar_attributes
 from premia.plans.coverage import coverage_by_day
 from premia.plans.customers import product_group_name
@@ -72,10 +75,15 @@ def _keyed(key: str, derive: Callable[[Column], Column]) -> Callable[[], Column]
     return lambda: F.when(F.col(key).isNotNull(), derive(F.col(key)))
 
 
+#: The column that holds each entity's key in its fact.
+ENTITY_KEYS = {"party": "party_key", "product_group": "product_group_key", "customer": "user_id"}
+
+
 @dataclass(frozen=True)
 class SemanticModel:
     name: str
     time_column: str
+    entities: tuple[str, ...]
     dimensions: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
 
@@ -110,8 +118,8 @@ def semantic_models(cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, Semantic
         dims |= {name.replace("date__", "calendar_day__", 1): build for name, build in dims.items()
                  if name.startswith("date__")}
     return {
-        "transactions": SemanticModel("transactions", "transaction_date", tx_dims),
-        "customers_daily": SemanticModel("customers_daily", "calendar_date", cust_dims),
+        "transactions": SemanticModel("transactions", "transaction_date", ("party",), tx_dims),
+        "customers_daily": SemanticModel("customers_daily", "calendar_date", ("product_group", "customer"), cust_dims),
     }
 
 
@@ -147,7 +155,10 @@ METRICS: dict[str, Metric] = {
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The two facts the metrics aggregate (dimensions are derived from their keys).
+    """The two facts the metrics aggregate, and ``dimensions`` stored for ``party``, ``product_group`` or ``customer``.
+
+    An attribute ``region`` of a stored party dimension is asked for as ``party__region``. Other
+    dimensions are derived from the keys of the facts.
 
     ``customers_monthly``, the daily contract fact by month, answers the requests that don't tell
     days apart, if given. ``contracts``, the intervals behind the fact, answer those by day and the
@@ -157,6 +168,13 @@ class StarSchema:
     customers_daily: DataFrame
     customers_monthly: DataFrame | None = None
     contracts: DataFrame | None = None
+    dimensions: Mapping[str, StoredDimension] = field(default_factory=dict)
+
+    def stored(self, model: SemanticModel, dim: str) -> StoredDimension | None:
+        """The stored dimension that a request's ``entity__attribute`` comes from, if any."""
+        entity, _, attribute = dim.partition("__")
+        found = self.dimensions.get(entity) if entity in model.entities else None
+        return found if found and attribute in found.attributes else None
 
     def fact(self, model: str, by_day: bool = True) -> DataFrame:
         if model == "transactions":
@@ -202,6 +220,35 @@ def _output_names(group_by: Sequence[str], grain: str | None) -> list[str]:
     return ([METRIC_TIME] if grain is not None else []) + list(group_by)
 
 
+def _by_stored_dimensions(schema: StarSchema, model: SemanticModel, measures: Mapping[str, Measure],
+                          group_by: Sequence[str], grain: str | None) -> DataFrame:
+    """Aggregate by attributes of stored dimensions.
+
+    The fact is summed per entity key, and per day where a dimension has history, before any lookup, so
+    that a key on a large share of all rows costs a row per task. Columns to count distinct stay as keys.
+    """
+    wanted: dict[str, list[str]] = {}
+    for dim in group_by:
+        if schema.stored(model, dim):
+            entity, _, attribute = dim.partition("__")
+            wanted.setdefault(entity, []).append(attribute)
+    others = [dim for dim in group_by if not schema.stored(model, dim)]
+    history = any(schema.dimensions[e].has_history for e in wanted)
+    keys = [F.col(ENTITY_KEYS[e]).alias(f"__{e}") for e in wanted]
+    day = [F.col(model.time_column).alias("__day")] if history else []
+    counted = {m.column: f"__distinct_{m.column}" for m in measures.values() if m.agg == "count_distinct"}
+    summed = {n: m for n, m in measures.items() if m.agg != "count_distinct"}
+    fact = schema.fact(model.name, history or needs_days(group_by, grain))
+    rows = fact.groupBy(*_group_columns(model, others, grain), *keys, *day, *[F.col(c).alias(n) for c, n in counted.items()]).agg(
+        F.count("*").alias("__rows"), *[m.column_expr().alias(n) for n, m in summed.items()])
+    for entity, attributes in wanted.items():
+        found = lookup(rows, schema.dimensions[entity], f"__{entity}", attributes, "__day" if history else None)
+        rows = found.withColumnsRenamed({a: f"{entity}__{a}" for a in attributes})
+    return rows.groupBy(*_output_names(group_by, grain)).agg(*[
+        F.countDistinct(counted[m.column]).alias(n) if m.agg == "count_distinct" else F.sum(n).cast(rows.schema[n].dataType).alias(n)
+        for n, m in measures.items()])
+
+
 def _simple_and_derived(schema: StarSchema, model: SemanticModel, names: Sequence[str],
                         group_by: Sequence[str], grain: str | None) -> DataFrame:
     needed: list[str] = []
@@ -210,14 +257,18 @@ def _simple_and_derived(schema: StarSchema, model: SemanticModel, names: Sequenc
         for base in (metric.inputs if metric.kind == "derived" else (name,)):
             if base not in needed:
                 needed.append(base)
-    aggs = [METRICS[n].measure.column_expr().alias(n) for n in needed]
+    measures = {n: METRICS[n].measure for n in needed}
     keys = _output_names(group_by, grain)
-    if model.name == "customers_daily" and grain == "day" and schema.contracts is not None and not any(map(tells_days, group_by)):
+    stored = any(schema.stored(model, dim) for dim in group_by)
+    if not stored and model.name == "customers_daily" and grain == "day" and schema.contracts is not None and not any(map(tells_days, group_by)):
         kept = [c for c in schema.contracts.columns if c not in group_by]
         grouped = schema.contracts.select(*kept, *_group_columns(model, group_by, None))
         return coverage_by_day(grouped, group_by, METRIC_TIME).select(*keys, *names)
-    fact = schema.fact(model.name, needs_days(group_by, grain))
-    aggregated = fact.groupBy(*_group_columns(model, group_by, grain)).agg(*aggs)
+    if stored:
+        aggregated = _by_stored_dimensions(schema, model, measures, group_by, grain)
+    else:
+        fact = schema.fact(model.name, needs_days(group_by, grain))
+        aggregated = fact.groupBy(*_group_columns(model, group_by, grain)).agg(*[m.column_expr().alias(n) for n, m in measures.items()])
     outputs = []
     for name in names:
         metric = METRICS[name]
@@ -234,6 +285,9 @@ def cumulative_by_day(schema: StarSchema, model: SemanticModel, metric: Metric,
 
     Premium is acquired on first days only, so contract intervals are enough where they are given.
     """
+    if any(schema.stored(model, dim) for dim in group_by):
+        daily = _by_stored_dimensions(schema, model, {"__day_value": metric.measure}, group_by, "day")
+        return dense_cumulative(daily, list(group_by), METRIC_TIME, "__day_value", metric.name)
     dims = _group_columns(model, group_by, None)
     if schema.contracts is not None and metric.measure.column == "acquired_premium" and not any(map(tells_days, group_by)):
         acquired = F.sum("monthly_premium").cast(MONEY).alias("__day_value")
