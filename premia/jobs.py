@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
 from premia.operators.lookup import StoredDimension
-from premia.plans import builds, calendar, churn, customers, estimates, finance, metrics, quality, reports, versions
+from premia.plans import builds, calendar, churn, customer_bitmaps, customers, estimates, finance, metrics, quality, reports, versions
 from premia.session import ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore
@@ -237,6 +237,13 @@ def premium_metrics_by_weekend(spark, data_dir, cfg=None):
         spark, data_dir, cfg).withColumnRenamed("date__is_weekend", "is_weekend")
 
 
+def active_customers_by_grain(spark, data_dir, cfg=None, store: TableStore | None = None):
+    """Exact distinct customers per month, quarter and year, from customer bitmaps stored once."""
+    cfg = cfg or ReportingConfig()
+    return customer_bitmaps.customers_by_grain(
+        customer_bitmaps.store_customer_bitmaps(contract_months(spark, data_dir, cfg), store or TableStore(spark)))
+
+
 def premium_by_partner_region(spark, data_dir, register: DataFrame, cfg=None):
     """Finance metrics per month and partner region, as a stored partner register has it on each day.
 

@@ -4,6 +4,7 @@ and all of a run's tables are published together at the end."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,27 @@ CLUSTER_KEYS = ("product_group_key", "user_id")
 DAY_KEY = ("calendar_date",)
 
 
+def _writer(store: TableStore, run: str, observed: dict[str, int] | None) -> Callable[..., DataFrame]:
+    """Write a run's tables, and count what their checks need in the same pass if ``observed`` is given."""
+    def write(name: str, table: DataFrame, **layout: Sequence[str]) -> DataFrame:
+        counts = quality.counts_while_writing(name) if observed is not None else None
+        return store.write(run, name, table, observe=counts, observed=observed, **layout)
+
+    return write
+
+
 def build_finance_reporting(charges: DataFrame, close: DataFrame, store: TableStore,
                             cfg: ReportingConfig = DEFAULT_CONFIG, run_id: str | None = None,
-                            commit: bool = True) -> dict[str, DataFrame]:
+                            commit: bool = True, observed: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Stage, ledger, party dimension, fact, monthly premiums and reconciliation."""
     run = run_id or new_run_id()
-    staged = store.write(run, "stage_charges", finance.stage_charges(charges, cfg))
-    ledger = store.write(run, "premium_ledger", finance.premium_ledger(staged))
-    parties = store.write(run, "party_dimension", finance.party_dimension(staged, cfg))
-    fact = store.write(run, "transaction_fact", finance.transaction_fact(ledger, cfg))
-    monthly = store.write(run, "monthly_premiums", finance.monthly_premiums(fact))
-    recon = store.write(run, "premium_reconciliation", finance.premium_reconciliation(monthly, close, cfg))
+    write = _writer(store, run, observed)
+    staged = write("stage_charges", finance.stage_charges(charges, cfg))
+    ledger = write("premium_ledger", finance.premium_ledger(staged))
+    parties = write("party_dimension", finance.party_dimension(staged, cfg))
+    fact = write("transaction_fact", finance.transaction_fact(ledger, cfg))
+    monthly = write("monthly_premiums", finance.monthly_premiums(fact))
+    recon = write("premium_reconciliation", finance.premium_reconciliation(monthly, close, cfg))
     if commit:
         store.commit(run, FINANCE_TABLES)
     return {"stage_charges": staged, "premium_ledger": ledger, "party_dimension": parties,
@@ -43,21 +54,20 @@ def build_finance_reporting(charges: DataFrame, close: DataFrame, store: TableSt
 
 def build_customer_reporting(spark: SparkSession, contracts: DataFrame, store: TableStore,
                              cfg: ReportingConfig = DEFAULT_CONFIG, run_id: str | None = None,
-                             commit: bool = True) -> dict[str, DataFrame]:
+                             commit: bool = True, observed: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Staged contracts, dimensions, daily fact, KPI table and time spine.
 
     The export is parsed while the staged table is written, so malformed time text
     fails the run before any table of this run is published.
     """
     run = run_id or new_run_id()
-    staged = store.write(run, "stage_contracts", customers.stage_contracts(contracts, cfg))
-    groups = store.write(run, "product_group_dimension", customers.product_group_dimension(staged, cfg))
-    dates = store.write(run, "date_dimension", calendar.date_dimension(spark, cfg))
-    spine = store.write(run, "time_spine", calendar.time_spine(dates))
-    fact = store.write(run, "customer_daily_fact", customers.customer_daily_fact(staged, cfg),
-                       cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
-    kpis = store.write(run, "customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS,
-                       split_by=DAY_KEY)
+    write = _writer(store, run, observed)
+    staged = write("stage_contracts", customers.stage_contracts(contracts, cfg))
+    groups = write("product_group_dimension", customers.product_group_dimension(staged, cfg))
+    dates = write("date_dimension", calendar.date_dimension(spark, cfg))
+    spine = write("time_spine", calendar.time_spine(dates))
+    fact = write("customer_daily_fact", customers.customer_daily_fact(staged, cfg), cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
+    kpis = write("customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
     if commit:
         store.commit(run, CUSTOMER_TABLES)
     return {"stage_contracts": staged, "product_group_dimension": groups, "date_dimension": dates,
@@ -78,19 +88,17 @@ CLOSE_REQUIRED = ("party", "month", "premium")
 
 
 def load_accounting_close(close: DataFrame, store: TableStore, run_id: str | None = None,
-                          commit: bool = True) -> CloseLoad:
+                          commit: bool = True, observed: dict[str, int] | None = None) -> CloseLoad:
     """Store the close as keyed in and count NULLs in party, month and premium.
 
     A nonzero count is an error-level check failure, but the rows are kept and stored.
     """
     run = run_id or new_run_id()
-    table = store.write(run, "accounting_close", close)
-    counts_row = table.agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in CLOSE_REQUIRED]
-    ).first()
+    counts = {} if observed is None else observed
+    table = _writer(store, run, counts)("accounting_close", close)
     if commit:
         store.commit(run, ["accounting_close"])
-    return CloseLoad(table, {c: int(counts_row[c]) for c in CLOSE_REQUIRED})
+    return CloseLoad(table, {c: counts[f"not_null.accounting_close.{c}"] for c in CLOSE_REQUIRED})
 
 
 def write_daily_fact_partitioned(fact: DataFrame, store: TableStore, run_id: str | None = None,
@@ -164,16 +172,17 @@ def nightly_build(spark: SparkSession, charges: DataFrame, contracts: DataFrame,
                   fail_on_error: bool = True) -> NightlyResult:
     """Load the close, build and publish finance and customer tables, then check them.
 
-    Every check runs over the tables just written. The report is written as its own
-    table, and the run is stored as failed or succeeded. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
+    Checks that are counts over rows are made while the tables are written, the others over what
+    was written. The report is written as its own table, and the run is stored as failed or succeeded. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
     status 'error' (warnings pass), after everything is written.
     """
     run = new_run_id()
-    close_load = load_accounting_close(close, store, run, commit=False)
-    fin = build_finance_reporting(charges, close_load.table, store, cfg, run, commit=False)
-    cust = build_customer_reporting(spark, contracts, store, cfg, run, commit=False)
+    observed: dict[str, int] = {}
+    close_load = load_accounting_close(close, store, run, commit=False, observed=observed)
+    fin = build_finance_reporting(charges, close_load.table, store, cfg, run, commit=False, observed=observed)
+    cust = build_customer_reporting(spark, contracts, store, cfg, run, commit=False, observed=observed)
     tables = {**fin, **cust, "premium_charges": charges, "accounting_close": close_load.table}
-    report = store.write(run, "quality_report", quality.quality_report(tables))
+    report = store.write(run, "quality_report", quality.quality_report(tables, observed))
     failed = sorted(r["check_name"] for r in report.where(F.col("status") == "error").select("check_name").collect())
     store.commit(run, ["accounting_close", *FINANCE_TABLES, *CUSTOMER_TABLES, "quality_report"],
                  status="failed" if failed else "succeeded")

@@ -3,15 +3,16 @@
 The declarations cover the raw charges, staged, dimension, fact and mart tables and
 the accounting close. ``tables`` maps table names to DataFrames (the tables of one
 build). Not-null checks are evaluated with one aggregate per table over all of its
-declared columns; uniqueness and relationship checks aggregate by value first, so a
+declared columns. A build counts them, and whatever else is a count over rows, while it
+writes the tables. Uniqueness and relationship checks aggregate by value first, so a
 value repeated on a third of all rows costs one row per task before any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.operators.grain import distinct_count_above, duplicate_groups
@@ -67,6 +68,13 @@ RELATIONSHIPS = (
     ("customer_daily_fact", "product_group_key", "product_group_dimension", "product_group_key"),
 )
 
+#: Table tests that find single rows: the table and the SQL condition of an offending row.
+ROW_TESTS = {
+    "gross_non_negative": ("transaction_fact", "gross_premium_amount < 0"),
+    "net_within_gross": ("transaction_fact", "net_premium_amount > gross_premium_amount"),
+    "negative_processed": ("stage_charges", "status = 'processed' and premium_amount < 0"),
+}
+
 FINDING_COLUMNS = ["model", "column_name", "value", "row_count"]
 
 
@@ -144,11 +152,11 @@ def check_daily_grain(fact: DataFrame) -> DataFrame:
 
 
 def check_gross_non_negative(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("gross_premium_amount") < 0).select("transaction_id", "gross_premium_amount")
+    return fact.where(ROW_TESTS["gross_non_negative"][1]).select("transaction_id", "gross_premium_amount")
 
 
 def check_net_within_gross(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("net_premium_amount") > F.col("gross_premium_amount")).select(
+    return fact.where(ROW_TESTS["net_within_gross"][1]).select(
         "transaction_id", "gross_premium_amount", "net_premium_amount")
 
 
@@ -158,7 +166,7 @@ def check_monthly_grain(monthly: DataFrame) -> DataFrame:
 
 def check_negative_processed(staged: DataFrame) -> DataFrame:
     """Warning only: processed charges with a negative amount before sign correction."""
-    return staged.where((F.col("status") == "processed") & (F.col("premium_amount") < 0)).select(
+    return staged.where(ROW_TESTS["negative_processed"][1]).select(
         "transaction_id", "created_at", "premium_amount", "charged_party", "status")
 
 
@@ -171,45 +179,69 @@ def check_single_currency(fact: DataFrame) -> DataFrame:
 WARN_ONLY = {"negative_processed"}
 
 
-def table_tests(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "daily_grain": check_daily_grain(tables["customer_daily_fact"]),
-        "gross_non_negative": check_gross_non_negative(tables["transaction_fact"]),
-        "net_within_gross": check_net_within_gross(tables["transaction_fact"]),
-        "monthly_grain": check_monthly_grain(tables["monthly_premiums"]),
-        "negative_processed": check_negative_processed(tables["stage_charges"]),
-        "single_currency": check_single_currency(tables["transaction_fact"]),
+def table_tests(tables: Mapping[str, DataFrame], settled: Container[str] = ()) -> dict[str, DataFrame]:
+    """The offending rows of each table test that isn't ``settled`` yet."""
+    tests = {
+        "daily_grain": (check_daily_grain, "customer_daily_fact"),
+        "gross_non_negative": (check_gross_non_negative, "transaction_fact"),
+        "net_within_gross": (check_net_within_gross, "transaction_fact"),
+        "monthly_grain": (check_monthly_grain, "monthly_premiums"),
+        "negative_processed": (check_negative_processed, "stage_charges"),
+        "single_currency": (check_single_currency, "transaction_fact"),
     }
+    return {name: check(tables[model]) for name, (check, model) in tests.items() if name not in settled}
+
+
+def counts_while_writing(model: str) -> dict[str, Column]:
+    """The checks of a table that need no more than a count over its rows, as aggregates by check name.
+
+    For accepted values and the single currency the aggregate only tells whether anything is wrong.
+    """
+    counts = {f"not_null.{m}.{c}": F.count_if(F.col(c).isNull()) for m, c in NOT_NULL if m == model}
+    counts |= {name: F.count_if(F.expr(bad)) for name, (m, bad) in ROW_TESTS.items() if m == model}
+    counts |= {f"accepted_values.{m}.{c}": F.count_if(~F.col(c).isin(*allowed)) for m, c, allowed in ACCEPTED_VALUES if m == model}
+    if model == "transaction_fact":
+        currency = F.col("premium_currency")
+        counts["single_currency"] = F.coalesce(F.min(currency) != F.max(currency), F.lit(False)).cast("bigint")
+    return counts
+
+
+def settled_checks(observed: Mapping[str, int]) -> dict[str, int]:
+    """The failures of checks that the counts made while writing settle for good."""
+    return {name: n for name, n in observed.items() if n == 0 or name.startswith("not_null.") or name in ROW_TESTS}
 
 
-def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def quality_report(tables: Mapping[str, DataFrame], observed: Mapping[str, int] | None = None) -> DataFrame:
     """Failure count and pass, warn or error for all 44 declared checks.
 
     not_null counts NULL rows; unique and accepted_values count distinct offending
     values; relationships count orphan child rows; table tests count their rows.
+    Checks settled by ``observed``, the counts made while the tables were written, read no table again.
     """
-    not_null = check_not_null(tables).select(
-        F.concat_ws(".", F.lit("not_null"), "model", "column_name").alias("check_name"), "failures")
-
-    def per_declaration(findings: DataFrame, kind: str, declarations, measure) -> DataFrame:
-        names = F.concat_ws(".", F.lit(kind), "model", "column_name")
-        counted = findings.groupBy(names.alias("check_name")).agg(measure.alias("found"))
-        every = findings.sparkSession.createDataFrame(
-            [(f"{kind}.{d[0]}.{d[1]}",) for d in declarations], "check_name string")
-        return every.join(counted, "check_name", "left").select(
-            "check_name", F.coalesce("found", F.lit(0)).cast("bigint").alias("failures"))
-
-    unique = per_declaration(check_unique(tables), "unique", UNIQUE, F.count(F.lit(1)))
-    accepted = per_declaration(check_accepted_values(tables), "accepted_values", ACCEPTED_VALUES,
-                               F.count(F.lit(1)))
-    related = per_declaration(check_relationships(tables), "relationships", RELATIONSHIPS,
-                              F.sum("row_count"))
-    tests = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(name).alias("check_name"), "failures")
-        for name, df in table_tests(tables).items()
-    ]
-    report = _union([not_null, unique, accepted, related, *tests])
+    settled = settled_checks(observed or {})
+    spark = next(iter(tables.values())).sparkSession
+    parts = [spark.createDataFrame(list(settled.items()), "check_name string, failures bigint")]
+
+    def left(kind: str, declarations: Sequence[tuple]) -> list[tuple]:
+        return [d for d in declarations if f"{kind}.{d[0]}.{d[1]}" not in settled]
+
+    def add(kind: str, declarations: Sequence[tuple], check: Callable[..., DataFrame], measure: Column) -> None:
+        declared = left(kind, declarations)
+        if declared:
+            names = F.concat_ws(".", F.lit(kind), "model", "column_name")
+            counted = check(tables, declared).groupBy(names.alias("check_name")).agg(measure.alias("found"))
+            every = spark.createDataFrame([(f"{kind}.{d[0]}.{d[1]}",) for d in declared], "check_name string")
+            parts.append(every.join(counted, "check_name", "left").select("check_name", F.coalesce("found", F.lit(0)).cast("bigint").alias("failures")))
+
+    nulls = left("not_null", NOT_NULL)
+    if nulls:
+        parts.append(check_not_null(tables, nulls).select(F.concat_ws(".", F.lit("not_null"), "model", "column_name").alias("check_name"), "failures"))
+    add("unique", UNIQUE, check_unique, F.count(F.lit(1)))
+    add("accepted_values", ACCEPTED_VALUES, check_accepted_values, F.count(F.lit(1)))
+    add("relationships", RELATIONSHIPS, check_relationships, F.sum("row_count"))
+    parts += [df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(F.lit(name).alias("check_name"), "failures")
+              for name, df in table_tests(tables, settled).items()]
+    report = _union(parts)
     status = (
         F.when(F.col("failures") == 0, "pass")
         .when(F.col("check_name").isin(*WARN_ONLY), "warn")

@@ -21,11 +21,12 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
+
 def new_run_id() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -73,18 +74,26 @@ class TableStore:
         return f"{self.root}/{name}/run={run_id}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              cluster_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> DataFrame:
+              cluster_by: Sequence[str] = (), split_by: Sequence[str] = (),
+              observe: Mapping[str, Column] | None = None, observed: dict[str, int] | None = None) -> DataFrame:
         """Write a new version of ``name`` for this run and return it as read back.
 
+        The aggregates in ``observe`` are computed while the rows are written, and added to ``observed``.
+
         ``cluster_by`` stores rows range-partitioned and sorted by those columns;
         ``partition_by`` adds Hive-style folders (for month partitions).
         """
         path = self.version_path(name, run_id)
         out = clustered(df, [*partition_by, *cluster_by], split_by) if cluster_by or partition_by else df
+        seen = Observation() if observe else None
+        if seen:
+            out = out.observe(seen, *[col.alias(key) for key, col in observe.items()])
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if seen:
+            observed.update(seen.get)
         return self.spark.read.parquet(path)
 
     def write_parts(self, run_id: str, name: str, df: DataFrame, part_col: str,

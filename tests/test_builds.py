@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from premia import ReportingConfig, jobs
-from premia.plans import builds, customers
+from premia.plans import builds, customers, quality
 from premia.sources import readers
 from premia.sources.schemas import CONTRACT_EXPORT_TEXT
 from premia.sources.sinks import TableStore
@@ -121,3 +121,19 @@ def test_command_line_runs(spark, sf0001):
     assert TableStore(spark, root).read("premium_reconciliation").count() > 0
     assert main(["nightly", "--input", sf0001, "--tables", root]) == 1
     assert TableStore(spark, root).read("quality_report").count() == 44
+
+
+@pytest.mark.parametrize("rows", ["odd", "none"])
+def test_counts_made_while_writing_give_the_same_report(spark, data_root, store, rows):
+    inputs = [read(spark, f"{data_root}/odd") for read in (jobs.raw_charges, jobs.raw_contracts, jobs.raw_close)]
+    charges, contracts, close = inputs if rows == "odd" else [df.limit(0) for df in inputs]
+    observed = {}
+    loaded = builds.load_accounting_close(close, store, observed=observed)
+    tables = builds.build_finance_reporting(charges, loaded.table, store, observed=observed)
+    tables |= builds.build_customer_reporting(spark, contracts, store, observed=observed)
+    tables |= {"premium_charges": charges, "accounting_close": loaded.table}
+    assert_same_frames(quality.quality_report(tables, observed), quality.quality_report(tables), "report")
+    # Only the raw charges are still read for NULLs, since a build doesn't write them.
+    assert len([name for name in observed if name.startswith("not_null.")]) == len(quality.NOT_NULL) - 1
+    if rows == "odd":
+        assert any(observed.values())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from premia import jobs
 from premia.plans import metrics
+from premia.sources.sinks import TableStore
 from tests.support import assert_matches_reference, duck
 
 
@@ -34,6 +35,13 @@ def test_matches_reference_sql(spark, sf001, con, name):
     assert_matches_reference(getattr(jobs, name)(spark, sf001), con, name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customers_across_grains_match_sql(spark, data_root, scratch, folder):
+    data = f"{data_root}/{folder}"
+    got = jobs.active_customers_by_grain(spark, data, store=TableStore(spark, scratch))
+    assert_matches_reference(got, duck(data), "active_customers_by_grain")
+
+
 def test_dimension_of_the_other_fact_is_rejected(spark, sf0001):
     schema = jobs.star_schema(spark, sf0001)
     with pytest.raises(ValueError):
