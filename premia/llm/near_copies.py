@@ -62,23 +62,51 @@ def spare(size: int) -> int:
     return size // 10 + 1
 
 
+def _gather(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places from each start to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum()) if len(sizes) else starts
+
+
+class _Postings:
+    """Which sets hold each shingle among the first few of theirs."""
+
+    def __init__(self, shingles: np.ndarray, owners: np.ndarray, n_shingles: int):
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], owners[order]
+        self.starts = np.searchsorted(self.shingles, np.arange(n_shingles + 1))
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        return self.owners[_gather(self.starts[shingles], self.starts[shingles + 1])]
+
+    def keep(self, wanted: np.ndarray) -> "_Postings":
+        rest = wanted[self.owners]
+        return _Postings(self.shingles[rest], self.owners[rest], len(self.starts) - 1)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Component numbers of sets, linked where 100 x intersection >= percent x union.
 
-    The search asks one set at a time for its links to those not reached yet, and drops the
-    others from the index as it goes on, so that a dense cluster takes few comparisons.
+    Shingles are ordered from the rarest to the most common. Of two similar sets, the smaller one then
+    shares a shingle of its short prefix with the longer prefix of the other, so that only prefixes are
+    searched. What a whole template has in common comes last and brings no two pages together. The search
+    asks one set at a time for its links to those not reached yet, and drops the others as it goes on, so
+    that a dense cluster takes few comparisons.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
-    flat = np.concatenate(sets)
-    order = np.argsort(flat, kind="stable")
-    owner = np.repeat(np.arange(count), sizes)[order]
-    starts = np.flatnonzero(np.concatenate(([True], flat[order][1:] != flat[order][:-1])))
-    ends = np.append(starts[1:], len(flat))
-    place = np.empty(len(flat), dtype=np.int64)
-    place[order] = np.repeat(np.arange(len(starts)), ends - starts)
-    own = np.split(place, np.cumsum(sizes)[:-1])
-    component = np.full(count, -1)
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    _, shingle, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), dtype=np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    owner = np.repeat(np.arange(count), sizes)
+    shingle = rank[shingle]
+    shingle = shingle[np.lexsort((shingle, owner))]
+    place = np.arange(len(shingle)) - first[owner]
+    n_long = sizes + 1 + -percent * sizes // 100
+    n_short = sizes + 1 + -2 * percent * sizes // (100 + percent)
+    long, short = (_Postings(shingle[place < n[owner]], owner[place < n[owner]], len(often)) for n in (n_long, n_short))
+    component, asked = np.full(count, -1), np.zeros(len(often), dtype=bool)
     waiting, indexed = count, count
     for seed in range(count):
         if component[seed] >= 0:
@@ -87,14 +115,18 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         waiting -= 1
         while queue and waiting:
             if waiting * 2 < indexed:
-                rest = component[owner] < 0
-                before = np.concatenate(([0], np.cumsum(rest)))
-                owner, starts, ends, indexed = owner[rest], before[starts], before[ends], waiting
+                long, short, indexed = long.keep(component < 0), short.keep(component < 0), waiting
             at = queue.pop()
-            low, size = starts[own[at]], ends[own[at]] - starts[own[at]]
-            spread = np.repeat(low - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())
-            shared = np.bincount(owner[spread], minlength=count)
-            near = np.flatnonzero((component < 0) & (shared > 0) & (100 * shared >= percent * (sizes + sizes[at] - shared)))
+            own = shingle[first[at] : first[at + 1]]
+            near = np.concatenate((short.of(own[: n_long[at]]), long.of(own[: n_short[at]])))
+            near = np.unique(near[component[near] < 0])
+            near = near[100 * np.minimum(sizes[near], sizes[at]) >= percent * np.maximum(sizes[near], sizes[at])]
+            if not len(near):
+                continue
+            asked[own] = True
+            shared = np.add.reduceat(asked[shingle[_gather(first[near], first[near + 1])]], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            asked[own] = False
+            near = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
             component[near] = seed
             queue += near.tolist()
             waiting -= len(near)

@@ -96,8 +96,9 @@ def read_file(system: pa.fs.FileSystem, path: str) -> Iterator[tuple[int | None,
         if magic != MAGIC:
             raise ValueError(f"{path} holds no token ids")
         keys = EliasFano.from_bytes(file.read(n_keys)).values().tolist()
-        bounds = EliasFano.from_bytes(file.read(n_bounds)).values().tolist()
-        for doc_id, start, end in zip([None] * missing + keys, bounds, bounds[1:]):
+        bounds, start, end = EliasFano.from_bytes(file.read(n_bounds)), 0, 0
+        for place, doc_id in enumerate([None] * missing + keys, 1):
+            start, end = end, bounds[place]
             yield doc_id, start, np.frombuffer(file.read((end - start) * width), f"<u{width}").astype("<u4")
 
 
@@ -171,7 +172,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("file", "ids_before").repartition("file")
+    # A task for each file; with a count of their own, the few short rows aren't merged into one task.
+    spread = files.select("file", "ids_before").repartitionByRange(max(1, files.count()), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

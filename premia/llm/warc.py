@@ -202,9 +202,11 @@ def read_captures(directory: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)],
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    places = directory.repartition("file", "start").mapInArrow(expand, "file string, start long, size long")
+    # As many tasks as blocks: rows are short, but each stands for a record or a block to read.
+    n_tasks = max(1, directory.count())
+    places = directory.repartitionByRange(n_tasks, "block_no").mapInArrow(expand, "file string, start long, size long")
     # Records are read file by file, in order, in tasks of some thousand records.
-    places = places.repartition("file", F.floor(F.col("start") / (8 << 20))).sortWithinPartitions("file", "start")
+    places = places.repartitionByRange(n_tasks, "file", "start").sortWithinPartitions("file", "start")
     return places.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -53,4 +53,10 @@ def test_files_hold_every_row(spark, tmp_path):
     want = {(d, zlib.crc32(np.array([*ids, 2], "<u4").tobytes())) for (d, _, _), ids in zip(rows, reference([r[1] for r in rows]))}
     assert {(r[0], r[3]) for r in got} == want and len(got) == len(rows)
     assert [r[1] for r in got] == np.cumsum([0, *(r[2] for r in got)])[:-1].tolist()
+    # Single documents are found without reading the others.
+    for file in files.collect():
+        for place in (0, file.n_docs // 2, file.n_docs - 1):
+            ids = token_files.read_document(str(tmp_path), file.file, place)
+            _, start, n_tokens, checksum = [r for r in got if r[1] >= file.ids_before][place]
+            assert (len(ids), zlib.crc32(ids.tobytes())) == (n_tokens, checksum)
     assert token_files.read_token_files(token_files.write_token_files(docs.limit(0), PATH, str(tmp_path)), str(tmp_path)).count() == 0
