@@ -61,18 +61,20 @@ def proven_steps(lost: list[int], n_good: int, risk: float, error: float) -> int
 def fit_cutoffs(stats: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
     """Per stratum, a map from rule to cutoff. Rules without a proven, useful cutoff are missing."""
     one_label = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("_most")).where("quality = _most")
-    levels = F.create_map(*[part for r in RULES for part in (F.lit(r), sum(((measure(r) > c).cast("int") for c in CUTOFFS), F.lit(0)))])
-    labelled = (stats.join(one_label, "doc_id").dropDuplicates(["doc_id"])
-                .select("stratum", (F.col("quality") == 1).alias("good"), levels.alias("levels"), (F.xxhash64("doc_id") % 2 == 0).alias("holdout")).checkpoint())
+    levels = F.array(*[sum(((measure(r) > c).cast("int") for c in CUTOFFS), F.lit(0)) for r in RULES])
+    labelled = stats.join(one_label, "doc_id").dropDuplicates(["doc_id"])
+    # Texts with the same levels are one row from here on, so that a common stratum takes few.
+    levelled = (labelled.groupBy("stratum", (F.col("quality") == 1).alias("good"), (F.xxhash64("doc_id") % 2 == 0).alias("holdout"), levels.alias("levels"))
+                .agg(F.count("*").alias("n")).checkpoint())
 
     def propose(rows: pd.DataFrame) -> pd.DataFrame:
         # A text above so many cutoffs is above the strictest ones.
-        over = lambda rule, good: [int(rows.n[(rows.rule == rule) & (rows.good == good) & (rows.above >= len(CUTOFFS) - k)].sum()) for k in range(len(CUTOFFS))]
+        over = lambda rule, good: [int(rows.n[(rows.rule == RULES.index(rule)) & (rows.good == good) & (rows.above >= len(CUTOFFS) - k)].sum()) for k in range(len(CUTOFFS))]
         steps = propose_steps({rule: (over(rule, True), over(rule, False)) for rule in RULES})
-        return pd.DataFrame([(rows.stratum.iloc[0], k, rule, place) for k, (rule, place) in enumerate(steps)], columns=["stratum", "step", "rule", "place"])
+        return pd.DataFrame([(rows.stratum.iloc[0], k, RULES.index(rule), place) for k, (rule, place) in enumerate(steps)], columns=["stratum", "step", "rule", "place"])
 
-    counts = labelled.where("not holdout").select("stratum", "good", F.explode("levels").alias("rule", "above")).groupBy("stratum", "rule", "good", "above").agg(F.count("*").alias("n"))
-    steps = (counts.groupBy("stratum").applyInPandas(propose, "stratum string, step int, rule string, place int")
+    counts = levelled.where("not holdout").select("stratum", "good", "n", F.posexplode("levels").alias("rule", "above")).groupBy("stratum", "rule", "good", "above").agg(F.sum("n").alias("n"))
+    steps = (counts.groupBy("stratum").applyInPandas(propose, "stratum string, step int, rule int, place int")
              .groupBy("stratum").agg(F.array_sort(F.collect_list(F.struct("step", "rule", "place"))).alias("steps")).checkpoint())
     shared = error / max(1, steps.count())
 
@@ -81,13 +83,13 @@ def fit_cutoffs(stats: DataFrame, labels: DataFrame, risk: float, error: float)
         lost = [int(rows.n[rows.lost_at == k].sum()) for k in range(n_steps)]
         return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "n_proven": [proven_steps(lost, int(rows.n.sum()), risk, shared)]})
 
-    rejected = F.filter("steps", lambda s: F.element_at("levels", s["rule"]) >= len(CUTOFFS) - s["place"])
-    tested = (labelled.where("holdout and good").join(steps, "stratum").select("stratum", F.size("steps").alias("n_steps"), F.coalesce(F.get(rejected, F.lit(0))["step"], F.lit(-1)).alias("lost_at"))
-              .groupBy("stratum", "n_steps", "lost_at").agg(F.count("*").alias("n")))
+    rejected = F.filter("steps", lambda s: F.get("levels", s["rule"]) >= len(CUTOFFS) - s["place"])
+    tested = (levelled.where("holdout and good").join(steps, "stratum").select("stratum", "n", F.size("steps").alias("n_steps"), F.coalesce(F.get(rejected, F.lit(0))["step"], F.lit(-1)).alias("lost_at"))
+              .groupBy("stratum", "n_steps", "lost_at").agg(F.sum("n").alias("n")))
     proven = tested.groupBy("stratum").applyInPandas(prove, "stratum string, n_proven int")
     taken = steps.join(proven, "stratum").select("stratum", F.inline("steps"), "n_proven").where("step < n_proven")
     strictest = taken.groupBy("stratum", "rule").agg(F.element_at(F.array(*map(F.lit, CUTOFFS)), F.max("place") + 1).alias("cutoff"))
-    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct(F.get(F.array(*map(F.lit, RULES)), F.col("rule")), "cutoff"))).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
