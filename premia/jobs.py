@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
 from premia.operators.lookup import StoredDimension
-from premia.plans import builds, calendar, churn, customer_bitmaps, customers, estimates, finance, metrics, quality, reports, versions
+from premia.plans import builds, calendar, churn, coverage, customer_bitmaps, customers, estimates, finance, metrics, quality, reports, versions
 from premia.session import ensure_utc
 from premia.sources import readers
-from premia.sources.sinks import TableStore
+from premia.sources.sinks import TableStore, new_run_id
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -244,6 +244,22 @@ def active_customers_by_grain(spark, data_dir, cfg=None, store: TableStore | Non
         customer_bitmaps.store_customer_bitmaps(contract_months(spark, data_dir, cfg), store or TableStore(spark)))
 
 
+def customer_history(spark, data_dir, cfg=None, store: TableStore | None = None):
+    """Store the customer dimension with history: spans of days with the same cover; returns the table."""
+    cfg = cfg or ReportingConfig()
+    store, run = store or TableStore(spark), new_run_id()
+    contracts = customers.contract_intervals(staged_contracts(spark, data_dir, cfg), cfg)
+    table = store.write(run, "customer_history", coverage.customer_history(contracts, cfg), cluster_by=["user_id"], split_by=["valid_from"])
+    store.commit(run, ["customer_history"])
+    return table
+
+
+def portfolio_premium_bridge(spark, data_dir, cfg=None):
+    """Why the monthly premium in force changed from each month end to the next."""
+    cfg = cfg or ReportingConfig()
+    return coverage.premium_bridge(contract_months(spark, data_dir, cfg), cfg)
+
+
 def premium_by_partner_region(spark, data_dir, register: DataFrame, cfg=None):
     """Finance metrics per month and partner region, as a stored partner register has it on each day.
 

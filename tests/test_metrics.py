@@ -42,6 +42,13 @@ def test_customers_across_grains_match_sql(spark, data_root, scratch, folder):
     assert_matches_reference(got, duck(data), "active_customers_by_grain")
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_history_and_premium_bridge_match_sql(spark, data_root, scratch, folder):
+    data = f"{data_root}/{folder}"
+    assert_matches_reference(jobs.customer_history(spark, data, store=TableStore(spark, scratch)), duck(data), "customer_history")
+    assert_matches_reference(jobs.portfolio_premium_bridge(spark, data), duck(data), "portfolio_premium_bridge")
+
+
 def test_dimension_of_the_other_fact_is_rejected(spark, sf0001):
     schema = jobs.star_schema(spark, sf0001)
     with pytest.raises(ValueError):
