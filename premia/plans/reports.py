@@ -413,15 +413,19 @@ def overlapping_contracts(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONF
         F.col("a.user_id").alias("user_id"), F.col("a.product_group").alias("product_group"),
         F.col("a.started_at").alias("start_a"), F.col("b.started_at").alias("start_b"),
         (F.datediff(F.least("a.e", "b.e"), F.greatest("a.s", "b.s")) + 1).cast("bigint").alias("overlap_days"),
-        (F.col("a.n") * F.col("b.n")).alias("copies"),
+        F.col("a.n").alias("rows_a"), F.col("b.n").alias("rows_b"),
     )
     self_pairs = values.where(F.col("n") > 1).select(
         "user_id", "product_group", F.col("started_at").alias("start_a"), F.col("started_at").alias("start_b"),
         (F.datediff("e", "s") + 1).cast("bigint").alias("overlap_days"),
-        (F.col("n") * (F.col("n") - 1) / 2).cast("bigint").alias("copies"),
+        (F.col("n") - 1).alias("rows_a"), F.lit(None).cast("bigint").alias("rows_b"),
     )
     both = pairs.unionByName(self_pairs)
-    return both.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    # One row after the other, so that no array is longer than the repeats of a contract. The k-th repeat of
+    # a value pairs with the k before it.
+    one = F.lit(1).cast("bigint")
+    each = both.withColumn("row_a", F.explode(F.sequence(one, "rows_a")))
+    return each.withColumn("row_b", F.explode(F.sequence(one, F.coalesce("rows_b", "row_a")))).select(
         "user_id", "product_group", "start_a", "start_b", "overlap_days")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from premia import ReportingConfig, jobs
-from premia.plans import customers
+from premia.plans import customers, reports
 from premia.sources.schemas import CONTRACT_EXPORT
 from tests.support import assert_matches_reference, assert_same_frames, duck
 
@@ -132,3 +132,12 @@ def test_repeated_and_overlapping_contracts(spark):
     assert_same_frames(fact, brute_force_running_total(fact), "odd contracts")
     last = fact.agg(F.max("accumulated_acquired_premium")).first()[0]
     assert last == Decimal("32.00")
+
+
+def test_overlaps_of_heavily_repeated_contracts(spark):
+    # Made-up contracts: one row exported 3,000 times, and another twice.
+    staged = customers.stage_contracts(contract_rows(spark, [("u", "dog", "10.00", None, "2024-01-01 00:00:00", None)]), AS_OF)
+    other = customers.stage_contracts(contract_rows(spark, [("u", "dog", "10.00", None, "2024-01-05 00:00:00", None)]), AS_OF)
+    repeat = lambda df, n: df.crossJoin(spark.range(n)).drop("id")
+    pairs = reports.overlapping_contracts(repeat(staged, 3000).unionByName(repeat(other, 2)), AS_OF)
+    assert pairs.count() == 3000 * 2999 // 2 + 3000 * 2 + 1
