@@ -26,10 +26,10 @@ DAY_KEY = ("calendar_date",)
 
 
 def _writer(store: TableStore, run: str, observed: dict[str, int] | None) -> Callable[..., DataFrame]:
-    """Write a run's tables, and count what their checks need in the same pass if ``observed`` is given."""
+    """Write a run's tables, and count what their row checks need in one scan each if ``observed`` is given."""
     def write(name: str, table: DataFrame, **layout: Sequence[str]) -> DataFrame:
-        counts = quality.counts_while_writing(name) if observed is not None else None
-        return store.write(run, name, table, observe=counts, observed=observed, **layout)
+        counts = quality.row_level_counts(name) if observed is not None else None
+        return store.write(run, name, table, counts=counts, counted=observed, **layout)
 
     return write
 
@@ -172,8 +172,8 @@ def nightly_build(spark: SparkSession, charges: DataFrame, contracts: DataFrame,
                   fail_on_error: bool = True) -> NightlyResult:
     """Load the close, build and publish finance and customer tables, then check them.
 
-    Checks that are counts over rows are made while the tables are written, the others over what
-    was written. The report is written as its own table, and the run is stored as failed or succeeded. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
+    Checks that are counts over rows take one scan of each table as it is written, the others run
+    over all tables at the end. The report is written as its own table, and the run is stored as failed or succeeded. With ``fail_on_error`` the run raises NightlyBuildFailed when a check has
     status 'error' (warnings pass), after everything is written.
     """
     run = new_run_id()

@@ -3,8 +3,8 @@
 The declarations cover the raw charges, staged, dimension, fact and mart tables and
 the accounting close. ``tables`` maps table names to DataFrames (the tables of one
 build). Not-null checks are evaluated with one aggregate per table over all of its
-declared columns. A build counts them, and whatever else is a count over rows, while it
-writes the tables. Uniqueness and relationship checks aggregate by value first, so a
+declared columns. A build counts them, and whatever else is a count over rows, in one
+scan of each table it writes. Uniqueness and relationship checks aggregate by value first, so a
 value repeated on a third of all rows costs one row per task before any shuffle.
 """
 
@@ -192,7 +192,7 @@ def table_tests(tables: Mapping[str, DataFrame], settled: Container[str] = ()) -
     return {name: check(tables[model]) for name, (check, model) in tests.items() if name not in settled}
 
 
-def counts_while_writing(model: str) -> dict[str, Column]:
+def row_level_counts(model: str) -> dict[str, Column]:
     """The checks of a table that need no more than a count over its rows, as aggregates by check name.
 
     For accepted values and the single currency the aggregate only tells whether anything is wrong.
@@ -207,7 +207,7 @@ def counts_while_writing(model: str) -> dict[str, Column]:
 
 
 def settled_checks(observed: Mapping[str, int]) -> dict[str, int]:
-    """The failures of checks that the counts made while writing settle for good."""
+    """The failures of checks that a build's row-level counts settle for good."""
     return {name: n for name, n in observed.items() if n == 0 or name.startswith("not_null.") or name in ROW_TESTS}
 
 
@@ -216,7 +216,7 @@ def quality_report(tables: Mapping[str, DataFrame], observed: Mapping[str, int]
 
     not_null counts NULL rows; unique and accepted_values count distinct offending
     values; relationships count orphan child rows; table tests count their rows.
-    Checks settled by ``observed``, the counts made while the tables were written, read no table again.
+    Checks settled by ``observed``, the row-level counts of a build, read no table again.
     """
     settled = settled_checks(observed or {})
     spark = next(iter(tables.values())).sparkSession

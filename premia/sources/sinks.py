@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -75,26 +75,26 @@ class TableStore:
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               cluster_by: Sequence[str] = (), split_by: Sequence[str] = (),
-              observe: Mapping[str, Column] | None = None, observed: dict[str, int] | None = None) -> DataFrame:
+              counts: Mapping[str, Column] | None = None, counted: dict[str, int] | None = None) -> DataFrame:
         """Write a new version of ``name`` for this run and return it as read back.
 
-        The aggregates in ``observe`` are computed while the rows are written, and added to ``observed``.
+        The aggregates in ``counts`` are computed in one scan of what was written, and added to ``counted``.
+        (Spark's own observed metrics would save that scan, but a session that used them can't run
+        Spark ML any more: they leave an object in it that can't be sent to tasks.)
 
         ``cluster_by`` stores rows range-partitioned and sorted by those columns;
         ``partition_by`` adds Hive-style folders (for month partitions).
         """
         path = self.version_path(name, run_id)
         out = clustered(df, [*partition_by, *cluster_by], split_by) if cluster_by or partition_by else df
-        seen = Observation() if observe else None
-        if seen:
-            out = out.observe(seen, *[col.alias(key) for key, col in observe.items()])
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if seen:
-            observed.update(seen.get)
-        return self.spark.read.parquet(path)
+        written = self.spark.read.parquet(path)
+        if counts:
+            counted.update(written.agg(*[col.alias(key) for key, col in counts.items()]).first().asDict())
+        return written
 
     def write_parts(self, run_id: str, name: str, df: DataFrame, part_col: str,
                     touched: Sequence[str]) -> dict[str, str | None]:

@@ -124,7 +124,7 @@ def test_command_line_runs(spark, sf0001):
 
 
 @pytest.mark.parametrize("rows", ["odd", "none"])
-def test_counts_made_while_writing_give_the_same_report(spark, data_root, store, rows):
+def test_row_level_counts_of_a_build_give_the_same_report(spark, data_root, store, rows):
     inputs = [read(spark, f"{data_root}/odd") for read in (jobs.raw_charges, jobs.raw_contracts, jobs.raw_close)]
     charges, contracts, close = inputs if rows == "odd" else [df.limit(0) for df in inputs]
     observed = {}
