@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from premia.config import ReportingConfig
 from premia.operators.lookup import StoredDimension
-from premia.plans import builds, calendar, churn, coverage, customer_bitmaps, customers, estimates, finance, metrics, quality, reports, versions
+from premia.plans import builds, calendar, churn, closing, coverage, customer_bitmaps, customers, estimates, finance, metrics, quality, reports, retention, versions
 from premia.session import ensure_utc
 from premia.sources import readers
 from premia.sources.sinks import TableStore, new_run_id
@@ -447,6 +447,18 @@ def reconciliation_gap_causes(spark, data_dir, cfg=None):
         premium_reconciliation(spark, data_dir, cfg), charge_version_history(spark, data_dir, cfg), cfg)
 
 
+def premium_development(spark, data_dir, cfg=None):
+    """How each month's gross premium grew after the month, and what recent months will still gain."""
+    cfg = cfg or ReportingConfig()
+    return closing.premium_development(charge_version_history(spark, data_dir, cfg), cfg)
+
+
+def close_premium_months(spark, data_dir, cfg=None, store=None):
+    """Close the months that have ended since the last run; returns what each month booked."""
+    cfg = cfg or ReportingConfig()
+    return closing.booked_premiums(closing.close_months(store or TableStore(spark), charge_version_history(spark, data_dir, cfg), cfg))
+
+
 def party_summary(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
     return reports.party_summary(transactions(spark, data_dir, cfg))
@@ -517,6 +529,11 @@ def churn_by_product(spark, data_dir, cfg=None):
     return reports.churn_by_product(staged_contracts(spark, data_dir, cfg))
 
 
+def contract_retention(spark, data_dir, cfg=None):
+    cfg = cfg or ReportingConfig()
+    return retention.contract_retention(staged_contracts(spark, data_dir, cfg), cfg)
+
+
 def acquisition_cohort_churn(spark, data_dir, cfg=None):
     cfg = cfg or ReportingConfig()
     return reports.acquisition_cohort_churn(staged_contracts(spark, data_dir, cfg))

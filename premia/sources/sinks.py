@@ -158,12 +158,16 @@ class TableStore:
         """How a published run ended; None if it published nothing."""
         return next((m["status"] for m in self.manifests() if m["run_id"] == run_id), None)
 
-    def current_parts(self, name: str) -> dict[str, str]:
-        """Folder of the latest version of every non-empty part of ``name``."""
+    def known_parts(self, name: str) -> dict[str, str | None]:
+        """Folder of the latest version of every part of ``name`` ever written; None for empty ones."""
         latest: dict[str, str | None] = {}
         for manifest in self.manifests():
             latest |= manifest["parts"].get(name, {})
-        return {part: path for part, path in latest.items() if path is not None}
+        return latest
+
+    def current_parts(self, name: str) -> dict[str, str]:
+        """Folder of the latest version of every non-empty part of ``name``."""
+        return {part: path for part, path in self.known_parts(name).items() if path is not None}
 
     def current_path(self, name: str) -> str | None:
         return next((m["tables"][name] for m in reversed(self.manifests()) if name in m["tables"]), None)
