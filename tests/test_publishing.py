@@ -42,7 +42,7 @@ def test_a_damaged_log_is_an_error_not_an_empty_store(store):
 
 @pytest.mark.parametrize("report", [
     "active_customers_by_grain", "build_customer_reporting", "customer_history", "build_finance_reporting",
-    "load_accounting_close", "nightly_build"])
+    "load_accounting_close", "nightly_build", "write_daily_fact_partitioned"])
 def test_a_cluster_may_keep_its_tables_in_a_mounted_folder(spark, sf0001, monkeypatch, report):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://made-up-host:7077")
     assert getattr(jobs, report)(spark, sf0001).count() > 0
