@@ -3,7 +3,7 @@ fact, monthly premiums and the reconciliation against the accounting close."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
@@ -37,19 +37,24 @@ def clean_charges(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> Data
 
     Keeps ``ingested_at`` for the version order; rows without an ID are dropped.
     """
-    raw_status = normalize_lower(F.col("status"))
     return raw.where(F.col("transaction_id").isNotNull()).select(
         F.col("transaction_id"),
         F.col("created_at"),
-        D.zone_date(F.col("created_at"), cfg.reporting_zone).alias("created_date_utc"),
-        D.zone_date(F.col("created_at"), cfg.local_zone).alias("created_date_berlin"),
         normalize_lower(F.col("charged_party")).alias("charged_party"),
         F.col("premium_amount").cast(MONEY).alias("premium_amount"),
         normalize_upper(F.col("premium_currency")).alias("premium_currency"),
-        raw_status.alias("raw_status"),
-        classify.map_status(raw_status).alias("status"),
+        normalize_lower(F.col("status")).alias("raw_status"),
         F.col("ingested_at"),
-    )
+    ).withColumns(derived_values(cfg))
+
+
+def derived_values(cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """What follows from a cleaned charge's other columns."""
+    return {
+        "created_date_utc": D.zone_date(F.col("created_at"), cfg.reporting_zone),
+        "created_date_berlin": D.zone_date(F.col("created_at"), cfg.local_zone),
+        "status": classify.map_status(F.col("raw_status")),
+    }
 
 
 def stage_charges(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:

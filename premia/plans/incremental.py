@@ -8,13 +8,17 @@ received so far, and applying the same batch twice changes nothing.
 A batch only touches the IDs it carries. The stored state is kept in parts by UTC
 month of ``created_at``. To merge a batch, a scan of just the ID and time columns finds
 the months holding versions the batch replaces; only those months and the months of the
-batch's own rows are read, re-ranked and rewritten. The partner-months a batch can
-change lie in those months too, so only they are recomputed in the monthly premiums and
-the reconciliation.
+batch's own rows are read, re-ranked and rewritten. Only these months are recomputed in
+the monthly premiums and the reconciliation.
+
+Small batches in a row would rewrite the same months again and again. They can be kept as
+arrivals until these are as large as the state: it then doubles with each merge, and all
+merges together cost a small multiple of the last one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +27,16 @@ from pyspark.sql import types as T
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import dates as D
-from premia.functions.text import normalize_lower
 from premia.operators.dedup import latest_per_key
 from premia.plans import finance
-from premia.sources.schemas import MONEY
+from premia.sources.schemas import MONEY, PREMIUM_CHARGES
 from premia.sources.sinks import TableStore, new_run_id
 
 STATE_TABLE = "charge_state"
 STATE_COLUMNS = [*finance.STAGED_CHARGE_COLUMNS, "ingested_at"]
 STATE_PART = "state_month"
+NO_MONTH = "none"
+VERSION_COLUMNS = ["transaction_id", "created_at", "charged_party", "premium_amount", "premium_currency", "raw_status", "ingested_at"]
 STATE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
@@ -45,95 +50,51 @@ STATE_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+ARRIVALS_TABLE = "charge_arrivals"
+# The memo text isn't used.
+ARRIVAL_SCHEMA = T.StructType([field for field in PREMIUM_CHARGES.fields if field.name != "memo"])
+
 
 def state_month(created_at: Column) -> Column:
     """The state part of a row: its UTC created month, or 'none' without a time."""
-    return F.coalesce(D.year_month(D.utc_date(created_at)), F.lit("none"))
+    return F.coalesce(D.year_month(D.utc_date(created_at)), F.lit(NO_MONTH))
 
 
 def initial_state(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Charge state over ``raw``: staged charges that keep their load time."""
-    cleaned = finance.clean_charges(raw, cfg)
-    return latest_per_key(cleaned, "transaction_id", finance.latest_version_order()).select(*STATE_COLUMNS)
+    return merge_batch(raw.sparkSession.createDataFrame([], STATE_SCHEMA), raw, cfg).state
 
 
 @dataclass(frozen=True)
 class MergeResult:
     state: DataFrame          # the whole new state
-    replaced: DataFrame       # state rows whose ID the batch carries (old versions)
-    current: DataFrame        # the winning versions of those IDs after the merge
 
 
 def merge_batch(state: DataFrame, batch_raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> MergeResult:
-    """Merge raw batch rows into the state: newest version per ID, as in full staging.
-
-    The batch's IDs select the affected state rows with a semi join (the batch side is
-    small and is broadcast when its measured size allows); only those rows and the batch
-    are shuffled and re-ranked.
-    """
-    batch = finance.clean_charges(batch_raw, cfg).select(*STATE_COLUMNS)
-    ids = batch.select("transaction_id").distinct()
-    replaced = state.join(ids, "transaction_id", "left_semi")
-    untouched = state.join(ids, "transaction_id", "left_anti")
-    current = latest_per_key(replaced.unionByName(batch), "transaction_id",
-                             finance.latest_version_order()).select(*STATE_COLUMNS)
-    return MergeResult(untouched.unionByName(current), replaced, current)
-
-
-def _party_month(df: DataFrame) -> DataFrame:
-    return df.select(
-        finance.party_name(F.col("charged_party")).alias("party_name"),
-        D.year_month(D.utc_date(F.col("created_at"))).alias("month"),
-    )
-
-
-def _and(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
+    """Merge raw batch rows into the state: newest version per ID, as in full staging."""
+    both = state.select(*VERSION_COLUMNS).unionByName(finance.clean_charges(batch_raw, cfg).select(*VERSION_COLUMNS))
+    # Derived values are worked out afterwards, so that they aren't shuffled.
+    newest = latest_per_key(both, "transaction_id", finance.latest_version_order())
+    return MergeResult(newest.withColumns(finance.derived_values(cfg)).select(*STATE_COLUMNS))
 
-def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str], how: str) -> DataFrame:
-    renamed = keys_df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-    cond = _and([df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys])
-    return df.join(renamed, cond, how)
 
+def in_months(month: Column, months: Sequence[str]) -> Column:
+    """Whether a 'YYYY-MM' text, or NULL for rows without a time, is one of the state's parts."""
+    return F.coalesce(month, F.lit(NO_MONTH)).isin(list(months))
 
-def touched_months(merge: MergeResult) -> DataFrame:
-    """(party_name, month) pairs whose monthly premium the merge can change."""
-    return _party_month(merge.replaced).unionByName(_party_month(merge.current)).distinct()
 
+def refresh_monthly(stored_monthly: DataFrame, content: DataFrame, touched: Sequence[str]) -> DataFrame:
+    """Monthly premiums with the touched months recomputed from ``content``, their charges."""
+    recomputed = finance.monthly_premiums(finance.transaction_fact(
+        finance.premium_ledger(content.select(*finance.STAGED_CHARGE_COLUMNS))), sort=False)
+    return stored_monthly.where(~in_months(F.col("month"), touched)).unionByName(recomputed)
 
-def refresh_monthly(stored_monthly: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
-    """Monthly premiums with the touched partner-months recomputed.
 
-    ``state`` must hold at least every new-state row of the touched months (a touched
-    partner-month only has rows in its own month), e.g. just the rewritten months.
-    """
-    keyed = state.withColumns({
-        "__party_name": finance.party_name(F.col("charged_party")),
-        "__month": D.year_month(D.utc_date(F.col("created_at"))),
-    })
-    wanted = touched.select(F.col("party_name").alias("__party_name"), F.col("month").alias("__month"))
-    affected = _semi(keyed, wanted, ["__party_name", "__month"], "left_semi").select(*finance.STAGED_CHARGE_COLUMNS)
-    recomputed = finance.monthly_premiums(
-        finance.transaction_fact(finance.premium_ledger(affected)), sort=False)
-    kept = _semi(stored_monthly, touched, ["party_name", "month"], "left_anti")
-    return kept.unionByName(recomputed)
-
-
-def refresh_reconciliation(stored_recon: DataFrame, monthly: DataFrame, close: DataFrame, touched: DataFrame,
+def refresh_reconciliation(stored_recon: DataFrame, monthly: DataFrame, close: DataFrame, touched: Sequence[str],
                            cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Reconciliation with the touched partner-months recomputed."""
-    pairs = touched.select(F.lower("party_name").alias("party_name"), "month").distinct()
-    fin = _semi(monthly.withColumn("__lower", F.lower("party_name")),
-                pairs.withColumnRenamed("party_name", "__lower"), ["__lower", "month"], "left_semi").drop("__lower")
-    acc = _semi(close.withColumn("__lower", normalize_lower(F.col("party"))),
-                pairs.withColumnRenamed("party_name", "__lower"), ["__lower", "month"], "left_semi").drop("__lower")
-    recomputed = finance.reconciliation_rows(fin, acc, cfg)
-    kept = _semi(stored_recon, pairs, ["party_name", "month"], "left_anti")
-    return kept.unionByName(recomputed).orderBy("party_name", "month")
+    """Reconciliation with the touched months recomputed."""
+    recomputed = finance.reconciliation_rows(*[df.where(in_months(F.col("month"), touched)) for df in (monthly, close)], cfg)
+    return stored_recon.where(~in_months(F.col("month"), touched)).unionByName(recomputed).orderBy("party_name", "month")
 
 
 def _write_state(store: TableStore, run: str, content: DataFrame, touched: list[str]) -> dict[str, str | None]:
@@ -150,19 +111,19 @@ def _months_of(df: DataFrame) -> list[str]:
 class StoredMerge:
     touched_parts: list[str]
     content: DataFrame        # the new content of the touched parts
-    merge: MergeResult
 
 
 def merge_into_store(store: TableStore, batch_raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> StoredMerge:
     """Merge a batch into the stored state, reading and rewriting only touched months."""
-    batch = finance.clean_charges(batch_raw, cfg).select(*STATE_COLUMNS)
-    ids = batch.select("transaction_id").distinct()
-    stored_keys = store.read(STATE_TABLE, STATE_SCHEMA).select("transaction_id", "created_at")
-    replaced_months = stored_keys.join(ids, "transaction_id", "left_semi")
-    touched = sorted(set(_months_of(replaced_months)) | set(_months_of(batch)))
+    touched = _months_of(batch_raw.where(F.col("transaction_id").isNotNull()))
+    others = [part for part in store.current_parts(STATE_TABLE) if part not in touched]
+    if others:
+        # Equal hashes of different IDs would only have one more month rewritten.
+        id_hash = F.xxhash64("transaction_id").alias("id_hash")
+        stored = store.read_parts(STATE_TABLE, others, STATE_SCHEMA).select(id_hash, "created_at")
+        touched = sorted({*touched, *_months_of(stored.join(batch_raw.select(id_hash).distinct(), "id_hash", "left_semi"))})
     old = store.read_parts(STATE_TABLE, touched, STATE_SCHEMA)
-    merged = merge_batch(old, batch_raw, cfg)
-    return StoredMerge(touched, merged.state, merged)
+    return StoredMerge(touched, merge_batch(old, batch_raw, cfg).state)
 
 
 def initialize_tables(store: TableStore, raw: DataFrame, close: DataFrame | None = None,
@@ -170,8 +131,7 @@ def initialize_tables(store: TableStore, raw: DataFrame, close: DataFrame | None
     """Build and publish the charge state, monthly premiums and (given the close) the
     reconciliation over ``raw``."""
     run = new_run_id()
-    state = initial_state(raw, cfg)
-    parts = _write_state(store, run, state, _months_of(state))
+    parts = _write_state(store, run, initial_state(raw, cfg), _months_of(raw.where(F.col("transaction_id").isNotNull())))
     written = store.spark.read.schema(STATE_SCHEMA).parquet(*[p for p in parts.values() if p]) \
         if any(parts.values()) else store.spark.createDataFrame([], STATE_SCHEMA)
     staged = written.select(*finance.STAGED_CHARGE_COLUMNS)
@@ -194,6 +154,27 @@ def upsert_staged_charges(store: TableStore, batch_raw: DataFrame,
     return apply_charge_batch(store, batch_raw, None, cfg)[STATE_TABLE].select(*finance.STAGED_CHARGE_COLUMNS)
 
 
+def keep_arrivals(store: TableStore, batch_raw: DataFrame) -> None:
+    """Store raw batch rows until the next merge_arrivals."""
+    run = new_run_id()
+    store.write(run, ARRIVALS_TABLE, batch_raw.select(*ARRIVAL_SCHEMA.names))
+    store.commit(run, [], parts={ARRIVALS_TABLE: {run: store.version_path(ARRIVALS_TABLE, run)}})
+
+
+def merge_arrivals(store: TableStore, close: DataFrame | None = None, cfg: ReportingConfig = DEFAULT_CONFIG,
+                   only_if_large: bool = False) -> None:
+    """Merge all kept arrivals into the tables; ``only_if_large`` waits until they are as large as the state.
+
+    A stop between publishing the tables and marking the arrivals as merged has them merged again,
+    which changes nothing.
+    """
+    kept = store.current_parts(ARRIVALS_TABLE)
+    if not kept or only_if_large and store.stored_bytes(ARRIVALS_TABLE) < store.stored_bytes(STATE_TABLE):
+        return
+    apply_charge_batch(store, store.read_parts(ARRIVALS_TABLE, list(kept), ARRIVAL_SCHEMA), close, cfg)
+    store.commit(new_run_id(), [], parts={ARRIVALS_TABLE: dict.fromkeys(kept)})
+
+
 def apply_charge_batch(store: TableStore, batch_raw: DataFrame, close: DataFrame | None = None,
                        cfg: ReportingConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """Merge a batch and refresh the monthly premiums (and, given the close, the
@@ -207,8 +188,8 @@ def apply_charge_batch(store: TableStore, batch_raw: DataFrame, close: DataFrame
         return initialize_tables(store, batch_raw, close, cfg)
     run = new_run_id()
     stored = merge_into_store(store, batch_raw, cfg)
-    touched = touched_months(stored.merge)
-    parts = _write_state(store, run, stored.content, stored.touched_parts)
+    touched = stored.touched_parts
+    parts = _write_state(store, run, stored.content, touched)
     new_paths = [p for p in parts.values() if p]
     content = store.spark.read.schema(STATE_SCHEMA).parquet(*new_paths) if new_paths \
         else store.spark.createDataFrame([], STATE_SCHEMA)

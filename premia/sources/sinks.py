@@ -166,6 +166,12 @@ class TableStore:
         """Folder of the latest version of every non-empty part of ``name``."""
         return {part: path for part, path in self.known_parts(name).items() if path is not None}
 
+    def stored_bytes(self, name: str) -> int:
+        """Size of the current parts of a table kept in parts."""
+        fs, _ = self._folder(self.root)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return sum(fs.getContentSummary(path(part)).getLength() for part in self.current_parts(name).values())
+
     def current_path(self, name: str) -> str | None:
         return next((m["tables"][name] for m in reversed(self.manifests()) if name in m["tables"]), None)
 

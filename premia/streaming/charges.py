@@ -1,12 +1,13 @@
 """Streaming ingestion of raw charge files.
 
 Partner files land in a folder; a file stream picks up new files in micro-batches and
-``foreachBatch`` merges each batch into the stored tables with the same idempotent
-merge the batch jobs use. Progress is tracked in the stream's checkpoint: after a
-stop, the stream restarts from the first unprocessed file, and a micro-batch that is
-replayed because the stop came between publishing its tables and recording its
-progress changes nothing. Lateness never drops a row: the merge keeps the newest
-version per transaction ID whenever it arrives, so no watermark is involved.
+``foreachBatch`` merges them into the stored tables with the same idempotent merge the
+batch jobs use. While it works off a backlog, it merges whenever the batches kept since
+the last merge are as large as the state, and once more at the end. Progress is tracked
+in the stream's checkpoint: after a stop, the stream restarts from the first unprocessed
+file, and a micro-batch that is replayed because the stop came between storing its rows
+and recording its progress changes nothing. Lateness never drops a row: the merge keeps
+the newest version per transaction ID whenever it arrives, so no watermark is involved.
 """
 
 from __future__ import annotations
@@ -35,18 +36,16 @@ def run_charge_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                       available_now: bool = True):
     """Run the ingest stream; with ``available_now`` it stops once all files are in.
 
-    Every micro-batch merges into the charge state; with ``keep_monthly`` it also
-    refreshes the monthly premiums it touches (and the reconciliation when ``close`` is
-    given). Returns the finished streaming query.
+    Merges update the charge state and the monthly premiums, and with ``keep_monthly`` also
+    the reconciliation when ``close`` is given. A stream that goes on merges every micro-batch
+    at once; with ``available_now`` several are merged together. Returns the streaming query.
     """
     ensure_utc(spark)
+    close = close if keep_monthly else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw = readers.conform(batch, schemas.PREMIUM_CHARGES, "premium_charges")
-        if keep_monthly:
-            incremental.apply_charge_batch(store, raw, close, cfg)
-        else:
-            incremental.upsert_staged_charges(store, raw, cfg)
+        incremental.keep_arrivals(store, readers.conform(batch, schemas.PREMIUM_CHARGES, "premium_charges"))
+        incremental.merge_arrivals(store, close, cfg, only_if_large=available_now)
 
     writer = (
         charge_file_stream(spark, landing_dir, max_files_per_trigger)
@@ -57,6 +56,7 @@ def run_charge_stream(spark: SparkSession, landing_dir: str, store: TableStore,
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        incremental.merge_arrivals(store, close, cfg)
     return query
 
 

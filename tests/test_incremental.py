@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from premia import jobs
@@ -91,3 +92,22 @@ def test_batch_rewrites_only_the_months_it_touches(spark, sf0001):
     assert changed == {"2025-06"}
     full = incremental.initial_state(base.unionByName(june_only))
     assert_same_frames(store.read(incremental.STATE_TABLE), full, "state after one-month batch")
+
+
+@pytest.mark.parametrize("ingest", ["stream_charge_ingest"])
+def test_backlog_of_many_files_is_merged_in_a_few_steps(spark, monkeypatch, ingest):
+    # Charges made up for the test: one file per day of a month, all of which touch that month.
+    base = tempfile.mkdtemp(prefix="premia-test-stream-")
+    landing = os.path.join(base, "landing")
+    for day in range(16):
+        spark.range(1000).select(
+            F.concat_ws("-", F.lit(day), "id").alias("transaction_id"), F.lit(f"2025-03-{day + 1:02d} 12:00:00").cast("timestamp").alias("created_at"),
+            F.lit("vet").alias("charged_party"), F.lit(1).cast("decimal(38,9)").alias("premium_amount"), F.lit("EUR").alias("premium_currency"),
+            F.lit("processed").alias("status"), F.lit(f"2025-03-{day + 1:02d} 13:00:00").cast("timestamp").alias("ingested_at"), F.lit("").alias("memo"),
+        ).coalesce(1).write.parquet(os.path.join(landing, f"day={day:02d}"))
+    merged, merge = [], incremental.apply_charge_batch
+    monkeypatch.setattr(incremental, "apply_charge_batch", lambda store, rows, *args: merged.append(rows.count()) or merge(store, rows, *args))
+    store = TableStore(spark, os.path.join(base, "tables"))
+    getattr(streaming, ingest)(spark, landing, store, os.path.join(base, "checkpoint"))
+    assert store.read("monthly_premiums").first().transaction_count == store.read(incremental.STATE_TABLE).count() == sum(merged) == 16_000
+    assert len(merged) <= 6
