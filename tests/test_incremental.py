@@ -94,7 +94,7 @@ def test_batch_rewrites_only_the_months_it_touches(spark, sf0001):
     assert_same_frames(store.read(incremental.STATE_TABLE), full, "state after one-month batch")
 
 
-@pytest.mark.parametrize("ingest", ["stream_charge_ingest"])
+@pytest.mark.parametrize("ingest", ["stream_charge_ingest", "stream_monthly_premiums"])
 def test_backlog_of_many_files_is_merged_in_a_few_steps(spark, monkeypatch, ingest):
     # Charges made up for the test: one file per day of a month, all of which touch that month.
     base = tempfile.mkdtemp(prefix="premia-test-stream-")
