@@ -19,7 +19,6 @@ FINANCE_TABLES = ("stage_charges", "premium_ledger", "party_dimension", "transac
                   "monthly_premiums", "premium_reconciliation")
 CUSTOMER_TABLES = ("stage_contracts", "product_group_dimension", "date_dimension", "time_spine",
                    "customer_daily_fact", "customer_kpis")
-CLUSTER_KEYS = ("product_group_key", "user_id")
 # Days split a customer holding a large share of all contract-days over several files,
 # which stay consecutive in key order.
 DAY_KEY = ("calendar_date",)
@@ -66,8 +65,10 @@ def build_customer_reporting(spark: SparkSession, contracts: DataFrame, store: T
     groups = write("product_group_dimension", customers.product_group_dimension(staged, cfg))
     dates = write("date_dimension", calendar.date_dimension(spark, cfg))
     spine = write("time_spine", calendar.time_spine(dates))
-    fact = write("customer_daily_fact", customers.customer_daily_fact(staged, cfg), cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
-    kpis = write("customer_kpis", customers.customer_kpis(fact, cfg), cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
+    # Expanding the contracts again takes less than sorting or shuffling their days.
+    days = customers.customer_daily_fact(staged, cfg, in_key_order=True)
+    fact = write("customer_daily_fact", days)
+    kpis = write("customer_kpis", customers.customer_kpis(days, cfg))
     if commit:
         store.commit(run, CUSTOMER_TABLES)
     return {"stage_contracts": staged, "product_group_dimension": groups, "date_dimension": dates,
@@ -107,7 +108,7 @@ def write_daily_fact_partitioned(fact: DataFrame, store: TableStore, run_id: str
     run = run_id or new_run_id()
     with_month = fact.select(F.trunc("calendar_date", "month").alias("partition_month"), *fact.columns)
     store.write(run, "customer_daily_fact_monthly", with_month, partition_by=["partition_month"],
-                cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
+                cluster_by=customers.CLUSTER_KEYS, split_by=DAY_KEY)
     if commit:
         store.commit(run, ["customer_daily_fact_monthly"])
     table = store.spark.read.parquet(store.version_path("customer_daily_fact_monthly", run))
@@ -139,7 +140,7 @@ def restate_daily_fact(contracts: DataFrame, store: TableStore, cfg: ReportingCo
     before = store.read("customer_daily_fact")
     run = new_run_id()
     after = store.write(run, "customer_daily_fact", customers.customer_daily_fact(customers.stage_contracts(contracts, cfg), cfg),
-                        cluster_by=CLUSTER_KEYS, split_by=DAY_KEY)
+                        cluster_by=customers.CLUSTER_KEYS, split_by=DAY_KEY)
     store.commit(run, ["customer_daily_fact"])
 
     def by_month(fact: DataFrame, name: str) -> DataFrame:

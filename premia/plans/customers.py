@@ -13,6 +13,7 @@ from premia.functions.text import display_name, normalize_lower, trim_whitespace
 from premia.operators.intervals import month_pieces
 from premia.plans.calendar import calendar_attributes
 from premia.sources.schemas import MONEY
+from premia.sources.sinks import clustered
 
 STAGED_CONTRACT_COLUMNS = [
     "user_id", "premium", "product_group", "acquisition_date", "started_at", "churned_at",
@@ -145,9 +146,16 @@ def with_running_total(contracts: DataFrame) -> DataFrame:
     return cut
 
 
-def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG, running_total: bool = True) -> DataFrame:
+CLUSTER_KEYS = ("product_group_key", "user_id")
+
+
+def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG, running_total: bool = True,
+                        in_key_order: bool = False) -> DataFrame:
     """One row per staged contract and covered day.
 
+    ``in_key_order`` gives each task a range of CLUSTER_KEYS, in order, and each contract's days in
+    order. It sorts spans of days, not days.
+
     Without ``running_total`` the column accumulated_acquired_premium is left out, and with it
     every shuffle but the one that spreads the contracts.
 
@@ -159,7 +167,8 @@ def customer_daily_fact(staged: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG
     spans = with_running_total(contracts) if running_total else contracts.withColumns(
         {"span_from": F.col("contract_start_date"), "span_until": F.col("last_covered_day")})
     # Spans are hundreds of times fewer than their days, so the tasks that expand them need a count of their own.
-    spans = spans.repartition(int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = clustered(spans, CLUSTER_KEYS, ["span_from"], tasks) if in_key_order else spans.repartition(tasks)
     # What is the same on many days is computed once per span.
     spans = spans.withColumns({"product_group_id": surrogate_key(F.col("product_group_key")), **{
         f"premium_of_{n}": M.premium_per_day(F.col("monthly_premium"), F.lit(n)) for n in MONTH_LENGTHS}})

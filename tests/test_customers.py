@@ -141,3 +141,10 @@ def test_overlaps_of_heavily_repeated_contracts(spark):
     repeat = lambda df, n: df.crossJoin(spark.range(n)).drop("id")
     pairs = reports.overlapping_contracts(repeat(staged, 3000).unionByName(repeat(other, 2)), AS_OF)
     assert pairs.count() == 3000 * 2999 // 2 + 3000 * 2 + 1
+
+
+def test_days_are_neither_shuffled_nor_sorted_to_be_stored_in_key_order(spark, sf0001):
+    staged = jobs.staged_contracts(spark, sf0001)
+    plan = customers.customer_daily_fact(staged, in_key_order=True)._jdf.queryExecution().optimizedPlan().toString()
+    above_the_days = plan[:plan.index("Generate explode")]
+    assert "Repartition" not in above_the_days and "Sort" not in above_the_days
