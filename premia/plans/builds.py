@@ -139,8 +139,7 @@ def restate_daily_fact(contracts: DataFrame, store: TableStore, cfg: ReportingCo
     """
     before = store.read("customer_daily_fact")
     run = new_run_id()
-    after = store.write(run, "customer_daily_fact", customers.customer_daily_fact(customers.stage_contracts(contracts, cfg), cfg),
-                        cluster_by=customers.CLUSTER_KEYS, split_by=DAY_KEY)
+    after = store.write(run, "customer_daily_fact", customers.customer_daily_fact(customers.stage_contracts(contracts, cfg), cfg, in_key_order=True))
     store.commit(run, ["customer_daily_fact"])
 
     def by_month(fact: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from premia import ReportingConfig, jobs
 from premia.plans import builds, customers, quality
-from premia.sources import readers
+from premia.sources import readers, sinks
 from premia.sources.schemas import CONTRACT_EXPORT_TEXT
 from premia.sources.sinks import TableStore
 from tests.support import assert_same_frames
@@ -137,3 +137,10 @@ def test_row_level_counts_of_a_build_give_the_same_report(spark, data_root, stor
     assert len([name for name in observed if name.startswith("not_null.")]) == len(quality.NOT_NULL) - 1
     if rows == "odd":
         assert any(observed.values())
+
+
+def test_restated_days_are_stored_without_a_shuffle_of_their_own(spark, sf0001, store, monkeypatch):
+    jobs.build_customer_reporting(spark, sf0001, store=store)
+    monkeypatch.setattr(sinks, "clustered", None)  # what shuffles rows that are not in order yet
+    moved = builds.restate_daily_fact(jobs.raw_contracts(spark, sf0001), store)
+    assert moved.count() > 0 and moved.where("days_before <> days_after or earned_change <> 0").count() == 0
