@@ -6,55 +6,77 @@ been replaced. The version history keeps the span in which each row was the curr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premia.config import DEFAULT_CONFIG, ReportingConfig
 from premia.functions import dates as D, money as M
 from premia.operators.dedup import latest_per_key
-from premia.plans.finance import DIFFERENCE, clean_charges, latest_version_order, party_name
+from premia.plans.finance import DIFFERENCE, clean_charges, derived_values, latest_version_order, party_name
 
 VERSION_VALUES = ["created_at", "charged_party", "premium_amount", "premium_currency", "status"]
+LOADED_COLUMNS = ["transaction_id", "created_at", "charged_party", "premium_amount", "premium_currency", "raw_status", "ingested_at"]
+#: Rows of one ID that a single task puts in order; those of IDs with more are split by load day.
+ROWS_PER_TASK = 1_000_000
+ID_GROUPS = 1 << 16
 
 
-def charge_version_history(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def _id_group() -> Column:
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS))
+
+
+def _large_id_groups(raw: DataFrame, rows_per_task: int) -> list[int]:
+    """The groups that an ID with more than ``rows_per_task`` rows can be in: at most one per so many rows."""
+    known = raw.where(F.col("transaction_id").isNotNull())
+    return [r[0] for r in known.groupBy(_id_group()).count().where(F.col("count") > rows_per_task).collect()]
+
+
+def charge_version_history(raw: DataFrame, cfg: ReportingConfig = DEFAULT_CONFIG,
+                           rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every version of each charge with the time span in which it was the current one.
 
     At any time, the current row of an ID is the one with the latest ``created_at`` among those
-    loaded so far, and of equal ones the one loaded last: a running maximum in load order. A
-    version begins where the values of that maximum change, so late-loaded older rows and
-    identical repeats begin none.
+    loaded so far, and of equal ones the one loaded last. In load order, a row thus becomes current
+    if no earlier one was created later, and begins a version if its values differ from those of the
+    row that was current before. Late-loaded older rows and identical repeats begin none.
 
-    The maximum runs within one ID and load day and starts from the newest row of earlier days.
-    An ID that a large share of all rows has (such as a blank one) is thus spread over many tasks.
+    The charges are shuffled and sorted once. An ID that a large share of all rows has (such as a
+    blank one) is spread over many tasks: its load days are put in order apart from each other, each
+    starting from the newest row of earlier days. Counting the rows of IDs takes a pass of its own.
     """
-    key = ["transaction_id", "load_day"]
-    loaded = clean_charges(raw, cfg).withColumn("load_day", F.to_date("ingested_at")).repartition(*key)
-    loaded = latest_per_key(loaded, [*key, "ingested_at"], latest_version_order()).select(
-        *key, "ingested_at", F.struct("created_at", "ingested_at", *VERSION_VALUES[1:]).alias("row"))
-
-    earlier_days = Window.partitionBy("transaction_id").orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
-    newest = loaded.groupBy(*key).agg(F.max("row").alias("newest"))
-    before = newest.select(*key, F.max("newest").over(earlier_days).alias("before"))
-    in_day = Window.partitionBy(*key).orderBy("ingested_at")
-    so_far = lambda last: F.greatest("before", F.max("row").over(in_day.rowsBetween(Window.unboundedPreceding, last)))
-    values = lambda row: F.struct(*[F.col(row)[v] for v in VERSION_VALUES])
-    versions = (
-        loaded.join(before.hint("merge"), key)
-        .select(*key, F.col("ingested_at").alias("valid_from"), so_far(0).alias("current"), so_far(-1).alias("previous"))
-        .where(F.col("previous").isNull() | ~values("current").eqNullSafe(values("previous")))
-        .select(*key, "valid_from", *[F.col("current")[v].alias(v) for v in VERSION_VALUES])
-    )
+    large = _large_id_groups(raw, rows_per_task)
+    loaded = clean_charges(raw, cfg).where(F.col("ingested_at").isNotNull()).select(*LOADED_COLUMNS)
+    key = ["transaction_id"]
+    if large:
+        key.append("load_day")
+        loaded = loaded.withColumn("load_day", F.when(_id_group().isin(large), F.to_date("ingested_at")))
+    # The status is worked out afterwards, so that it isn't shuffled.
+    loaded = latest_per_key(loaded.repartition(*key), [*key, "ingested_at"], latest_version_order()).withColumn(
+        "status", derived_values(cfg)["status"]).select(*key, F.col("ingested_at").alias("valid_from"), *VERSION_VALUES)
 
+    values = F.struct(*VERSION_VALUES)
+    in_load_order = Window.partitionBy(*key).orderBy("valid_from")
+    latest_so_far = F.max("created_at").over(in_load_order.rowsBetween(Window.unboundedPreceding, -1))
+    replaced = F.lag(values).over(in_load_order)
+    next_version = F.lead("valid_from").over(in_load_order)
     by_day = Window.partitionBy("transaction_id").orderBy("load_day")
-    later = versions.groupBy(*key).agg(F.min("valid_from").alias("first")).select(
-        *key, F.lead("first").over(by_day).alias("next_day_with_version"))
-    next_in_day = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))
-    return (
-        versions.join(later.hint("merge"), key)
-        .withColumn("valid_to", F.coalesce(next_in_day, "next_day_with_version"))
-        .select("transaction_id", *VERSION_VALUES, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
-    )
+    if large:
+        newest = loaded.where(F.col("load_day").isNotNull()).groupBy(*key).agg(
+            F.max(F.struct("created_at", "valid_from", values.alias("values"))).alias("newest"))
+        before = F.max("newest").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+        loaded = loaded.join(newest.select(*key, before["values"].alias("before")), key, "left")
+        latest_so_far = F.greatest(latest_so_far, F.col("before.created_at"))
+        replaced = F.coalesce(replaced, "before")
+
+    current = loaded.withColumn("latest_so_far", latest_so_far).where(
+        F.coalesce(F.col("created_at") >= F.col("latest_so_far"), F.col("latest_so_far").isNull()))
+    versions = current.withColumn("replaced", replaced).where(F.col("replaced").isNull() | ~values.eqNullSafe(F.col("replaced")))
+    if large:
+        first = versions.where(F.col("load_day").isNotNull()).groupBy(*key).agg(F.min("valid_from").alias("first"))
+        versions = versions.join(first.select(*key, F.lead("first").over(by_day).alias("next_day_with_version")), key, "left")
+        next_version = F.coalesce(next_version, "next_day_with_version")
+    return versions.withColumn("valid_to", next_version).select(
+        "transaction_id", *VERSION_VALUES, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def reconciliation_gap_causes(reconciliation: DataFrame, history: DataFrame,

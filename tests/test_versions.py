@@ -16,6 +16,32 @@ def test_history_matches_reference_sql(spark, request, folder):
     assert_matches_reference(jobs.charge_version_history(spark, path), duck(path), "charge_version_history")
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ids_with_many_rows_have_the_same_history_when_spread_by_load_day(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    spread = versions.charge_version_history(jobs.raw_charges(spark, path), rows_per_task=1)
+    assert_matches_reference(spread, duck(path), "charge_version_history")
+
+
+@pytest.mark.parametrize("rows_per_task", [1, versions.ROWS_PER_TASK])
+def test_late_older_rows_and_repeats_begin_no_version(spark, rows_per_task):
+    """Rows of one blank ID, made up for this test: created on and loaded on a day of January, and the amount."""
+    rows = [(10, 11, 100), (12, 13, 50), (11, 14, 70), (12, 15, 50), (None, 16, 30), (15, 17, 20), (15, 18, 10)]
+    day = lambda c: F.when(F.col(c).isNotNull(), F.make_timestamp(F.lit(2024), F.lit(1), F.col(c), F.lit(12), F.lit(0), F.lit(0)))
+    raw = spark.createDataFrame(rows, "created int, loaded int, amount int").select(
+        F.lit("").alias("transaction_id"), day("created").alias("created_at"), day("loaded").alias("ingested_at"), F.lit("shop").alias("charged_party"),
+        F.col("amount").alias("premium_amount"), F.lit("EUR").alias("premium_currency"), F.lit("processed").alias("status"))
+    history = versions.charge_version_history(raw, rows_per_task=rows_per_task).orderBy("valid_from")
+    found = [(int(r.premium_amount), r.valid_from, r.valid_to) for r in history.select(
+        "premium_amount", F.dayofmonth("valid_from").alias("valid_from"), F.dayofmonth("valid_to").alias("valid_to")).collect()]
+    assert found == [(100, 11, 13), (50, 13, 17), (20, 17, 18), (10, 18, None)]
+
+
+def test_history_shuffles_and_sorts_the_charges_once(spark, sf0001):
+    plan = jobs.charge_version_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)
+
+
 def test_versions_valid_at_a_time_are_the_charges_staged_then(spark, sf0001):
     raw = jobs.raw_charges(spark, sf0001)
     history = jobs.charge_version_history(spark, sf0001)
