@@ -12,8 +12,8 @@ batch's own rows are read, re-ranked and rewritten. Only these months are recomp
 the monthly premiums and the reconciliation.
 
 Small batches in a row would rewrite the same months again and again. They can be kept as
-arrivals until these are as large as the state: it then doubles with each merge, and all
-merges together cost a small multiple of the last one.
+arrivals until these are several times as large as the state: it then grows as much with each
+merge, and all earlier merges together move less than the last one.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ STATE_SCHEMA = T.StructType([
 ])
 
 ARRIVALS_TABLE = "charge_arrivals"
+#: Arrivals of a backlog are merged when they take this many times the bytes of the state.
+MERGE_SIZE = 4
 # The memo text isn't used.
 ARRIVAL_SCHEMA = T.StructType([field for field in PREMIUM_CHARGES.fields if field.name != "memo"])
 
@@ -163,13 +165,14 @@ def keep_arrivals(store: TableStore, batch_raw: DataFrame) -> None:
 
 def merge_arrivals(store: TableStore, close: DataFrame | None = None, cfg: ReportingConfig = DEFAULT_CONFIG,
                    only_if_large: bool = False) -> None:
-    """Merge all kept arrivals into the tables; ``only_if_large`` waits until they are as large as the state.
+    """Merge all kept arrivals into the tables; ``only_if_large`` waits until they are
+    ``MERGE_SIZE`` times as large as the state.
 
     A stop between publishing the tables and marking the arrivals as merged has them merged again,
     which changes nothing.
     """
     kept = store.current_parts(ARRIVALS_TABLE)
-    if not kept or only_if_large and store.stored_bytes(ARRIVALS_TABLE) < store.stored_bytes(STATE_TABLE):
+    if not kept or only_if_large and store.stored_bytes(ARRIVALS_TABLE) < MERGE_SIZE * store.stored_bytes(STATE_TABLE):
         return
     apply_charge_batch(store, store.read_parts(ARRIVALS_TABLE, list(kept), ARRIVAL_SCHEMA), close, cfg)
     store.commit(new_run_id(), [], parts={ARRIVALS_TABLE: dict.fromkeys(kept)})

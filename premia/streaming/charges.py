@@ -3,7 +3,7 @@
 Partner files land in a folder; a file stream picks up new files in micro-batches and
 ``foreachBatch`` merges them into the stored tables with the same idempotent merge the
 batch jobs use. While it works off a backlog, it merges whenever the batches kept since
-the last merge are as large as the state, and once more at the end. Progress is tracked
+the last merge are several times as large as the state, and once more at the end. Progress is tracked
 in the stream's checkpoint: after a stop, the stream restarts from the first unprocessed
 file, and a micro-batch that is replayed because the stop came between storing its rows
 and recording its progress changes nothing. Lateness never drops a row: the merge keeps

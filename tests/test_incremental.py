@@ -110,4 +110,4 @@ def test_backlog_of_many_files_is_merged_in_a_few_steps(spark, monkeypatch, inge
     store = TableStore(spark, os.path.join(base, "tables"))
     getattr(streaming, ingest)(spark, landing, store, os.path.join(base, "checkpoint"))
     assert store.read("monthly_premiums").first().transaction_count == store.read(incremental.STATE_TABLE).count() == sum(merged) == 16_000
-    assert len(merged) <= 6
+    assert len(merged) <= 4
